@@ -1,7 +1,8 @@
 """Display text for dashboard values: rupees, lakhs, separators, signed change.
 
 Numbers are rounded half away from zero as decimals before formatting, since
-``format_number`` itself rounds half to even.
+``format_number`` itself rounds half to even; a decimal of fixed scale cast
+to text keeps exactly its digits.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ RUPEE = "₹"
 def lakhs_text(amount: Column, places: int = 2) -> Column:
     """'₹' + amount / 100,000 with ``places`` decimals + 'L', e.g. ₹48.20L."""
     lakhs = round_half_up(ratio(amount, F.lit(100000)), places)
-    return F.concat(F.lit(RUPEE), F.format_string(f"%.{places}f", lakhs), F.lit("L"))
+    return F.concat(F.lit(RUPEE), lakhs.cast("string"), F.lit("L"))
 
 
 def thousands_text(value: Column) -> Column:
@@ -34,7 +35,7 @@ def rupees_text(value: Column) -> Column:
 
 def percent_text(value: Column, places: int = 1) -> Column:
     """A percent with ``places`` decimals, e.g. 14.2%."""
-    return F.concat(F.format_string(f"%.{places}f", round_half_up(value, places)), F.lit("%"))
+    return F.concat(round_half_up(value, places).cast("string"), F.lit("%"))
 
 
 def signed_change_text(change: Column, unit: Column | str = "%", places: int = 1) -> Column:
@@ -45,7 +46,7 @@ def signed_change_text(change: Column, unit: Column | str = "%", places: int = 1
     rounded = round_half_up(change, places)
     sign = F.when(rounded < F.lit(Decimal(0)), F.lit("-")).otherwise(F.lit("+"))
     unit_col = F.lit(unit) if isinstance(unit, str) else unit
-    text = F.concat(sign, F.format_string(f"%.{places}f", F.abs(rounded)), unit_col)
+    text = F.concat(sign, F.abs(rounded).cast("string"), unit_col)
     return F.when(change.isNull(), F.lit(None).cast("string")).otherwise(text)
 
 

@@ -607,3 +607,24 @@ GROUP BY CUBE (region, segment, fiscal_quarter)
 
 
 SLICE_CUBE_SQL = _slice_cube_sql(DEFAULT_FY)
+
+
+def _display_sql(fy: int) -> str:
+    lakhs = "CAST(CAST(round(current / 100000, 2) AS DECIMAL(38,2)) AS VARCHAR)"
+    whole = "format('{:,}', CAST(round(current, 0) AS BIGINT))"
+    rounded = "CAST(round(change, 1) AS DECIMAL(38,1))"
+    return f"""
+WITH k AS ({_kpi_cards_sql(fy)})
+SELECT metric,
+       CASE metric WHEN 'revenue' THEN '₹' || {lakhs} || 'L'
+                   WHEN 'aov' THEN '₹' || {whole}
+                   WHEN 'churn_rate' THEN CAST(CAST(round(current, 1) AS DECIMAL(38,1)) AS VARCHAR) || '%'
+                   ELSE {whole} END AS value_text,
+       CASE WHEN change IS NULL THEN NULL
+            ELSE (CASE WHEN {rounded} < 0 THEN '-' ELSE '+' END) || CAST(abs({rounded}) AS VARCHAR)
+                 || (CASE WHEN metric = 'churn_rate' THEN ' pts' ELSE '%' END) END AS change_text
+FROM k
+"""
+
+
+KPI_DISPLAY_STRINGS_SQL = _display_sql(DEFAULT_FY)

@@ -55,6 +55,7 @@ CASES = [
     ("category_sales", lambda t: D.category_sales(t), D.CATEGORY_SALES_SQL),
     ("segment_drilldown", lambda t: D.segment_drilldown(t), D.SEGMENT_DRILLDOWN_SQL),
     ("slice_cube", lambda t: D.slice_cube(t), D.SLICE_CUBE_SQL),
+    ("kpi_display_strings", lambda t: D.kpi_display_strings(t), D.KPI_DISPLAY_STRINGS_SQL),
 ]
 
 
