@@ -82,14 +82,16 @@ def write_lines_bucketed(
 
 FORMATS = ("parquet", "csv", "json")
 
-# CSV options that keep values exactly: no trimming of outer spaces, UTF-8.
-# A null is written as an empty field and an empty string as "", which the
-# reader's defaults turn back into null and "".
+# CSV options that keep values exactly: no trimming of outer spaces, UTF-8,
+# and nulls written as the token \N so that an empty string ("") reads back
+# as an empty string rather than as null.
+CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "nullValue": CSV_NULL,
 }
 
 
