@@ -1,12 +1,14 @@
 """Dense sequence numbers, as an auto-increment column would assign them.
 
 A global ``row_number()`` window would pull every row into one task. Instead
-rows are range-partitioned on the sort keys, numbered inside each partition,
-and shifted by the running count of the partitions before them. The
-partition counts are one row per partition, a size bounded by the partition
-count, so they are broadcast. The range-partitioned rows are written to the
-shared checkpoint folder first, so the numbering and the counts read the
-same partitions even if an executor is lost and a stage re-runs.
+rows are range-partitioned on the sort keys and sorted inside each partition,
+then written to the shared checkpoint folder. Read back from there, each
+partition holds a fixed range in a fixed order, so a row's position inside
+its partition is stable across re-runs (``monotonically_increasing_id`` packs
+the partition index and that position). Each row's number is its position
+plus the row count of all partitions before it; the partition counts are one
+row per partition, a size bounded by the partition count, and are broadcast.
+No second shuffle of the rows is needed.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from ordermart.sources.storage import cut_lineage
 
+_POSITION_BITS = 33
+
 
 def assign_ids(
     df: DataFrame,
@@ -32,13 +36,16 @@ def assign_ids(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = cut_lineage(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by))
+    packed = F.monotonically_increasing_id()
+    placed = ranged.select(
+        *df.columns,
+        F.shiftright(packed, _POSITION_BITS).alias("_part"),
+        (packed - F.shiftleft(F.shiftright(packed, _POSITION_BITS), _POSITION_BITS)).alias("_pos"),
+    )
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_part").orderBy(*order_by)
-    numbered = ranged.withColumn("_pos", F.row_number().over(within))
-    return numbered.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_offset") + F.col("_pos")).cast("long").alias(name)
+    return placed.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long").alias(name)
     )

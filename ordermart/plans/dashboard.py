@@ -118,14 +118,18 @@ def kpi_cards(
     points; it is null when the prior value is 0. ``direction`` follows the
     sign of the rounded change.
     """
-    sales = apply_slice(sales_rows(t, fy - 1, fy, sales), s)
+    per_order = (
+        apply_slice(sales_rows(t, fy - 1, fy, sales), s)
+        .groupBy("order_id", "fiscal_year")
+        .agg(F.sum("net_revenue").alias("_rev"))
+    )
     cur = F.col("fiscal_year") == fy
     pri = F.col("fiscal_year") == fy - 1
-    money = sales.agg(
-        F.coalesce(F.sum(F.when(cur, F.col("net_revenue"))), F.lit(0)).cast(E.MONEY).alias("rev_c"),
-        F.coalesce(F.sum(F.when(pri, F.col("net_revenue"))), F.lit(0)).cast(E.MONEY).alias("rev_p"),
-        F.count_distinct(F.when(cur, F.col("order_id"))).alias("ord_c"),
-        F.count_distinct(F.when(pri, F.col("order_id"))).alias("ord_p"),
+    money = per_order.agg(
+        F.coalesce(F.sum(F.when(cur, F.col("_rev"))), F.lit(0)).cast(E.MONEY).alias("rev_c"),
+        F.coalesce(F.sum(F.when(pri, F.col("_rev"))), F.lit(0)).cast(E.MONEY).alias("rev_p"),
+        F.count_if(cur).alias("ord_c"),
+        F.count_if(pri).alias("ord_p"),
     )
     sales_metrics = money.select(
         F.explode(

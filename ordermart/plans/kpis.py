@@ -208,10 +208,17 @@ SELECT CAST(count(*) FILTER (WHERE is_active = true) AS BIGINT) AS active_custom
 
 
 def _segment_totals(t: RetailTables, year: int, fact: DataFrame | None = None) -> DataFrame:
+    """Per segment: exact revenue, orders and buyers of ``year``.
+
+    Lines are first reduced to one row per order (an order has one buyer and
+    one segment), so orders are a plain count and only buyers need a
+    distinct count.
+    """
     f = fact_for_years(t, year, fact=fact).where(F.col("segment").isNotNull())
-    return f.groupBy("segment").agg(
-        _sum2().alias("_revenue"),
-        F.count_distinct("order_id").alias("orders"),
+    per_order = f.groupBy("segment", "order_id", "customer_id").agg(_sum2().alias("_order_revenue"))
+    return per_order.groupBy("segment").agg(
+        F.sum("_order_revenue").alias("_revenue"),
+        F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
     )
 

@@ -548,8 +548,10 @@ REGION_YOY_GROWTH_SQL = _region_yoy_sql(DEFAULT_YEAR)
 def product_sales(t: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     """Units, orders, buyers, revenue and gross profit per product for ``year``.
 
-    Lines are aggregated per product before the product join. Because the
-    cost is constant per product, the discounted gross profit is
+    Lines are reduced to one row per (product, order) and then per product
+    before the product join, so orders are a plain count and only buyers need
+    a distinct count. Because the cost is constant per product, the
+    discounted gross profit is
     sum(q x p x (1 - d)) - cost x sum(q x (1 - d)) over the lines with a
     revenue, which is exact in decimals and lets the join see one row per
     product instead of every line of a best-seller.
@@ -559,16 +561,17 @@ def product_sales(t: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     qd = F.when(
         rev.isNotNull(), F.col("quantity").cast("decimal(12,0)") * E.discount_factor()
     )
-    per_product = (
+    per_product_order = (
         t.order_items.join(orders, "order_id")
-        .groupBy("product_id")
-        .agg(
-            F.sum("quantity").cast("long").alias("units_sold"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_id").alias("buyers"),
-            F.sum(rev).alias("_revenue"),
-            F.sum(qd).alias("_qd"),
-        )
+        .groupBy("product_id", "order_id", "customer_id")
+        .agg(F.sum("quantity").alias("_units"), F.sum(rev).alias("_revenue"), F.sum(qd).alias("_qd"))
+    )
+    per_product = per_product_order.groupBy("product_id").agg(
+        F.sum("_units").cast("long").alias("units_sold"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_id").alias("buyers"),
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_qd").alias("_qd"),
     )
     joined = per_product.join(
         t.products.select("product_id", "name", "category", "cost_price"), "product_id"
