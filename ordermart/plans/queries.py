@@ -346,3 +346,21 @@ def layout_write(spark: SparkSession, path: str) -> DataFrame:
 def export_report(spark: SparkSession, path: str) -> DataFrame:
     """A report saved as Parquet, CSV and JSON and verified on read-back."""
     return jobs.export_report(spark, path)
+
+
+# ------------------------------------------------------------ further reports
+
+
+def order_status_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Orders per month by status, with cancellation and return rates."""
+    return R.order_status_rates(load_tables(spark, path))
+
+
+def discount_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue given away by discounts per category and year."""
+    return R.discount_impact(load_tables(spark, path))
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each registration-month cohort buying in each later month."""
+    return R.customer_cohort_retention(load_tables(spark, path))

@@ -716,3 +716,154 @@ def approx_monthly_buyers(t: RetailTables, relative_error: float = 0.01) -> Data
         .groupBy(E.month_label("order_date").alias("month"))
         .agg(F.approx_count_distinct("customer_id", relative_error).cast("double").alias("buyers_approx"))
     )
+
+
+# ------------------------------------------------------------ status, discounts, cohorts
+
+
+def order_status_rates(t: RetailTables) -> DataFrame:
+    """Orders per calendar month by status, with cancellation and return rates.
+
+    Statuses are counted as stored: exactly ``completed``, ``cancelled`` or
+    ``returned``, and everything else (null, pending, case or space
+    variants) as ``other``. Rates are percent of all orders of the month.
+    """
+    status = F.col("status")
+    g = t.orders.groupBy(E.month_label("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(status == "completed").alias("completed"),
+        F.count_if(status == "cancelled").alias("cancelled"),
+        F.count_if(status == "returned").alias("returned"),
+    )
+    return g.select(
+        "month",
+        "orders",
+        "completed",
+        "cancelled",
+        "returned",
+        (F.col("orders") - F.col("completed") - F.col("cancelled") - F.col("returned")).alias("other"),
+        E.percent("cancelled", "orders").alias("cancel_rate_pct"),
+        E.percent("returned", "orders").alias("return_rate_pct"),
+    )
+
+
+ORDER_STATUS_RATES_SQL = f"""
+WITH g AS (
+  SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS orders,
+         count(*) FILTER (WHERE status = 'completed') AS completed,
+         count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+         count(*) FILTER (WHERE status = 'returned') AS returned
+  FROM store_orders GROUP BY 1
+)
+SELECT month, CAST(orders AS BIGINT) AS orders, CAST(completed AS BIGINT) AS completed,
+       CAST(cancelled AS BIGINT) AS cancelled, CAST(returned AS BIGINT) AS returned,
+       CAST(orders - completed - cancelled - returned AS BIGINT) AS other,
+       {round_ratio('cancelled', 'orders', 2)} AS cancel_rate_pct,
+       {round_ratio('returned', 'orders', 2)} AS return_rate_pct
+FROM g
+"""
+
+
+def discount_impact(t: RetailTables) -> DataFrame:
+    """Revenue given away by line discounts per category and calendar year.
+
+    Completed orders, raw lines (repeats count). ``gross_sales`` is quantity x
+    the line's price, ``net_revenue`` the same after the discount, over lines
+    whose revenue is known; ``discount_given`` is their difference and
+    ``discount_pct_of_sales`` its percent of gross sales. Lines are reduced
+    to one row per (product, year) before the product join.
+    """
+    orders = completed_orders(t.orders).select("order_id", F.year("order_date").alias("year"))
+    rev = E.net_revenue()
+    gross = F.when(rev.isNotNull(), E.undiscounted_sales())
+    per_product = (
+        t.order_items.join(orders, "order_id")
+        .groupBy("product_id", "year")
+        .agg(
+            F.sum(gross).alias("_gross"),
+            F.sum(rev).alias("_net"),
+            F.count_if(F.col("discount_pct") > 0).alias("_discounted"),
+        )
+    )
+    g = (
+        per_product.join(t.products.select("product_id", "category"), "product_id")
+        .groupBy("category", "year")
+        .agg(F.sum("_gross").alias("_gross"), F.sum("_net").alias("_net"), F.sum("_discounted").cast("long").alias("discounted_lines"))
+    )
+    return g.select(
+        "category",
+        F.col("year").cast("int").alias("year"),
+        E.round_half_up("_gross", 2).alias("gross_sales"),
+        E.round_half_up("_net", 2).alias("net_revenue"),
+        E.round_half_up(F.col("_gross") - F.col("_net"), 2).alias("discount_given"),
+        E.percent(F.col("_gross") - F.col("_net"), "_gross").alias("discount_pct_of_sales"),
+        "discounted_lines",
+    )
+
+
+DISCOUNT_IMPACT_SQL = f"""
+WITH l AS (
+  SELECT p.category, year(o.order_date) AS year, i.discount_pct,
+         {LINE_REVENUE.replace('quantity', 'i.quantity').replace('unit_price', 'i.unit_price').replace('discount_pct', 'i.discount_pct')} AS rev,
+         CAST(i.quantity AS DECIMAL(12,0)) * i.unit_price AS gross
+  FROM order_items i
+  JOIN store_orders o ON o.order_id = i.order_id
+  JOIN products p ON p.product_id = i.product_id
+  WHERE o.status = 'completed'
+), g AS (
+  SELECT category, year, sum(CASE WHEN rev IS NOT NULL THEN gross END) AS gs, sum(rev) AS nr,
+         count(*) FILTER (WHERE discount_pct > 0) AS dl
+  FROM l GROUP BY 1, 2
+)
+SELECT category, CAST(year AS INTEGER) AS year, {round_dec('gs')} AS gross_sales, {round_dec('nr')} AS net_revenue,
+       {round_dec('gs - nr')} AS discount_given, {round_ratio('gs - nr', 'gs', 2)} AS discount_pct_of_sales,
+       CAST(dl AS BIGINT) AS discounted_lines
+FROM g
+"""
+
+
+def customer_cohort_retention(t: RetailTables) -> DataFrame:
+    """Sign-up cohorts: the share of each registration month still buying later.
+
+    ``cohort`` is the 'yyyy-MM' of registration; ``months_since`` counts
+    calendar months from it to a month with a completed order (negative when
+    the order predates the registration, as stored dates allow). ``buyers``
+    is the cohort's customers with a completed order in that month,
+    ``cohort_size`` all customers registered in the cohort month. Orders are
+    reduced to one row per customer and month before the join to customers.
+    """
+    months = completed_orders(t.orders).select(
+        "customer_id", F.trunc("order_date", "month").alias("_month")
+    ).distinct()
+    customers = t.customers.where(F.col("registration_dt").isNotNull()).select(
+        "customer_id", F.trunc("registration_dt", "month").alias("_cohort")
+    )
+    sizes = customers.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = (
+        (F.year("_month") - F.year("_cohort")) * 12 + F.month("_month") - F.month("_cohort")
+    ).cast("int")
+    active = (
+        months.join(customers, "customer_id")
+        .groupBy("_cohort", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("buyers"))
+    )
+    return active.join(sizes, "_cohort").select(
+        E.month_label("_cohort").alias("cohort"),
+        "months_since",
+        "cohort_size",
+        "buyers",
+        E.percent("buyers", "cohort_size").alias("retention_pct"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS mon FROM store_orders WHERE status = 'completed'),
+c AS (SELECT customer_id, date_trunc('month', registration_dt) AS coh FROM customers WHERE registration_dt IS NOT NULL),
+s AS (SELECT coh, count(*) AS n FROM c GROUP BY coh),
+a AS (SELECT c.coh, CAST((year(m.mon) - year(c.coh)) * 12 + month(m.mon) - month(c.coh) AS INTEGER) AS months_since,
+             count(*) AS buyers
+      FROM m JOIN c ON c.customer_id = m.customer_id GROUP BY 1, 2)
+SELECT strftime(a.coh, '%Y-%m') AS cohort, a.months_since, CAST(s.n AS BIGINT) AS cohort_size,
+       CAST(a.buyers AS BIGINT) AS buyers, {round_ratio('a.buyers', 's.n', 2)} AS retention_pct
+FROM a JOIN s ON s.coh = a.coh
+"""

@@ -24,6 +24,9 @@ CASES = [
     ("top_customers", lambda t: R.top_customers(t), R.TOP_CUSTOMERS_SQL),
     ("customers_by_region_segment", lambda t: R.customers_by_region_segment(t), R.CUSTOMERS_BY_REGION_SEGMENT_SQL),
     ("monthly_category_revenue", lambda t: R.monthly_category_revenue(t), R.MONTHLY_CATEGORY_REVENUE_SQL),
+    ("order_status_rates", lambda t: R.order_status_rates(t), R.ORDER_STATUS_RATES_SQL),
+    ("discount_impact", lambda t: R.discount_impact(t), R.DISCOUNT_IMPACT_SQL),
+    ("customer_cohort_retention", lambda t: R.customer_cohort_retention(t), R.CUSTOMER_COHORT_RETENTION_SQL),
     ("sales_fact", lambda t: K.sales_fact(t), K.SALES_FACT_SQL),
     ("order_totals", lambda t: K.order_totals(t), K.ORDER_TOTALS_SQL),
     ("kpi_revenue", lambda t: K.kpi_revenue(t), K.KPI_REVENUE_SQL),
