@@ -186,3 +186,58 @@ def sales_fact(t: RetailTables, orders_filter=None) -> DataFrame:
         E.fiscal_year(d).alias("fiscal_year"),
         E.fiscal_quarter(d).alias("fiscal_quarter"),
     )
+
+
+def order_fact(t: RetailTables, orders_filter=None) -> DataFrame:
+    """The cleaned sales fact reduced to one row per order.
+
+    Same cleaning and joins as ``sales_fact`` (lowest order_id per customer
+    and day, positive prices, existing product and customer), but lines are
+    reduced to one row per order *before* the customer join: products are
+    only an existence check (a semi join), and the lines of an order share
+    its customer. ``lines`` counts the order's fact rows; ``net_revenue`` and
+    ``revenue_2dp`` are exact decimal sums of the exact and the per-line
+    rounded revenue. Use it for every measure that needs no product detail.
+    """
+    orders = t.orders
+    if orders_filter is not None:
+        orders = orders.where(orders_filter)
+    kept = dedup_orders(orders.select("order_id", "customer_id", "order_date", "status"))
+    lines = valid_price_lines(t.order_items).join(t.products.select("product_id"), "product_id", "left_semi")
+    per_order = (
+        lines.join(kept, "order_id")
+        .groupBy("order_id", "customer_id", "order_date", "status")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(E.net_revenue()).cast(E.MONEY).alias("net_revenue"),
+            F.sum(E.net_revenue_2dp().cast("decimal(20,2)")).alias("revenue_2dp"),
+        )
+    )
+    d = F.col("order_date")
+    return per_order.join(t.customers.select("customer_id", "region", "segment"), "customer_id").select(
+        "order_id",
+        "customer_id",
+        "order_date",
+        "status",
+        "region",
+        "segment",
+        "lines",
+        "net_revenue",
+        "revenue_2dp",
+        F.year(d).alias("year"),
+        F.month(d).alias("month"),
+        E.fiscal_year(d).alias("fiscal_year"),
+        E.fiscal_quarter(d).alias("fiscal_quarter"),
+    )
+
+
+def order_fact_from_lines(fact: DataFrame) -> DataFrame:
+    """``order_fact`` computed from an already built line-level sales fact."""
+    return fact.groupBy(
+        "order_id", "customer_id", "order_date", "status", "region", "segment",
+        "year", "month", "fiscal_year", "fiscal_quarter",
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("net_revenue").cast(E.MONEY).alias("net_revenue"),
+        F.sum(F.col("net_revenue_2dp").cast("decimal(20,2)")).alias("revenue_2dp"),
+    )

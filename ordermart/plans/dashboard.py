@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import expressions as E
 from ordermart.operators.filters import completed_orders
-from ordermart.operators.joins import sales_fact
+from ordermart.operators.joins import order_fact, order_fact_from_lines, sales_fact
 from ordermart.sources.tables import RetailTables
 
 ALL = "all"
@@ -102,6 +102,20 @@ def sales_rows(
     return completed_orders(sales_fact(t, orders_filter=years))
 
 
+def order_sales(
+    t: RetailTables, first_fy: int, last_fy: int | None = None, sales: DataFrame | None = None
+) -> DataFrame:
+    """Completed sales of fiscal years first_fy..last_fy, one row per order.
+
+    From the tables, lines are reduced per order before the customer join;
+    from already built sales rows, they are aggregated per order.
+    """
+    years = E.in_fiscal_years("order_date", first_fy, last_fy or first_fy, START_MONTH)
+    if sales is not None:
+        return order_fact_from_lines(completed_orders(sales.where(years)))
+    return completed_orders(order_fact(t, orders_filter=years))
+
+
 def _in_range(col: str, lo: dt.date, hi: dt.date) -> Column:
     return (F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi))
 
@@ -118,16 +132,12 @@ def kpi_cards(
     points; it is null when the prior value is 0. ``direction`` follows the
     sign of the rounded change.
     """
-    per_order = (
-        apply_slice(sales_rows(t, fy - 1, fy, sales), s)
-        .groupBy("order_id", "fiscal_year")
-        .agg(F.sum("net_revenue").alias("_rev"))
-    )
+    per_order = apply_slice(order_sales(t, fy - 1, fy, sales), s)
     cur = F.col("fiscal_year") == fy
     pri = F.col("fiscal_year") == fy - 1
     money = per_order.agg(
-        F.coalesce(F.sum(F.when(cur, F.col("_rev"))), F.lit(0)).cast(E.MONEY).alias("rev_c"),
-        F.coalesce(F.sum(F.when(pri, F.col("_rev"))), F.lit(0)).cast(E.MONEY).alias("rev_p"),
+        F.coalesce(F.sum(F.when(cur, F.col("net_revenue"))), F.lit(0)).cast(E.MONEY).alias("rev_c"),
+        F.coalesce(F.sum(F.when(pri, F.col("net_revenue"))), F.lit(0)).cast(E.MONEY).alias("rev_p"),
         F.count_if(cur).alias("ord_c"),
         F.count_if(pri).alias("ord_p"),
     )
@@ -200,9 +210,9 @@ def fiscal_trend(
     read 0. The twelve-row month axis is a fixed dimension, joined to the
     monthly sums.
     """
-    sales = apply_slice(sales_rows(t, fy - 1, fy, sales), s)
+    orders = apply_slice(order_sales(t, fy - 1, fy, sales), s)
     fm = E.fiscal_month("order_date", START_MONTH)
-    monthly = sales.groupBy(fm.alias("fiscal_month")).agg(
+    monthly = orders.groupBy(fm.alias("fiscal_month")).agg(
         F.sum(F.when(F.col("fiscal_year") == fy, F.col("net_revenue"))).alias("_cur"),
         F.sum(F.when(F.col("fiscal_year") == fy - 1, F.col("net_revenue"))).alias("_pri"),
     )
@@ -224,14 +234,20 @@ def fiscal_trend(
 
 
 def _fy_sales(t: RetailTables, fy: int, s: Slice, sales: DataFrame | None = None) -> DataFrame:
+    """Line-level completed sales of ``fy`` in the slice (for product detail)."""
     return apply_slice(sales_rows(t, fy, sales=sales), s)
 
 
+def _fy_orders(t: RetailTables, fy: int, s: Slice, sales: DataFrame | None = None) -> DataFrame:
+    """Order-level completed sales of ``fy`` in the slice."""
+    return apply_slice(order_sales(t, fy, sales=sales), s)
+
+
 def segment_mix(
     t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
 ) -> DataFrame:
     """Each segment's percent of the slice's revenue in ``fy``."""
-    g = _fy_sales(t, fy, s, sales).groupBy("segment").agg(F.sum("net_revenue").alias("_rev"))
+    g = _fy_orders(t, fy, s, sales).groupBy("segment").agg(F.sum("net_revenue").alias("_rev"))
     total = F.sum("_rev").over(Window.partitionBy())
     return g.select("segment", E.percent("_rev", total).alias("share_pct"))
 
@@ -240,7 +256,7 @@ def region_sales(
     t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
 ) -> DataFrame:
     """Revenue in lakhs per region with positive revenue, with a display label."""
-    g = _fy_sales(t, fy, s, sales).groupBy("region").agg(F.sum("net_revenue").alias("_rev"))
+    g = _fy_orders(t, fy, s, sales).groupBy("region").agg(F.sum("net_revenue").alias("_rev"))
     return g.where(F.col("_rev") > 0).select(
         "region",
         F.initcap("region").alias("label"),
@@ -317,9 +333,9 @@ def segment_drilldown(
         )
     )
     sales = (
-        _fy_sales(t, fy, s, sales)
+        _fy_orders(t, fy, s, sales)
         .groupBy(F.col("segment").alias("_seg"))
-        .agg(F.sum("net_revenue").alias("_rev"), F.count_distinct("order_id").alias("_orders"))
+        .agg(F.sum("net_revenue").alias("_rev"), F.count(F.lit(1)).alias("_orders"))
     )
     joined = people.join(sales, people["segment"].eqNullSafe(sales["_seg"]), "left")
     rev = F.coalesce(F.col("_rev"), F.lit(0)).cast(E.MONEY)
@@ -342,10 +358,10 @@ def segment_drilldown(
 
 
 def _order_rows(t: RetailTables, fy: int, sales: DataFrame | None = None) -> DataFrame:
-    """Completed sales of ``fy`` reduced to one row per order."""
-    return sales_rows(t, fy, sales=sales).groupBy(
-        "order_id", "customer_id", "region", "segment", "fiscal_quarter"
-    ).agg(F.sum("net_revenue").alias("_rev"))
+    """Completed sales of ``fy``, one row per order."""
+    return order_sales(t, fy, sales=sales).select(
+        "order_id", "customer_id", "region", "segment", "fiscal_quarter", F.col("net_revenue").alias("_rev")
+    )
 
 
 def _cube_labels(g: DataFrame) -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import expressions as E
 from ordermart.functions.sqltext import round_ratio
-from ordermart.operators.joins import sales_fact
+from ordermart.operators.joins import order_fact, order_fact_from_lines, sales_fact
 from ordermart.operators.measures import top_k
 from ordermart.sources.tables import RetailTables
 
@@ -39,6 +39,20 @@ def fact_for_years(
     return sales_fact(t, orders_filter=years)
 
 
+def orders_for_years(
+    t: RetailTables, first_year: int, last_year: int | None = None, fact: DataFrame | None = None
+) -> DataFrame:
+    """The order-level sales fact for calendar years first_year..last_year.
+
+    Built from the tables (lines reduced per order before the customer
+    join), or from an already built line-level fact.
+    """
+    years = E.in_calendar_years("order_date", first_year, last_year or first_year)
+    if fact is not None:
+        return order_fact_from_lines(fact.where(years))
+    return order_fact(t, orders_filter=years)
+
+
 # Sales fact in SQL: double submits removed, positive prices, inner joins.
 SALES_FACT_SQL = f"""
 WITH kept AS (
@@ -81,9 +95,9 @@ def _sum2(cond=None):
 
 def order_totals(t: RetailTables, fact: DataFrame | None = None) -> DataFrame:
     """Revenue per order of the sales fact: the first level of the order AOV."""
-    f = fact if fact is not None else sales_fact(t)
-    return f.groupBy("order_id", "customer_id", "order_date").agg(
-        F.count(F.lit(1)).alias("lines"), _sum2().cast("double").alias("order_revenue")
+    orders = order_fact_from_lines(fact) if fact is not None else order_fact(t)
+    return orders.select(
+        "order_id", "customer_id", "order_date", "lines", E.to_double("revenue_2dp").alias("order_revenue")
     )
 
 
@@ -98,10 +112,11 @@ FROM ({SALES_FACT_SQL}) GROUP BY order_id, customer_id, order_date
 
 def kpi_revenue(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
     """Revenue of ``year`` and the year before, in rupees and lakhs, with growth."""
-    f = fact_for_years(t, year - 1, year, fact)
-    totals = f.agg(
-        F.coalesce(_sum2(F.col("year") == year), F.lit(0)).alias("_cur"),
-        F.coalesce(_sum2(F.col("year") == year - 1), F.lit(0)).alias("_pri"),
+    o = orders_for_years(t, year - 1, year, fact)
+    rev = F.col("revenue_2dp")
+    totals = o.agg(
+        F.coalesce(F.sum(F.when(F.col("year") == year, rev)), F.lit(0)).alias("_cur"),
+        F.coalesce(F.sum(F.when(F.col("year") == year - 1, rev)), F.lit(0)).alias("_pri"),
     )
     return totals.select(
         E.to_double("_cur").alias("revenue"),
@@ -128,7 +143,7 @@ KPI_REVENUE_SQL = _kpi_revenue_sql(DEFAULT_YEAR)
 
 def kpi_orders(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
     """Orders with at least one valid line in ``year`` and the year before."""
-    per_order = fact_for_years(t, year - 1, year, fact).select("order_id", "year").distinct()
+    per_order = orders_for_years(t, year - 1, year, fact)
     counts = per_order.agg(
         F.count_if(F.col("year") == year).alias("orders"),
         F.count_if(F.col("year") == year - 1).alias("prior_orders"),
@@ -159,9 +174,9 @@ def kpi_aov(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None =
 
     The mean of the order totals is their exact sum over the order count.
     """
-    totals = fact_for_years(t, year, fact=fact).groupBy("order_id").agg(_sum2().alias("_total"))
+    totals = orders_for_years(t, year, fact=fact)
     return totals.agg(
-        E.round_half_up(E.ratio(F.sum("_total"), F.count("_total")), 2).cast("double").alias("aov")
+        E.round_half_up(E.ratio(F.sum("revenue_2dp"), F.count("revenue_2dp")), 2).cast("double").alias("aov")
     )
 
 
@@ -214,10 +229,9 @@ def _segment_totals(t: RetailTables, year: int, fact: DataFrame | None = None) -
     one segment), so orders are a plain count and only buyers need a
     distinct count.
     """
-    f = fact_for_years(t, year, fact=fact).where(F.col("segment").isNotNull())
-    per_order = f.groupBy("segment", "order_id", "customer_id").agg(_sum2().alias("_order_revenue"))
+    per_order = orders_for_years(t, year, fact=fact).where(F.col("segment").isNotNull())
     return per_order.groupBy("segment").agg(
-        F.sum("_order_revenue").alias("_revenue"),
+        F.sum("revenue_2dp").alias("_revenue"),
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
     )
@@ -256,10 +270,10 @@ SEGMENT_KPIS_SQL = _segment_kpis_sql(DEFAULT_YEAR)
 
 def monthly_trend(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
     """Monthly revenue of ``year`` and the year before, in thousands."""
-    f = fact_for_years(t, year - 1, year, fact)
+    o = orders_for_years(t, year - 1, year, fact)
     return (
-        f.groupBy("year", "month")
-        .agg(_sum2().alias("_revenue"))
+        o.groupBy("year", "month")
+        .agg(F.sum("revenue_2dp").alias("_revenue"))
         .select(
             "year",
             "month",
