@@ -234,3 +234,40 @@ def churn_band(rate: str | Column) -> Column:
 def active_flag(churn_dt: str | Column = "churn_dt") -> Column:
     """A customer is active when it has no churn date."""
     return _c(churn_dt).isNull()
+
+
+# ---------------------------------------------------------------- column bundles
+
+
+def line_profit(lines):
+    """Adds gross_profit (discounted, on cost too), undiscounted_profit and undiscounted_sales.
+
+    ``lines`` needs quantity, unit_price (the line's sale price), cost_price
+    and discount_pct.
+    """
+    return lines.withColumns(
+        {
+            "gross_profit": gross_profit(),
+            "undiscounted_profit": undiscounted_profit(),
+            "undiscounted_sales": undiscounted_sales(),
+        }
+    )
+
+
+def calendar_parts(df, date: str = "order_date"):
+    """Adds year, month, quarter and the 'yyyy-MM' month label of ``date``."""
+    d = F.col(date)
+    return df.withColumns(
+        {"year": F.year(d), "month": F.month(d), "quarter": F.quarter(d), "month_label": month_label(d)}
+    )
+
+
+def fiscal_parts(df, date: str = "order_date", start_month: int = 4):
+    """Adds fiscal_year (named by its end), fiscal_quarter and fiscal_month of ``date``."""
+    return df.withColumns(
+        {
+            "fiscal_year": fiscal_year(date, start_month),
+            "fiscal_quarter": fiscal_quarter(date, start_month),
+            "fiscal_month": fiscal_month(date, start_month),
+        }
+    )

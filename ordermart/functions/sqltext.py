@@ -9,8 +9,13 @@ from zero.
 
 from __future__ import annotations
 
-# Exact line revenue: quantity x unit_price x (1 - discount_pct / 100).
-LINE_REVENUE = "(CAST(quantity AS DECIMAL(12,0)) * unit_price * (1 - discount_pct * 0.01))"
+def line_revenue(alias: str = "") -> str:
+    """Exact line revenue quantity x unit_price x (1 - discount_pct / 100) in SQL."""
+    p = f"{alias}." if alias else ""
+    return f"(CAST({p}quantity AS DECIMAL(12,0)) * {p}unit_price * (1 - {p}discount_pct * 0.01))"
+
+
+LINE_REVENUE = line_revenue()
 # Discounted gross profit: quantity x (unit_price - cost_price) x (1 - discount_pct / 100).
 LINE_GROSS_PROFIT = (
     "(CAST(quantity AS DECIMAL(12,0)) * (unit_price - cost_price) * (1 - discount_pct * 0.01))"

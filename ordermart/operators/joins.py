@@ -60,6 +60,23 @@ def customer_lines(t: RetailTables, orders: DataFrame | None = None) -> DataFram
     )
 
 
+def customer_lines_outer(t: RetailTables, status: str = "completed") -> DataFrame:
+    """Customers left-joined to their orders of ``status``, then to the lines.
+
+    The status is a condition of the first join, so customers without such
+    orders keep one row with null order columns; orders without lines keep
+    one row with null line columns. Row-level form; the segment report uses
+    the pre-aggregated equivalent.
+    """
+    orders = t.orders.where(F.col("status") == F.lit(status)).select("order_id", "customer_id", "order_date", "status")
+    return (
+        t.customers.select("customer_id", "region", "segment")
+        .join(orders, "customer_id", "left")
+        .join(t.order_items.drop("item_id"), "order_id", "left")
+        .withColumn("revenue", E.net_revenue())
+    )
+
+
 def product_lines(t: RetailTables, orders: DataFrame | None = None) -> DataFrame:
     """Lines inner-joined to (completed) orders and to products.
 

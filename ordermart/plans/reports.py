@@ -23,6 +23,7 @@ from ordermart.functions import expressions as E
 from ordermart.functions.sqltext import (
     LINE_GROSS_PROFIT,
     LINE_REVENUE,
+    line_revenue,
     round_dec,
     round_ratio,
 )
@@ -595,7 +596,7 @@ def _product_sales_sql(year: int) -> str:
 SELECT p.product_id, p.name, p.category, CAST(sum(i.quantity) AS BIGINT) AS units_sold,
        CAST(count(DISTINCT i.order_id) AS BIGINT) AS orders,
        CAST(count(DISTINCT o.customer_id) AS BIGINT) AS buyers,
-       {round_dec('sum(' + LINE_REVENUE.replace('quantity', 'i.quantity').replace('unit_price', 'i.unit_price').replace('discount_pct', 'i.discount_pct') + ')')} AS net_revenue,
+       {round_dec(f"sum({line_revenue('i')})")} AS net_revenue,
        {round_dec('sum(CAST(i.quantity AS DECIMAL(12,0)) * (i.unit_price - p.cost_price) * (1 - i.discount_pct * 0.01))')} AS gross_profit
 FROM order_items i
 JOIN store_orders o ON o.order_id = i.order_id
@@ -645,7 +646,7 @@ def top_customers(t: RetailTables, k: int = 100) -> DataFrame:
 TOP_CUSTOMERS_SQL = f"""
 SELECT c.customer_id, c.name, c.region, c.segment,
        CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders,
-       {round_dec('sum(' + LINE_REVENUE.replace('quantity', 'i.quantity').replace('unit_price', 'i.unit_price').replace('discount_pct', 'i.discount_pct') + ')')} AS net_revenue
+       {round_dec(f"sum({line_revenue('i')})")} AS net_revenue
 FROM store_orders o
 JOIN customers c ON c.customer_id = o.customer_id
 JOIN order_items i ON i.order_id = o.order_id
@@ -695,7 +696,7 @@ def monthly_category_revenue(t: RetailTables) -> DataFrame:
 MONTHLY_CATEGORY_REVENUE_SQL = f"""
 SELECT strftime(o.order_date, '%Y-%m') AS month, p.category,
        CAST(sum(i.quantity) AS BIGINT) AS units_sold,
-       {round_dec('sum(' + LINE_REVENUE.replace('quantity', 'i.quantity').replace('unit_price', 'i.unit_price').replace('discount_pct', 'i.discount_pct') + ')')} AS net_revenue
+       {round_dec(f"sum({line_revenue('i')})")} AS net_revenue
 FROM order_items i
 JOIN store_orders o ON o.order_id = i.order_id
 JOIN products p ON p.product_id = i.product_id
@@ -804,7 +805,7 @@ def discount_impact(t: RetailTables) -> DataFrame:
 DISCOUNT_IMPACT_SQL = f"""
 WITH l AS (
   SELECT p.category, year(o.order_date) AS year, i.discount_pct,
-         {LINE_REVENUE.replace('quantity', 'i.quantity').replace('unit_price', 'i.unit_price').replace('discount_pct', 'i.discount_pct')} AS rev,
+         {line_revenue('i')} AS rev,
          CAST(i.quantity AS DECIMAL(12,0)) * i.unit_price AS gross
   FROM order_items i
   JOIN store_orders o ON o.order_id = i.order_id

@@ -112,11 +112,15 @@ def shared_email_flag(df: DataFrame) -> DataFrame:
 
 
 def reference_flags(df: DataFrame, table: str, loaded: dict[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
-    """Left-joins each reference to the loaded parent keys; returns flag rules."""
+    """Left-joins each reference to the loaded parent keys; returns flag rules.
+
+    Loaded keys are unique by construction (a repeated key loads at most one
+    copy), so the left join never multiplies rows.
+    """
     rules = []
     for ref in REFERENCES.get(table, ()):
         flag = f"_has_{ref.column}"
-        parent = loaded[ref.parent_table].select(F.col(ref.parent_key).alias(f"_p_{ref.column}")).distinct()
+        parent = loaded[ref.parent_table].select(F.col(ref.parent_key).alias(f"_p_{ref.column}"))
         df = df.join(parent, df[ref.column] == parent[f"_p_{ref.column}"], "left").withColumn(
             flag, F.col(f"_p_{ref.column}").isNotNull()
         ).drop(f"_p_{ref.column}")

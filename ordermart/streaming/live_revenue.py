@@ -27,20 +27,35 @@ from ordermart.operators.joins import order_line_totals
 from ordermart.sources.tables import ORDERS_SCHEMA
 
 
-def write_line_totals(items: DataFrame, path: str) -> DataFrame:
-    """Per-order line rows and revenue, written once; returns the table read back."""
+ORDER_BUCKET_WIDTH = 1_000_000
+
+
+def order_bucket(order_id: str = "order_id", width: int = ORDER_BUCKET_WIDTH):
+    """The range bucket of an order id: order ids [k x width, (k+1) x width) share bucket k."""
+    return F.expr(f"CAST({order_id} DIV {int(width)} AS BIGINT)")
+
+
+def write_line_totals(items: DataFrame, path: str, width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+    """Per-order line rows and revenue, written once by order bucket; returns it read back."""
     totals = order_line_totals(items).select(
-        "order_id", "line_rows", F.coalesce("revenue_sum", F.lit(0)).cast(E.MONEY).alias("revenue")
+        order_bucket(width=width).alias("order_bucket"),
+        "order_id",
+        "line_rows",
+        F.coalesce("revenue_sum", F.lit(0)).cast(E.MONEY).alias("revenue"),
     )
-    totals.write.mode("overwrite").parquet(path)
+    totals.repartition("order_bucket").write.mode("overwrite").partitionBy("order_bucket").parquet(path)
     return items.sparkSession.read.parquet(path)
 
 
-def monthly_revenue_stream(orders: DataFrame, line_totals: DataFrame) -> DataFrame:
+def monthly_revenue_stream(
+    orders: DataFrame, line_totals: DataFrame, width: int = ORDER_BUCKET_WIDTH
+) -> DataFrame:
     """The streaming aggregate: completed orders joined to their line totals, per month."""
-    completed = completed_orders(orders).select("order_id", E.month_label("order_date").alias("month"))
+    completed = completed_orders(orders).select(
+        order_bucket(width=width).alias("order_bucket"), "order_id", E.month_label("order_date").alias("month")
+    )
     return (
-        completed.join(line_totals, "order_id")
+        completed.join(line_totals, ["order_bucket", "order_id"])
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -92,6 +107,9 @@ def read_live_revenue(spark: SparkSession, output: str) -> DataFrame:
 def monthly_revenue_batch(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The same monthly table computed in one batch job over whole tables."""
     totals = order_line_totals(items).select(
-        "order_id", "line_rows", F.coalesce("revenue_sum", F.lit(0)).cast(E.MONEY).alias("revenue")
+        order_bucket().alias("order_bucket"),
+        "order_id",
+        "line_rows",
+        F.coalesce("revenue_sum", F.lit(0)).cast(E.MONEY).alias("revenue"),
     )
     return monthly_revenue_stream(orders, totals)
