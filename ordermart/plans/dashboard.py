@@ -103,14 +103,21 @@ def sales_rows(
 
 
 def order_sales(
-    t: RetailTables, first_fy: int, last_fy: int | None = None, sales: DataFrame | None = None
+    t: RetailTables,
+    first_fy: int,
+    last_fy: int | None = None,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Completed sales of fiscal years first_fy..last_fy, one row per order.
 
-    From the tables, lines are reduced per order before the customer join;
-    from already built sales rows, they are aggregated per order.
+    ``orders`` is an already built order-level fact and ``sales`` an already
+    built line-level one; from the tables, lines are reduced per order
+    before the customer join.
     """
     years = E.in_fiscal_years("order_date", first_fy, last_fy or first_fy, START_MONTH)
+    if orders is not None:
+        return completed_orders(orders.where(years))
     if sales is not None:
         return order_fact_from_lines(completed_orders(sales.where(years)))
     return completed_orders(order_fact(t, orders_filter=years))
@@ -124,7 +131,11 @@ def _in_range(col: str, lo: dt.date, hi: dt.date) -> Column:
 
 
 def kpi_cards(
-    t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    s: Slice = DEFAULT_SLICE,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue, orders, AOV, churn rate and active customers against the prior year.
 
@@ -132,7 +143,7 @@ def kpi_cards(
     points; it is null when the prior value is 0. ``direction`` follows the
     sign of the rounded change.
     """
-    per_order = apply_slice(order_sales(t, fy - 1, fy, sales), s)
+    per_order = apply_slice(order_sales(t, fy - 1, fy, sales, orders), s)
     cur = F.col("fiscal_year") == fy
     pri = F.col("fiscal_year") == fy - 1
     money = per_order.agg(
@@ -202,7 +213,11 @@ def kpi_cards(
 
 
 def fiscal_trend(
-    t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    s: Slice = DEFAULT_SLICE,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Twelve fiscal months (April first) of revenue in thousands, FY against FY-1.
 
@@ -210,9 +225,9 @@ def fiscal_trend(
     read 0. The twelve-row month axis is a fixed dimension, joined to the
     monthly sums.
     """
-    orders = apply_slice(order_sales(t, fy - 1, fy, sales), s)
+    sliced = apply_slice(order_sales(t, fy - 1, fy, sales, orders), s)
     fm = E.fiscal_month("order_date", START_MONTH)
-    monthly = orders.groupBy(fm.alias("fiscal_month")).agg(
+    monthly = sliced.groupBy(fm.alias("fiscal_month")).agg(
         F.sum(F.when(F.col("fiscal_year") == fy, F.col("net_revenue"))).alias("_cur"),
         F.sum(F.when(F.col("fiscal_year") == fy - 1, F.col("net_revenue"))).alias("_pri"),
     )
@@ -238,25 +253,35 @@ def _fy_sales(t: RetailTables, fy: int, s: Slice, sales: DataFrame | None = None
     return apply_slice(sales_rows(t, fy, sales=sales), s)
 
 
-def _fy_orders(t: RetailTables, fy: int, s: Slice, sales: DataFrame | None = None) -> DataFrame:
+def _fy_orders(
+    t: RetailTables, fy: int, s: Slice, sales: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Order-level completed sales of ``fy`` in the slice."""
-    return apply_slice(order_sales(t, fy, sales=sales), s)
+    return apply_slice(order_sales(t, fy, sales=sales, orders=orders), s)
 
 
 def segment_mix(
-    t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    s: Slice = DEFAULT_SLICE,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Each segment's percent of the slice's revenue in ``fy``."""
-    g = _fy_orders(t, fy, s, sales).groupBy("segment").agg(F.sum("net_revenue").alias("_rev"))
+    g = _fy_orders(t, fy, s, sales, orders).groupBy("segment").agg(F.sum("net_revenue").alias("_rev"))
     total = F.sum("_rev").over(Window.partitionBy())
     return g.select("segment", E.percent("_rev", total).alias("share_pct"))
 
 
 def region_sales(
-    t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    s: Slice = DEFAULT_SLICE,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue in lakhs per region with positive revenue, with a display label."""
-    g = _fy_orders(t, fy, s, sales).groupBy("region").agg(F.sum("net_revenue").alias("_rev"))
+    g = _fy_orders(t, fy, s, sales, orders).groupBy("region").agg(F.sum("net_revenue").alias("_rev"))
     return g.where(F.col("_rev") > 0).select(
         "region",
         F.initcap("region").alias("label"),
@@ -265,7 +290,11 @@ def region_sales(
 
 
 def category_sales(
-    t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    s: Slice = DEFAULT_SLICE,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue in lakhs per stored category, largest first."""
     g = _fy_sales(t, fy, s, sales).groupBy("category").agg(F.sum("net_revenue").alias("_rev"))
@@ -313,7 +342,11 @@ def fiscal_churn(t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE
 
 
 def segment_drilldown(
-    t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    s: Slice = DEFAULT_SLICE,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Per segment: registered customers, revenue, AOV, orders, churn and share.
 
@@ -332,22 +365,22 @@ def segment_drilldown(
             F.count_if(_in_range("churn_dt", lo, hi)).alias("_churned"),
         )
     )
-    sales = (
-        _fy_orders(t, fy, s, sales)
+    by_segment = (
+        _fy_orders(t, fy, s, sales, orders)
         .groupBy(F.col("segment").alias("_seg"))
         .agg(F.sum("net_revenue").alias("_rev"), F.count(F.lit(1)).alias("_orders"))
     )
-    joined = people.join(sales, people["segment"].eqNullSafe(sales["_seg"]), "left")
+    joined = people.join(by_segment, people["segment"].eqNullSafe(by_segment["_seg"]), "left")
     rev = F.coalesce(F.col("_rev"), F.lit(0)).cast(E.MONEY)
-    orders = F.coalesce(F.col("_orders"), F.lit(0)).cast("long")
+    order_count = F.coalesce(F.col("_orders"), F.lit(0)).cast("long")
     total = F.sum(rev).over(Window.partitionBy())
     churn_pct = E.percent("_churned", "customers")
     return joined.select(
         "segment",
         "customers",
         E.round_half_up(rev, 2).alias("revenue"),
-        orders.alias("orders"),
-        E.round_half_up(E.ratio(rev, orders), 2).alias("aov"),
+        order_count.alias("orders"),
+        E.round_half_up(E.ratio(rev, order_count), 2).alias("aov"),
         churn_pct.alias("churn_pct"),
         E.churn_band(churn_pct).alias("churn_band"),
         E.percent(rev, total).alias("share_pct"),
@@ -357,9 +390,11 @@ def segment_drilldown(
 # ------------------------------------------------------------ cube
 
 
-def _order_rows(t: RetailTables, fy: int, sales: DataFrame | None = None) -> DataFrame:
+def _order_rows(
+    t: RetailTables, fy: int, sales: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Completed sales of ``fy``, one row per order."""
-    return order_sales(t, fy, sales=sales).select(
+    return order_sales(t, fy, sales=sales, orders=orders).select(
         "order_id", "customer_id", "region", "segment", "fiscal_quarter", F.col("net_revenue").alias("_rev")
     )
 
@@ -374,7 +409,9 @@ def _cube_labels(g: DataFrame) -> list[Column]:
     ]
 
 
-def slice_cube(t: RetailTables, fy: int = DEFAULT_FY, sales: DataFrame | None = None) -> DataFrame:
+def slice_cube(
+    t: RetailTables, fy: int = DEFAULT_FY, sales: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Revenue, orders and buyers for every region x segment x quarter subset.
 
     Lines are first reduced to one row per order, so the cube's expansion
@@ -383,7 +420,7 @@ def slice_cube(t: RetailTables, fy: int = DEFAULT_FY, sales: DataFrame | None =
     distinct count inside each combination, never a sum of finer rows.
     """
     g = (
-        _order_rows(t, fy, sales)
+        _order_rows(t, fy, sales, orders)
         .cube("region", "segment", "fiscal_quarter")
         .agg(
             F.grouping("region").alias("_g_region"),
@@ -398,7 +435,11 @@ def slice_cube(t: RetailTables, fy: int = DEFAULT_FY, sales: DataFrame | None =
 
 
 def approx_slice_cube(
-    t: RetailTables, fy: int = DEFAULT_FY, relative_error: float = 0.01, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    relative_error: float = 0.01,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """``slice_cube`` with HyperLogLog++ estimates of orders and buyers.
 
@@ -406,7 +447,7 @@ def approx_slice_cube(
     standard error keeps every estimate well inside 5% of the exact count.
     """
     g = (
-        _order_rows(t, fy, sales)
+        _order_rows(t, fy, sales, orders)
         .cube("region", "segment", "fiscal_quarter")
         .agg(
             F.grouping("region").alias("_g_region"),
@@ -426,7 +467,11 @@ def approx_slice_cube(
 
 
 def kpi_display_strings(
-    t: RetailTables, fy: int = DEFAULT_FY, s: Slice = DEFAULT_SLICE, sales: DataFrame | None = None
+    t: RetailTables,
+    fy: int = DEFAULT_FY,
+    s: Slice = DEFAULT_SLICE,
+    sales: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """The KPI cards as the dashboard prints them.
 
@@ -437,7 +482,7 @@ def kpi_display_strings(
     """
     from ordermart.functions.display import card_change_text, card_value_text
 
-    cards = kpi_cards(t, fy, s, sales)
+    cards = kpi_cards(t, fy, s, sales, orders)
     return cards.select(
         "metric",
         card_value_text(F.col("metric"), F.col("current")).alias("value_text"),

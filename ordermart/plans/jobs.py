@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import quality as Q
+from ordermart.operators.joins import order_fact_from_lines
 from ordermart.operators.joins import sales_fact as build_sales_fact
 from ordermart.operators.measures import merge_single_rows
 from ordermart.plans import dashboard as D
@@ -143,13 +144,15 @@ def analysis_kpi_run(spark: SparkSession, path: str, year: int = K.DEFAULT_YEAR,
     root = _out(spark, out, "analysis_kpi_run")
     cleaning_audit(spark, path, f"{root}/cleaning")
     fact = sales_fact(spark, path, f"{root}/fact")
+    write_result(order_fact_from_lines(fact), f"{root}/order_fact")
+    orders = spark.read.parquet(f"{root}/order_fact")
     t = load_tables(spark, path)
-    write_result(K.segment_kpis(t, year, fact), f"{root}/segment_kpis")
-    write_result(K.monthly_trend(t, year, fact), f"{root}/monthly_trend", ordered=True)
-    write_result(K.segment_revenue_rank(t, year, fact), f"{root}/segment_revenue_rank", ordered=True)
+    write_result(K.segment_kpis(t, year, orders=orders), f"{root}/segment_kpis")
+    write_result(K.monthly_trend(t, year, orders=orders), f"{root}/monthly_trend", ordered=True)
+    write_result(K.segment_revenue_rank(t, year, orders=orders), f"{root}/segment_revenue_rank", ordered=True)
     write_result(K.churn_by_quarter_pooled(t), f"{root}/churn_by_quarter_pooled", ordered=True)
     write_result(K.top_categories(t, year, fact=fact), f"{root}/top_categories", ordered=True)
-    write_result(K.headline_kpis(t, year, fact), f"{root}/headline_kpis")
+    write_result(K.headline_kpis(t, year, orders=orders), f"{root}/headline_kpis")
     return spark.read.parquet(f"{root}/headline_kpis")
 
 
@@ -175,25 +178,27 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Recompute every panel for a fiscal year and slice, and the slice cube.
 
-    The completed sales rows of FY-1 and FY are written once; every panel
-    reads them back. Returns one row per panel with its row count.
+    The completed sales of FY-1 and FY are written once as one row per
+    order, and every panel but the category one reads them back; the
+    category panel needs line detail and reads the tables. Returns one row
+    per panel with its row count.
     """
     root = _out(spark, out, "dashboard_refresh")
     t = load_tables(spark, path)
-    write_result(D.sales_rows(t, fy - 1, fy), f"{root}/_sales_rows")
-    sales = spark.read.parquet(f"{root}/_sales_rows")
+    write_result(D.order_sales(t, fy - 1, fy), f"{root}/_order_rows")
+    orders = spark.read.parquet(f"{root}/_order_rows")
     panels = {
-        "kpi_cards": D.kpi_cards(t, fy, s, sales),
-        "fiscal_trend": D.fiscal_trend(t, fy, s, sales),
-        "segment_mix": D.segment_mix(t, fy, s, sales),
-        "region_sales": D.region_sales(t, fy, s, sales),
+        "kpi_cards": D.kpi_cards(t, fy, s, orders=orders),
+        "fiscal_trend": D.fiscal_trend(t, fy, s, orders=orders),
+        "segment_mix": D.segment_mix(t, fy, s, orders=orders),
+        "region_sales": D.region_sales(t, fy, s, orders=orders),
         "fiscal_churn": D.fiscal_churn(t, fy, s),
-        "category_sales": D.category_sales(t, fy, s, sales),
-        "segment_drilldown": D.segment_drilldown(t, fy, s, sales),
+        "category_sales": D.category_sales(t, fy, s),
+        "segment_drilldown": D.segment_drilldown(t, fy, s, orders=orders),
     }
     ordered = {"fiscal_trend", "fiscal_churn", "category_sales"}
     folders = {name: write_result(df, f"{root}/{name}", name in ordered) for name, df in panels.items()}
-    write_result(D.slice_cube(t, fy, sales), f"{root}/slice_cube")
+    write_result(D.slice_cube(t, fy, orders=orders), f"{root}/slice_cube")
     return _counts(spark, folders, "panel")
 
 

@@ -40,14 +40,21 @@ def fact_for_years(
 
 
 def orders_for_years(
-    t: RetailTables, first_year: int, last_year: int | None = None, fact: DataFrame | None = None
+    t: RetailTables,
+    first_year: int,
+    last_year: int | None = None,
+    fact: DataFrame | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """The order-level sales fact for calendar years first_year..last_year.
 
-    Built from the tables (lines reduced per order before the customer
-    join), or from an already built line-level fact.
+    Taken from an already built order-level fact (``orders``), aggregated
+    from an already built line-level one (``fact``), or built from the
+    tables with lines reduced per order before the customer join.
     """
     years = E.in_calendar_years("order_date", first_year, last_year or first_year)
+    if orders is not None:
+        return orders.where(years)
     if fact is not None:
         return order_fact_from_lines(fact.where(years))
     return order_fact(t, orders_filter=years)
@@ -110,9 +117,11 @@ FROM ({SALES_FACT_SQL}) GROUP BY order_id, customer_id, order_date
 """
 
 
-def kpi_revenue(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
+def kpi_revenue(
+    t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Revenue of ``year`` and the year before, in rupees and lakhs, with growth."""
-    o = orders_for_years(t, year - 1, year, fact)
+    o = orders_for_years(t, year - 1, year, fact, orders)
     rev = F.col("revenue_2dp")
     totals = o.agg(
         F.coalesce(F.sum(F.when(F.col("year") == year, rev)), F.lit(0)).alias("_cur"),
@@ -141,9 +150,11 @@ FROM f
 KPI_REVENUE_SQL = _kpi_revenue_sql(DEFAULT_YEAR)
 
 
-def kpi_orders(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
+def kpi_orders(
+    t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Orders with at least one valid line in ``year`` and the year before."""
-    per_order = orders_for_years(t, year - 1, year, fact)
+    per_order = orders_for_years(t, year - 1, year, fact, orders)
     counts = per_order.agg(
         F.count_if(F.col("year") == year).alias("orders"),
         F.count_if(F.col("year") == year - 1).alias("prior_orders"),
@@ -169,12 +180,14 @@ FROM f
 KPI_ORDERS_SQL = _kpi_orders_sql(DEFAULT_YEAR)
 
 
-def kpi_aov(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
+def kpi_aov(
+    t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Mean of the per-order revenue totals of ``year``: an order average.
 
     The mean of the order totals is their exact sum over the order count.
     """
-    totals = orders_for_years(t, year, fact=fact)
+    totals = orders_for_years(t, year, fact=fact, orders=orders)
     return totals.agg(
         E.round_half_up(E.ratio(F.sum("revenue_2dp"), F.count("revenue_2dp")), 2).cast("double").alias("aov")
     )
@@ -222,14 +235,16 @@ SELECT CAST(count(*) FILTER (WHERE is_active = true) AS BIGINT) AS active_custom
 """
 
 
-def _segment_totals(t: RetailTables, year: int, fact: DataFrame | None = None) -> DataFrame:
+def _segment_totals(
+    t: RetailTables, year: int, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Per segment: exact revenue, orders and buyers of ``year``.
 
     Lines are first reduced to one row per order (an order has one buyer and
     one segment), so orders are a plain count and only buyers need a
     distinct count.
     """
-    per_order = orders_for_years(t, year, fact=fact).where(F.col("segment").isNotNull())
+    per_order = orders_for_years(t, year, fact=fact, orders=orders).where(F.col("segment").isNotNull())
     return per_order.groupBy("segment").agg(
         F.sum("revenue_2dp").alias("_revenue"),
         F.count(F.lit(1)).alias("orders"),
@@ -237,9 +252,11 @@ def _segment_totals(t: RetailTables, year: int, fact: DataFrame | None = None) -
     )
 
 
-def segment_kpis(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
+def segment_kpis(
+    t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Revenue, orders, buyers, order average and share per segment for ``year``."""
-    g = _segment_totals(t, year, fact)
+    g = _segment_totals(t, year, fact, orders)
     total = F.sum("_revenue").over(Window.partitionBy())
     return g.select(
         "segment",
@@ -268,9 +285,11 @@ FROM g
 SEGMENT_KPIS_SQL = _segment_kpis_sql(DEFAULT_YEAR)
 
 
-def monthly_trend(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
+def monthly_trend(
+    t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Monthly revenue of ``year`` and the year before, in thousands."""
-    o = orders_for_years(t, year - 1, year, fact)
+    o = orders_for_years(t, year - 1, year, fact, orders)
     return (
         o.groupBy("year", "month")
         .agg(F.sum("revenue_2dp").alias("_revenue"))
@@ -295,10 +314,12 @@ FROM f WHERE year IN ({year - 1}, {year}) GROUP BY year, month ORDER BY year, mo
 MONTHLY_TREND_SQL = _monthly_trend_sql(DEFAULT_YEAR)
 
 
-def segment_revenue_rank(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
+def segment_revenue_rank(
+    t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Segments of ``year`` by revenue in lakhs, smallest first."""
     return (
-        _segment_totals(t, year, fact)
+        _segment_totals(t, year, fact, orders)
         .select("segment", E.to_double(E.ratio("_revenue", F.lit(100000))).alias("revenue_lakhs"))
         .orderBy("revenue_lakhs", "segment")
     )
@@ -378,22 +399,24 @@ TOP_CATEGORIES_SQL = _top_categories_sql(DEFAULT_YEAR, 5)
 HEADLINE_KPIS = ("revenue", "orders", "aov", "churn_rate", "active_customers")
 
 
-def headline_kpis(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None) -> DataFrame:
+def headline_kpis(
+    t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """The five headline KPIs of ``year`` as rows: kpi, value, prior_value, yoy_pct."""
-    rev = kpi_revenue(t, year, fact).select(
+    rev = kpi_revenue(t, year, fact, orders).select(
         F.lit("revenue").alias("kpi"),
         F.col("revenue").alias("value"),
         F.col("prior_revenue").alias("prior_value"),
         "yoy_pct",
     )
-    orders = kpi_orders(t, year, fact).select(
+    order_counts = kpi_orders(t, year, fact, orders).select(
         F.lit("orders").alias("kpi"),
         F.col("orders").cast("double").alias("value"),
         F.col("prior_orders").cast("double").alias("prior_value"),
         "yoy_pct",
     )
     none = F.lit(None).cast("double")
-    aov = kpi_aov(t, year, fact).select(F.lit("aov").alias("kpi"), F.col("aov").alias("value"), none.alias("prior_value"), none.alias("yoy_pct"))
+    aov = kpi_aov(t, year, fact, orders).select(F.lit("aov").alias("kpi"), F.col("aov").alias("value"), none.alias("prior_value"), none.alias("yoy_pct"))
     churn = kpi_churn(t).select(
         F.lit("churn_rate").alias("kpi"), F.col("churn_rate_pct").alias("value"), none.alias("prior_value"), none.alias("yoy_pct")
     )
@@ -403,5 +426,5 @@ def headline_kpis(t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | N
         none.alias("prior_value"),
         none.alias("yoy_pct"),
     )
-    return rev.unionByName(orders).unionByName(aov).unionByName(churn).unionByName(active)
+    return rev.unionByName(order_counts).unionByName(aov).unionByName(churn).unionByName(active)
 
