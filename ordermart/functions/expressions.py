@@ -134,10 +134,6 @@ def round_double(col: str | Column, places: int) -> Column:
 # ---------------------------------------------------------------- calendars
 
 
-def year_start(year: int) -> Column:
-    return F.lit(dt.date(year, 1, 1))
-
-
 def in_calendar_years(date: str | Column, first_year: int, last_year: int) -> Column:
     """first_year <= year(date) <= last_year, written as a date range.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.expressions import in_calendar_years, in_fiscal_years
+from ordermart.functions.expressions import in_calendar_years
 
 COMPLETED = "completed"
 
@@ -20,13 +20,6 @@ def in_years(df: DataFrame, date: str, first_year: int, last_year: int | None =
     return df.where(in_calendar_years(date, first_year, last_year or first_year))
 
 
-def in_fiscal_year_span(
-    df: DataFrame, date: str, first_fy: int, last_fy: int | None = None, start_month: int = 4
-) -> DataFrame:
-    """Rows whose ``date`` lies in fiscal years first_fy..last_fy."""
-    return df.where(in_fiscal_years(date, first_fy, last_fy or first_fy, start_month))
-
-
 def churned_customers(customers: DataFrame) -> DataFrame:
     """Customers with a churn date, whatever their active flag says."""
     return customers.where(F.col("churn_dt").isNotNull())

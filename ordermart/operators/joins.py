@@ -19,11 +19,6 @@ from ordermart.operators.filters import completed_orders
 from ordermart.sources.tables import RetailTables
 
 
-def with_line_revenue(items: DataFrame) -> DataFrame:
-    """Adds the exact line revenue ``revenue`` (null when a factor is null)."""
-    return items.withColumn("revenue", E.net_revenue())
-
-
 def order_line_totals(items: DataFrame) -> DataFrame:
     """One row per order_id present in the lines.
 
@@ -41,11 +36,6 @@ def order_line_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders inner-joined to their per-order line totals."""
-    return orders.join(order_line_totals(items), "order_id", "inner")
-
-
 def customer_lines(t: RetailTables, orders: DataFrame | None = None) -> DataFrame:
     """Orders inner-joined to customers and lines, one row per line.
 

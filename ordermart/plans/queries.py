@@ -364,3 +364,8 @@ def discount_impact(spark: SparkSession, path: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Share of each registration-month cohort buying in each later month."""
     return R.customer_cohort_retention(load_tables(spark, path))
+
+
+def late_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Orders per arrival-delay band after the order day."""
+    return R.late_arrivals(load_tables(spark, path))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import expressions as E
@@ -334,8 +334,6 @@ def registered_base(t: RetailTables) -> DataFrame:
         F.max("year").alias("hi"),
     ).where(F.col("lo").isNotNull())
     years = span.select(F.explode(F.sequence("lo", "hi")).alias("year"))
-    from pyspark.sql import Window
-
     running = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         years.join(per_year, "year", "left")
@@ -868,3 +866,70 @@ SELECT strftime(a.coh, '%Y-%m') AS cohort, a.months_since, CAST(s.n AS BIGINT) A
        CAST(a.buyers AS BIGINT) AS buyers, {round_ratio('a.buyers', 's.n', 2)} AS retention_pct
 FROM a JOIN s ON s.coh = a.coh
 """
+
+
+# Arrival delay bands in days after the order day: (label, lowest, highest).
+DELAY_BANDS = (
+    ("before order day", None, -1),
+    ("0-1 days", 0, 1),
+    ("2-7 days", 2, 7),
+    ("8-30 days", 8, 30),
+    ("31-200 days", 31, 200),
+    ("201-700 days", 201, 700),
+    ("over 700 days", 701, None),
+)
+
+
+def late_arrivals(t: RetailTables) -> DataFrame:
+    """Orders per arrival-delay band: days from the order day to the day it arrived.
+
+    The delay is the calendar day of ``loaded_at`` (session time zone) minus
+    ``order_date``. Sizes the lateness a stream over arriving orders must
+    absorb; every band is listed, empty ones with 0 orders.
+    """
+    delay = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
+    band = None
+    for i, (label, lo, hi) in enumerate(DELAY_BANDS, start=1):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (delay >= lo)
+        if hi is not None:
+            cond = cond & (delay <= hi)
+        band = F.when(cond, F.lit(i)) if band is None else band.when(cond, F.lit(i))
+    counts = t.orders.groupBy(band.alias("band_order")).agg(
+        F.count(F.lit(1)).alias("orders"), F.max(delay).alias("max_delay_days")
+    )
+    axis = t.spark.createDataFrame(
+        [(i, label) for i, (label, _, _) in enumerate(DELAY_BANDS, start=1)], "band_order int, delay_band string"
+    )
+    total = F.sum("orders").over(Window.partitionBy())
+    joined = axis.join(counts, "band_order", "left").select(
+        "band_order", "delay_band", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "max_delay_days"
+    )
+    return joined.select(
+        "band_order", "delay_band", "orders", E.percent("orders", total).alias("pct_of_orders"), "max_delay_days"
+    ).orderBy("band_order")
+
+
+def _late_arrivals_sql() -> str:
+    cases = []
+    for i, (label, lo, hi) in enumerate(DELAY_BANDS, start=1):
+        conds = []
+        if lo is not None:
+            conds.append(f"d >= {lo}")
+        if hi is not None:
+            conds.append(f"d <= {hi}")
+        cases.append(f"WHEN {' AND '.join(conds)} THEN {i}")
+    axis = " UNION ALL ".join(f"SELECT {i} AS band_order, '{label}' AS delay_band" for i, (label, _, _) in enumerate(DELAY_BANDS, start=1))
+    return f"""
+WITH o AS (SELECT datediff('day', order_date, CAST(timezone('UTC', loaded_at) AS DATE)) AS d FROM store_orders),
+g AS (SELECT CASE {' '.join(cases)} END AS band_order, count(*) AS n, max(d) AS mx FROM o GROUP BY 1),
+a AS ({axis}),
+j AS (SELECT a.band_order, a.delay_band, coalesce(g.n, 0) AS n, g.mx FROM a LEFT JOIN g ON g.band_order = a.band_order)
+SELECT CAST(band_order AS INTEGER) AS band_order, delay_band, CAST(n AS BIGINT) AS orders,
+       {round_ratio('n', 'sum(n) OVER ()', 2)} AS pct_of_orders, CAST(mx AS INTEGER) AS max_delay_days
+FROM j ORDER BY band_order
+"""
+
+
+LATE_ARRIVALS_SQL = _late_arrivals_sql()

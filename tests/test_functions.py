@@ -87,3 +87,22 @@ def test_period_compare(spark):
     df = spark.createDataFrame([("a", 2024, D("10")), ("a", 2023, D("5")), ("b", 2023, D("4")), ("c", 2024, D("1"))], "k string, y int, v decimal(10,2)")
     got = {r.k: (r.current, r.prior, r.growth_pct) for r in M.period_compare(df, ["k"], "v", "y", 2024, 2023).collect()}
     assert got == {"a": (D("10.00"), D("5.00"), D("100.00")), "b": (D("0.00"), D("4.00"), D("-100.00")), "c": (D("1.00"), D("0.00"), None)}
+
+
+def test_small_building_blocks(spark):
+    from ordermart.operators import filters as Fl
+    from ordermart.sources.tables import tables_from_frames
+
+    t = edge_tables(spark)
+    priced = {r.item_id: r.list_price for r in J.price_lookup(t.order_items, t.products).collect()}
+    assert priced[5] == D("500.00") and len(priced) == 9
+    ordered = [r.order_id for r in M.sort_report(t.orders, ["order_date"], descending=True).collect()]
+    assert ordered[0] == 108 and ordered[-1] == 107
+    flags = {r.customer_id: r.active for r in t.customers.select("customer_id", E.active_flag().alias("active")).collect()}
+    assert flags == {1: True, 2: False, 3: True, 4: False, 5: True, 6: True}
+    assert {r.customer_id for r in Fl.churned_customers(t.customers).collect()} == {2, 4}
+    assert {r.customer_id for r in Fl.active_customers(t.customers).collect()} == {1, 3, 5, 6}
+    renamed = t.customers.withColumnRenamed("registration_dt", "reg_date")
+    bundle = tables_from_frames({"customers": renamed, "products": t.products, "store_orders": t.orders, "order_items": t.order_items})
+    assert bundle.customers.columns == t.customers.columns
+    assert bundle.customers.where("registration_dt IS NULL").count() == 0
