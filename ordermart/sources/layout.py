@@ -36,10 +36,16 @@ def partition_key_value(value: str | None) -> str:
 
 
 def write_orders_by_year(orders: DataFrame, path: str) -> None:
-    """Orders partitioned by the calendar year of order_date."""
+    """Orders partitioned by the calendar year of order_date.
+
+    Rows are range-partitioned on (order_date, order_id), a unique key, so
+    each task writes a contiguous date range into one or two year folders,
+    and a day or account holding many orders still splits evenly.
+    """
     (
         orders.withColumn("order_year", F.year("order_date"))
-        .repartition("order_year", "order_id")
+        .repartitionByRange("order_date", "order_id")
+        .sortWithinPartitions("order_date", "order_id")
         .write.mode("overwrite")
         .partitionBy("order_year")
         .parquet(path)
@@ -47,11 +53,21 @@ def write_orders_by_year(orders: DataFrame, path: str) -> None:
 
 
 def write_customers_by_region_segment(customers: DataFrame, path: str) -> None:
-    """Customers partitioned by encoded region and segment keys."""
+    """Customers partitioned by encoded region and segment keys.
+
+    Range partitioning on (region key, segment key, customer_id) gives each
+    task a contiguous run of folders, so few files are written per folder,
+    and a region holding most customers still splits by customer_id.
+    """
     keyed = customers.withColumns(
         {"region_key": partition_key("region"), "segment_key": partition_key("segment")}
     )
-    keyed.write.mode("overwrite").partitionBy("region_key", "segment_key").parquet(path)
+    (
+        keyed.repartitionByRange("region_key", "segment_key", "customer_id")
+        .write.mode("overwrite")
+        .partitionBy("region_key", "segment_key")
+        .parquet(path)
+    )
 
 
 def read_customers_layout(spark: SparkSession, path: str) -> DataFrame:
@@ -70,9 +86,16 @@ def customer_partition_filter(region: str | None, segment: str | None = None) ->
 def write_lines_bucketed(
     items: DataFrame, path: str, table_name: str, buckets: int = 64
 ) -> None:
-    """Lines bucketed and sorted by order_id, as an external catalog table."""
+    """Lines bucketed and sorted by order_id, as an external catalog table.
+
+    Hash-partitioning by order_id into the bucket count first (the same hash
+    as bucketing) makes each task write exactly one bucket file instead of a
+    file per bucket per task. All lines of one order share a bucket, which is
+    the point of the layout: joins to orders on order_id need no shuffle.
+    """
     (
-        items.write.mode("overwrite")
+        items.repartition(buckets, "order_id")
+        .write.mode("overwrite")
         .option("path", path)
         .bucketBy(buckets, "order_id")
         .sortBy("order_id")

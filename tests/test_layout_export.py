@@ -50,7 +50,12 @@ def test_customers_by_region_segment_keep_null_empty_and_case(spark, tmp_path):
 def test_bucketed_lines_round_trip(spark, tmp_path):
     t = edge_tables(spark)
     L.write_lines_bucketed(t.order_items, str(tmp_path / "items"), "test_items_bucketed", buckets=4)
-    assert same_multiset(spark.table("test_items_bucketed"), t.order_items)
+    back = spark.table("test_items_bucketed")
+    assert same_multiset(back, t.order_items)
+    assert len(list((tmp_path / "items").glob("*.parquet"))) <= 4
+    per_order = back.groupBy("order_id").count()
+    plan = per_order._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
 
 
 def test_export_formats_round_trip(spark, tmp_path):
