@@ -899,9 +899,16 @@ def late_arrivals(t: RetailTables) -> DataFrame:
     counts = t.orders.groupBy(band.alias("band_order")).agg(
         F.count(F.lit(1)).alias("orders"), F.max(delay).alias("max_delay_days")
     )
-    axis = t.spark.createDataFrame(
-        [(i, label) for i, (label, _, _) in enumerate(DELAY_BANDS, start=1)], "band_order int, delay_band string"
-    )
+    axis = t.spark.range(1).select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("band_order"), F.lit(label).alias("delay_band"))
+                    for i, (label, _, _) in enumerate(DELAY_BANDS, start=1)
+                ]
+            )
+        ).alias("b")
+    ).select("b.*")
     total = F.sum("orders").over(Window.partitionBy())
     joined = axis.join(counts, "band_order", "left").select(
         "band_order", "delay_band", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"), "max_delay_days"

@@ -11,9 +11,10 @@ read back before the next one is checked.
 
 A key shared by exact copies loads one copy (the first stored one, by file
 and row position) and quarantines the rest; a key shared by differing rows
-quarantines all of them. Key groups are summarised by one aggregation and
-joined back on the key, so a key with many copies is split by adaptive
-execution's skew handling instead of landing in one task.
+quarantines all of them. Keys are counted first and only repeated keys are
+compared as whole rows, so the common case of unique keys costs one hash
+aggregation; a key with many copies is combined map-side and split by
+adaptive execution's skew handling instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -73,29 +74,37 @@ def row_rules(df: DataFrame, table: str) -> list[Column]:
 
 
 def key_rules(df: DataFrame, table: str) -> DataFrame:
-    """Adds ``_dup_copy`` and ``_key_conflict`` flags for repeated keys."""
+    """Adds ``_dup_copy`` and ``_key_conflict`` flags for repeated keys.
+
+    Rows per key are counted first with a hash aggregation of the key alone;
+    only keys stored more than once are then compared as whole rows (their
+    smallest and largest row, and their first stored position). Both joins
+    back meet tables of repeated keys only, which the planner broadcasts
+    while they are small and sort-merge joins (with skew splitting) beyond.
+    """
     key = PRIMARY_KEYS[table]
     data_cols = [c for c in df.columns if c != "_pos"]
+    repeated = (
+        df.groupBy(F.col(key).alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+    )
+    counted = df.join(repeated, df[key].eqNullSafe(repeated["_k"]), "left")
     row = F.struct(*[F.col(c) for c in data_cols])
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-        F.min("_pos").alias("_first"),
-    ).select(
-        F.col(key).alias("_k"),
-        "_n",
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"),
-        "_first",
+    details = (
+        counted.where(F.col("_n").isNotNull())
+        .groupBy(F.col("_k").alias("_k2"))
+        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min("_pos").alias("_first"))
+        .select("_k2", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"), "_first")
     )
-    joined = df.join(stats, df[key].eqNullSafe(stats["_k"]), "left")
-    repeated = F.col("_n") > 1
+    joined = counted.join(details, counted["_k"].eqNullSafe(details["_k2"]), "left")
+    repeated_key = F.col("_n").isNotNull()
     return joined.withColumns(
         {
-            "_dup_copy": repeated & F.col("_same") & (F.col("_pos") != F.col("_first")),
-            "_key_conflict": repeated & ~F.col("_same"),
+            "_dup_copy": repeated_key & F.col("_same") & (F.col("_pos") != F.col("_first")),
+            "_key_conflict": repeated_key & ~F.col("_same"),
         }
-    ).drop("_k", "_n", "_same", "_first")
+    ).drop("_k", "_n", "_k2", "_same", "_first")
 
 
 def shared_email_flag(df: DataFrame) -> DataFrame:
