@@ -13,6 +13,12 @@ re-run after a failure, so the log is exactly-once. Reading takes, per key,
 the smallest emitted row, which is the latest state because a key's row only
 ever moves to a smaller order_id.
 
+``compact_kept_orders`` folds the log into a snapshot folder named by the
+last batch it covers; reads then combine the newest snapshot with only the
+later batch folders, so read cost follows the data, not the batch count.
+Compaction never deletes anything; log folders covered by a snapshot may be
+removed by whoever runs the table.
+
 No watermark is set because arrivals may be late by any amount; the state
 therefore holds one row per key. On large data use the RocksDB state store
 provider so that state lives on executor disks, not in the JVM heap.
@@ -76,7 +82,62 @@ def start_order_dedup(
     return writer.start()
 
 
+def _listed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers n of the completed sub-folders ``<prefix>=n`` of ``folder``.
+
+    A folder counts once its write committed (it holds ``_SUCCESS``), so a
+    batch or snapshot caught mid-write is neither read nor compacted.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(prefix + "=") and fs.exists(done):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def _kept_sources(spark: SparkSession, output: str) -> DataFrame:
+    root = output.rstrip("/")
+    snapshots = _listed(spark, f"{root}/snapshot", "upto")
+    upto = snapshots[-1] if snapshots else -1
+    batches = [b for b in _listed(spark, f"{root}/changes", "batch_id") if b > upto]
+    paths = [f"{root}/changes/batch_id={b}" for b in batches]
+    if snapshots:
+        paths.append(f"{root}/snapshot/upto={upto}")
+    if not paths:
+        return spark.createDataFrame([], ORDERS_SCHEMA)
+    return spark.read.schema(ORDERS_SCHEMA).parquet(*paths).select(*ROW_COLUMNS)
+
+
 def read_kept_orders(spark: SparkSession, output: str) -> DataFrame:
-    """The kept orders: per key, the smallest row in the change log."""
-    changes = spark.read.schema(ORDERS_SCHEMA).parquet(f"{output.rstrip('/')}/changes")
-    return dedup_orders(changes.select(*ROW_COLUMNS))
+    """The kept orders: per key, the smallest row of the newest snapshot and later batches."""
+    return dedup_orders(_kept_sources(spark, output))
+
+
+def compact_kept_orders(spark: SparkSession, output: str) -> int:
+    """Write the kept orders as ``<output>/snapshot/upto=<last batch>``; returns that batch id.
+
+    Safe to run while the stream runs: the snapshot covers only batch
+    folders completed when it started, later batches are read on top, and a
+    snapshot counts only once its own write completed.
+    """
+    root = output.rstrip("/")
+    batches = _listed(spark, f"{root}/changes", "batch_id")
+    if not batches:
+        return -1
+    last = batches[-1]
+    snapshots = _listed(spark, f"{root}/snapshot", "upto")
+    upto = snapshots[-1] if snapshots else -1
+    paths = [f"{root}/changes/batch_id={b}" for b in batches if upto < b <= last]
+    if snapshots:
+        paths.append(f"{root}/snapshot/upto={upto}")
+    rows = spark.read.schema(ORDERS_SCHEMA).parquet(*paths).select(*ROW_COLUMNS)
+    dedup_orders(rows).write.mode("overwrite").parquet(f"{root}/snapshot/upto={last}")
+    return last

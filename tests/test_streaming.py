@@ -57,6 +57,14 @@ def test_order_dedup_replaces_with_later_smaller_id(spark, tmp_path):
     _run(OD.start_order_dedup(spark, f"{landing}/*", out, ckpt))
     kept = {r["customer_id"]: (r["order_id"], r["status"]) for r in OD.read_kept_orders(spark, out).collect()}
     assert kept == {1: (101, "cancelled"), 2: (200, "completed")}
+    # Compaction folds the log into a snapshot; later batches are read on top of it.
+    upto = OD.compact_kept_orders(spark, out)
+    assert upto >= 1
+    _arrive(spark, [(100, 1, day, "returned", dt.datetime(2024, 7, 1)), (201, 2, day, "completed", dt.datetime(2024, 7, 1))], landing, "c")
+    _run(OD.start_order_dedup(spark, f"{landing}/*", out, ckpt))
+    kept = {r["customer_id"]: (r["order_id"], r["status"]) for r in OD.read_kept_orders(spark, out).collect()}
+    assert kept == {1: (100, "returned"), 2: (200, "completed")}
+    assert OD.compact_kept_orders(spark, out) > upto
 
 
 def test_order_dedup_equals_batch_dedup(spark, tmp_path):
