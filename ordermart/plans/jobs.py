@@ -289,3 +289,69 @@ def export_report(spark: SparkSession, path: str, year: int = 2024, out: str | N
     for p in parts[1:]:
         out_df = out_df.unionByName(p)
     return out_df
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB restatements of the job summaries over the stored tables, with the
+# jobs' default parameters, used by the tests.
+
+
+def _count_rows(label_col: str, count_col: str, queries: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS {label_col}, CAST(count(*) AS BIGINT) AS {count_col} FROM ({sql})"
+        for name, sql in queries.items()
+    )
+
+
+SQL_REPORT_SUITE_SQL = _count_rows(
+    "report",
+    "rows",
+    {
+        "monthly_revenue_view": R.MONTHLY_REVENUE_VIEW_SQL,
+        "yoy_revenue": R.YOY_REVENUE_SQL,
+        "region_performance": R.REGION_PERFORMANCE_SQL,
+        "segment_performance": R.SEGMENT_PERFORMANCE_SQL,
+        "quarterly_churn": R.QUARTERLY_CHURN_SQL,
+        "category_profitability": R.CATEGORY_PROFITABILITY_SQL,
+        "repeat_customer_tiers": R.REPEAT_CUSTOMER_TIERS_SQL,
+    },
+)
+
+DASHBOARD_REFRESH_SQL = _count_rows(
+    "panel",
+    "rows",
+    {
+        "kpi_cards": D.KPI_CARDS_SQL,
+        "fiscal_trend": D.FISCAL_TREND_SQL,
+        "segment_mix": D.SEGMENT_MIX_SQL,
+        "region_sales": D.REGION_SALES_SQL,
+        "fiscal_churn": D.FISCAL_CHURN_SQL,
+        "category_sales": D.CATEGORY_SALES_SQL,
+        "segment_drilldown": D.SEGMENT_DRILLDOWN_SQL,
+    },
+)
+
+ANALYSIS_KPI_RUN_SQL = f"""
+SELECT 'revenue' AS kpi, revenue AS value, prior_revenue AS prior_value, yoy_pct FROM ({K.KPI_REVENUE_SQL})
+UNION ALL SELECT 'orders', CAST(orders AS DOUBLE), CAST(prior_orders AS DOUBLE), yoy_pct FROM ({K.KPI_ORDERS_SQL})
+UNION ALL SELECT 'aov', aov, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM ({K.KPI_AOV_SQL})
+UNION ALL SELECT 'churn_rate', churn_rate_pct, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) FROM ({K.KPI_CHURN_SQL})
+UNION ALL SELECT 'active_customers', CAST(active_customers AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+FROM ({K.KPI_ACTIVE_SQL})
+"""
+
+LAYOUT_WRITE_SQL = """
+SELECT 'store_orders' AS table_name, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read_back,
+       CAST(count(DISTINCT year(order_date)) AS BIGINT) AS partitions FROM store_orders
+UNION ALL
+SELECT 'customers', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT),
+       CAST((SELECT count(*) FROM (SELECT DISTINCT region, segment FROM customers)) AS BIGINT) FROM customers
+UNION ALL
+SELECT 'order_items', CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT), CAST(1 AS BIGINT) FROM order_items
+"""
+
+EXPORT_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{fmt}' AS format, CAST(count(*) AS BIGINT) AS rows_written, CAST(count(*) AS BIGINT) AS rows_read_back,"
+    f" true AS identical FROM ({R.REGION_PERFORMANCE_SQL})"
+    for fmt in L.FORMATS
+)

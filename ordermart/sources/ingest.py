@@ -185,3 +185,47 @@ def ingest_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
         F.sum(F.when(F.col("what") == "loaded", F.col("n"))).cast("long").alias("rows_loaded"),
         F.sum(F.when(F.col("what") == "quarantined", F.col("n"))).cast("long").alias("rows_quarantined"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# The summary in DuckDB SQL: a key loads one row when its copies are all
+# equal and that row passes the row rules and references loaded parents.
+
+
+def _row_ok_sql(table: str) -> str:
+    conds = [f"{PRIMARY_KEYS[table]} IS NOT NULL"]
+    conds += [f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS[table]]
+    conds += [f"coalesce(length({c}), 0) <= {n}" for c, n in MAX_LENGTHS.get(table, ())]
+    return " AND ".join(conds)
+
+
+def _ingest_sql() -> str:
+    refs = {
+        "customers": "email IS NULL OR email NOT IN (SELECT email FROM shared)",
+        "products": "true",
+        "store_orders": "customer_id IN (SELECT customer_id FROM loaded_customers)",
+        "order_items": "order_id IN (SELECT order_id FROM loaded_store_orders)"
+        " AND product_id IN (SELECT product_id FROM loaded_products)",
+    }
+    ctes = [
+        "shared AS (SELECT email FROM customers WHERE email IS NOT NULL GROUP BY email"
+        " HAVING count(DISTINCT customer_id) > 1)"
+    ]
+    for table in LOAD_ORDER:
+        key = PRIMARY_KEYS[table]
+        ctes.append(
+            f"loaded_{table} AS (SELECT d.* FROM (SELECT DISTINCT * FROM {table}) d"
+            f" JOIN (SELECT {key} AS k, count(*) AS v FROM (SELECT DISTINCT * FROM {table}) GROUP BY {key}) s"
+            f" ON s.k IS NOT DISTINCT FROM d.{key}"
+            f" WHERE s.v = 1 AND {_row_ok_sql(table)} AND ({refs[table]}))"
+        )
+    rows = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows_read,"
+        f" CAST((SELECT count(*) FROM loaded_{t}) AS BIGINT) AS rows_loaded,"
+        f" CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM loaded_{t}) AS BIGINT) AS rows_quarantined"
+        for t in LOAD_ORDER
+    )
+    return "WITH " + ",\n".join(ctes) + "\n" + rows
+
+
+INGEST_RETAIL_TABLES_SQL = _ingest_sql()
