@@ -214,13 +214,11 @@ def layout_write(spark: SparkSession, path: str, out: str | None = None, buckets
 
     root = _out(spark, out, "layout_write")
     t = load_tables(spark, path)
-    L.write_orders_by_year(t.orders, f"{root}/store_orders")
-    L.write_customers_by_region_segment(t.customers, f"{root}/customers")
     table_name = f"ordermart_order_items_{uuid.uuid4().hex[:12]}"
-    L.write_lines_bucketed(t.order_items, f"{root}/order_items", table_name, buckets)
+    folders = L.write_layout(t, root, table_name, buckets)
 
-    orders_back = spark.read.parquet(f"{root}/store_orders")
-    customers_back = spark.read.parquet(f"{root}/customers")
+    orders_back = spark.read.parquet(folders["store_orders"])
+    customers_back = spark.read.parquet(folders["customers"])
     lines_back = spark.table(table_name)
 
     def summary(name: str, written: DataFrame, back: DataFrame, parts) -> DataFrame:

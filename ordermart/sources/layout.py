@@ -139,3 +139,21 @@ def read_report(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     if fmt == "json":
         return reader.json(path)
     return reader.parquet(path)
+
+
+def write_layout(t, path: str, lines_table: str, buckets: int = 64) -> dict[str, str]:
+    """Write all three layouts below ``path``; returns the folder of each table.
+
+    ``t`` is a ``RetailTables`` bundle; ``lines_table`` names the bucketed
+    catalog table of the lines.
+    """
+    root = path.rstrip("/")
+    folders = {
+        "store_orders": f"{root}/store_orders",
+        "customers": f"{root}/customers",
+        "order_items": f"{root}/order_items",
+    }
+    write_orders_by_year(t.orders, folders["store_orders"])
+    write_customers_by_region_segment(t.customers, folders["customers"])
+    write_lines_bucketed(t.order_items, folders["order_items"], lines_table, buckets)
+    return folders
