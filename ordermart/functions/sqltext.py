@@ -1,6 +1,6 @@
 """SQL text for restating query results in an independent engine (DuckDB).
 
-The reference SQL beside each query states what the query returns over the
+The SQL restatement beside each query states what the query returns over the
 stored tables. DuckDB turns decimal division into a double and rounds doubles
 differently from Spark, so these snippets keep results exact: money stays
 decimal, and a rounded ratio is computed on scaled 128-bit integers, half away
@@ -9,6 +9,7 @@ from zero.
 
 from __future__ import annotations
 
+
 def line_revenue(alias: str = "") -> str:
     """Exact line revenue quantity x unit_price x (1 - discount_pct / 100) in SQL."""
     p = f"{alias}." if alias else ""

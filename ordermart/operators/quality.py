@@ -301,7 +301,7 @@ def default_fill_counts(t: RetailTables) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # DuckDB restatements over the stored tables, used by the tests.
 
 

@@ -490,7 +490,7 @@ def kpi_display_strings(
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # DuckDB restatements for fiscal year 2024 and no slice, used by the tests.
 
 

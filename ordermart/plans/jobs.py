@@ -289,7 +289,7 @@ def export_report(spark: SparkSession, path: str, year: int = 2024, out: str | N
     return out_df
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # DuckDB restatements of the job summaries over the stored tables, with the
 # jobs' default parameters, used by the tests.
 

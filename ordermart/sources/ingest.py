@@ -187,7 +187,7 @@ def ingest_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL restatements
 # The summary in DuckDB SQL: a key loads one row when its copies are all
 # equal and that row passes the row rules and references loaded parents.
 

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from ordermart.sources import layout as L
-from tests.fixtures import CUSTOMERS, ORDERS, edge_tables, ts
+from tests.fixtures import CUSTOMERS, edge_tables
 
 
 def same_multiset(a, b):

@@ -64,7 +64,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,build,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(name, build, sql, tables, duck):
+def test_matches_sql_restatement(name, build, sql, tables, duck):
     df = build(tables)
     expected = duck.sql(sql)
     assert df.columns == list(expected.columns), (df.columns, expected.columns)

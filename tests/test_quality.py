@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import quality as Q
 from ordermart.sources.tables import CUSTOMERS_SCHEMA
-from tests.fixtures import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, edge_tables, ts
+from tests.fixtures import CUSTOMERS, ITEMS, ORDERS, edge_tables, ts
 
 
 def rows(df):
