@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import quality as Q
-from ordermart.operators.joins import order_fact_from_lines
+from ordermart.operators.joins import order_fact_from_lines, order_line_totals
 from ordermart.operators.joins import sales_fact as build_sales_fact
 from ordermart.operators.measures import merge_single_rows
 from ordermart.plans import dashboard as D
@@ -75,16 +75,19 @@ SUITE_REPORTS = (
 def sql_report_suite(spark: SparkSession, path: str, year: int = R.DEFAULT_YEAR, out: str | None = None) -> DataFrame:
     """The monthly view and the six SQL reports for ``year``, each in its folder.
 
-    The monthly view is registered as the SQL view ``monthly_revenue``; the
-    view and the year-over-year report read it by name.
+    The monthly view is written once and its table registered as the SQL view
+    ``monthly_revenue``; the year-over-year report reads it by name.
     """
     root = _out(spark, out, "sql_report_suite")
     t = load_tables(spark, path)
-    register_views(t)
-    view = spark.sql("SELECT * FROM monthly_revenue")
-    yoy = R.yoy_revenue(t, year, view=view)
+    register_views(t, monthly_view=False)
+    # Several reports reduce the same lines to one row per order; Spark's
+    # cache manager reuses these cached totals wherever that plan appears.
+    totals = order_line_totals(t.order_items).persist()
+    write_result(R.monthly_revenue_view(t), f"{root}/monthly_revenue_view")
+    spark.read.parquet(f"{root}/monthly_revenue_view").createOrReplaceTempView("monthly_revenue")
+    yoy = R.yoy_revenue(t, year, view=spark.sql("SELECT * FROM monthly_revenue"))
     reports = {
-        "monthly_revenue_view": (view, False),
         "yoy_revenue": (yoy, True),
         "region_performance": (R.region_performance(t, year), True),
         "segment_performance": (R.segment_performance(t, year), True),
@@ -92,7 +95,9 @@ def sql_report_suite(spark: SparkSession, path: str, year: int = R.DEFAULT_YEAR,
         "category_profitability": (R.category_profitability(t, year), True),
         "repeat_customer_tiers": (R.repeat_customer_tiers(t), True),
     }
-    folders = {name: write_result(df, f"{root}/{name}", ordered) for name, (df, ordered) in reports.items()}
+    folders = {"monthly_revenue_view": f"{root}/monthly_revenue_view"}
+    folders.update({name: write_result(df, f"{root}/{name}", ordered) for name, (df, ordered) in reports.items()})
+    totals.unpersist()
     return _counts(spark, folders, "report")
 
 
