@@ -146,19 +146,21 @@ def valid_price_lines(items: DataFrame) -> DataFrame:
     return items.where(F.col("unit_price") > 0)
 
 
-def sales_fact(t: RetailTables, orders_filter=None) -> DataFrame:
+def sales_fact(t: RetailTables, orders_filter=None, cleaned: bool = False) -> DataFrame:
     """The cleaned, denormalised sales fact: one row per valid order line.
 
     Cleaning keeps the lowest order_id per customer and day and lines with a
     positive price; lines then inner-join their order, product and customer.
     No status filter is applied. ``orders_filter`` (a Column on the orders)
     restricts the order dates before the joins, so a year filter reaches the
-    orders scan.
+    orders scan. With ``cleaned`` the orders and lines of ``t`` are taken as
+    already cleaned (for instance the written output of the cleaning step).
     """
     orders = t.orders
     if orders_filter is not None:
         orders = orders.where(orders_filter)
-    kept = dedup_orders(orders.select("order_id", "customer_id", "order_date", "status"))
+    orders = orders.select("order_id", "customer_id", "order_date", "status")
+    kept = orders if cleaned else dedup_orders(orders)
     products = t.products.select(
         "product_id", "category", F.col("unit_price").alias("list_price"), "cost_price"
     )

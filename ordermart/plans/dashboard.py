@@ -441,10 +441,13 @@ def approx_slice_cube(
     sales: DataFrame | None = None,
     orders: DataFrame | None = None,
 ) -> DataFrame:
-    """``slice_cube`` with HyperLogLog++ estimates of orders and buyers.
+    """``slice_cube`` with HyperLogLog++ estimates of buyers.
 
-    Each combination's sketch is built from its own rows. A 1% relative
-    standard error keeps every estimate well inside 5% of the exact count.
+    The cube works on one row per order, so the order count of a combination
+    is a plain row count, exact and cheaper than any sketch. Buyers repeat
+    across orders and quarters, so each combination's buyer estimate comes
+    from its own HyperLogLog++ sketch; a 1% relative standard error keeps
+    every estimate well inside 5% of the exact count.
     """
     g = (
         _order_rows(t, fy, sales, orders)
@@ -454,7 +457,7 @@ def approx_slice_cube(
             F.grouping("segment").alias("_g_segment"),
             F.grouping("fiscal_quarter").alias("_g_quarter"),
             F.sum("_rev").alias("_rev"),
-            F.approx_count_distinct("order_id", relative_error).cast("double").alias("orders_approx"),
+            F.count(F.lit(1)).cast("double").alias("orders_approx"),
             F.approx_count_distinct("customer_id", relative_error).cast("double").alias("buyers_approx"),
         )
     )

@@ -26,7 +26,7 @@ from ordermart.plans import reports as R
 from ordermart.sources import layout as L
 from ordermart.sources.ingest import ingest_tables
 from ordermart.sources.storage import work_path
-from ordermart.sources.tables import load_tables, register_views
+from ordermart.sources.tables import load_tables, register_views, tables_from_frames
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -126,6 +126,20 @@ def sales_fact(spark: SparkSession, path: str, out: str | None = None) -> DataFr
     return spark.read.parquet(f"{root}/sales_fact")
 
 
+def _fact_from_cleaned(spark: SparkSession, t, cleaning: str, out: str) -> DataFrame:
+    """The sales fact built from the written cleaned orders and lines."""
+    cleaned = tables_from_frames(
+        {
+            "customers": t.customers,
+            "products": t.products,
+            "store_orders": spark.read.parquet(f"{cleaning}/cleaned_orders"),
+            "order_items": spark.read.parquet(f"{cleaning}/cleaned_lines"),
+        }
+    )
+    write_result(build_sales_fact(cleaned, cleaned=True), out)
+    return spark.read.parquet(out)
+
+
 def apply_defaults(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Fill the schema defaults into nulls, write the filled tables, count the fills."""
     root = _out(spark, out, "apply_defaults")
@@ -148,10 +162,10 @@ def analysis_kpi_run(spark: SparkSession, path: str, year: int = K.DEFAULT_YEAR,
     """
     root = _out(spark, out, "analysis_kpi_run")
     cleaning_audit(spark, path, f"{root}/cleaning")
-    fact = sales_fact(spark, path, f"{root}/fact")
+    t = load_tables(spark, path)
+    fact = _fact_from_cleaned(spark, t, f"{root}/cleaning", f"{root}/fact")
     write_result(order_fact_from_lines(fact), f"{root}/order_fact")
     orders = spark.read.parquet(f"{root}/order_fact")
-    t = load_tables(spark, path)
     write_result(K.segment_kpis(t, year, orders=orders), f"{root}/segment_kpis")
     write_result(K.monthly_trend(t, year, orders=orders), f"{root}/monthly_trend", ordered=True)
     write_result(K.segment_revenue_rank(t, year, orders=orders), f"{root}/segment_revenue_rank", ordered=True)
