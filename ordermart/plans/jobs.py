@@ -13,6 +13,8 @@ so a lost executor re-runs only the last step.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,17 +63,6 @@ def ingest_retail_tables(spark: SparkSession, path: str, out: str | None = None)
 
 # ------------------------------------------------------------ report suite
 
-SUITE_REPORTS = (
-    "monthly_revenue_view",
-    "yoy_revenue",
-    "region_performance",
-    "segment_performance",
-    "quarterly_churn",
-    "category_profitability",
-    "repeat_customer_tiers",
-)
-
-
 def sql_report_suite(spark: SparkSession, path: str, year: int = R.DEFAULT_YEAR, out: str | None = None) -> DataFrame:
     """The monthly view and the six SQL reports for ``year``, each in its folder.
 
@@ -177,17 +168,6 @@ def analysis_kpi_run(spark: SparkSession, path: str, year: int = K.DEFAULT_YEAR,
 
 # ------------------------------------------------------------ dashboard
 
-DASHBOARD_PANELS = (
-    "kpi_cards",
-    "fiscal_trend",
-    "segment_mix",
-    "region_sales",
-    "fiscal_churn",
-    "category_sales",
-    "segment_drilldown",
-)
-
-
 def dashboard_refresh(
     spark: SparkSession,
     path: str,
@@ -229,8 +209,6 @@ def layout_write(spark: SparkSession, path: str, out: str | None = None, buckets
 
     Returns table_name, rows_written, rows_read_back and partitions.
     """
-    import uuid
-
     root = _out(spark, out, "layout_write")
     t = load_tables(spark, path)
     table_name = f"ordermart_order_items_{uuid.uuid4().hex[:12]}"

@@ -50,3 +50,11 @@ def test_rerun_replaces_output(spark, sf001, out):
     assert spark.read.parquet(f"{root}/slice_cube").where(
         (F.col("region") == "all") & (F.col("segment") == "all") & (F.col("fiscal_quarter") == "all")
     ).count() == 1
+
+
+def test_layout_rerun_replaces_output(spark, sf001, out):
+    root = f"{out}/layout_rerun"
+    first = {r[0]: tuple(r[1:]) for r in J.layout_write(spark, sf001, out=root, buckets=4).collect()}
+    again = {r[0]: tuple(r[1:]) for r in J.layout_write(spark, sf001, out=root, buckets=4).collect()}
+    assert first == again
+    assert first["order_items"][0] == first["order_items"][1]
