@@ -160,24 +160,29 @@ def check_columns(t: RetailTables) -> DataFrame:
 def check_unique(t: RetailTables) -> DataFrame:
     """Primary-key values stored more than once, and whether the copies are equal.
 
-    One aggregation per table keeps the count and the smallest and largest
-    whole row of each key; the copies are identical exactly when the two
-    are equal (null-safe).
+    Keys are counted first with a hash aggregation of the key alone. Only
+    the rows of repeated keys (a semi join against those keys) are then
+    compared as whole rows: the copies are identical exactly when the
+    smallest and largest row of the key are equal (null-safe).
     """
     out = None
     for table, key in PRIMARY_KEYS.items():
         df = t.as_dict()[table]
-        row = F.struct(*[F.col(c) for c in df.columns])
-        g = (
-            df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        repeated = (
+            df.groupBy(F.col(key).alias("_k"))
+            .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
-            .select(
-                F.lit(table).alias("table_name"),
-                F.col(key).cast("long").alias("key_value"),
-                "occurrences",
-                F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
-            )
+        )
+        rows = df.join(repeated, df[key].eqNullSafe(repeated["_k"]), "left_semi")
+        row = F.struct(*[F.col(c) for c in df.columns])
+        compared = rows.groupBy(F.col(key).alias("_k2")).agg(
+            F.min(row).alias("_lo"), F.max(row).alias("_hi")
+        )
+        g = repeated.join(compared, repeated["_k"].eqNullSafe(compared["_k2"])).select(
+            F.lit(table).alias("table_name"),
+            F.col("_k").cast("long").alias("key_value"),
+            "occurrences",
+            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
         )
         out = g if out is None else out.unionByName(g)
     return out
