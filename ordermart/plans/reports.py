@@ -883,11 +883,13 @@ DELAY_BANDS = (
 def late_arrivals(t: RetailTables) -> DataFrame:
     """Orders per arrival-delay band: days from the order day to the day it arrived.
 
-    The delay is the calendar day of ``loaded_at`` (session time zone) minus
-    ``order_date``. Sizes the lateness a stream over arriving orders must
+    The delay is the UTC calendar day of ``loaded_at`` minus ``order_date``,
+    both as day numbers since the epoch, so it does not depend on the
+    session time zone. Sizes the lateness a stream over arriving orders must
     absorb; every band is listed, empty ones with 0 orders.
     """
-    delay = F.datediff(F.to_date("loaded_at"), F.col("order_date"))
+    arrival_day = F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int")
+    delay = arrival_day - F.unix_date("order_date")
     band = None
     for i, (label, lo, hi) in enumerate(DELAY_BANDS, start=1):
         cond = F.lit(True)
