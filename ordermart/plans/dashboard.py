@@ -123,6 +123,15 @@ def order_sales(
     return completed_orders(order_fact(t, orders_filter=years))
 
 
+def _metric(name: str, current: Column, prior: Column) -> Column:
+    """One KPI-card row as a struct of metric, current and prior (exact decimals)."""
+    return F.struct(
+        F.lit(name).alias("metric"),
+        current.cast("decimal(38,12)").alias("current"),
+        prior.cast("decimal(38,12)").alias("prior"),
+    )
+
+
 def _in_range(col: str, lo: dt.date, hi: dt.date) -> Column:
     return (F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi))
 
@@ -155,13 +164,9 @@ def kpi_cards(
     sales_metrics = money.select(
         F.explode(
             F.array(
-                F.struct(F.lit("revenue").alias("metric"), F.col("rev_c").cast("decimal(38,12)").alias("current"), F.col("rev_p").cast("decimal(38,12)").alias("prior")),
-                F.struct(F.lit("orders").alias("metric"), F.col("ord_c").cast("decimal(38,12)").alias("current"), F.col("ord_p").cast("decimal(38,12)").alias("prior")),
-                F.struct(
-                    F.lit("aov").alias("metric"),
-                    E.ratio("rev_c", "ord_c").cast("decimal(38,12)").alias("current"),
-                    E.ratio("rev_p", "ord_p").cast("decimal(38,12)").alias("prior"),
-                ),
+                _metric("revenue", F.col("rev_c"), F.col("rev_p")),
+                _metric("orders", F.col("ord_c"), F.col("ord_p")),
+                _metric("aov", E.ratio("rev_c", "ord_c"), E.ratio("rev_p", "ord_p")),
             )
         ).alias("m")
     ).select("m.*")
@@ -182,12 +187,12 @@ def kpi_cards(
     people_metrics = people.select(
         F.explode(
             F.array(
-                F.struct(
-                    F.lit("churn_rate").alias("metric"),
-                    E.ratio(F.col("ch_c") * 100, "base_c").cast("decimal(38,12)").alias("current"),
-                    E.ratio(F.col("ch_p") * 100, "base_p").cast("decimal(38,12)").alias("prior"),
+                _metric(
+                    "churn_rate",
+                    E.ratio(F.col("ch_c") * 100, "base_c"),
+                    E.ratio(F.col("ch_p") * 100, "base_p"),
                 ),
-                F.struct(F.lit("active_customers").alias("metric"), F.col("act_c").cast("decimal(38,12)").alias("current"), F.col("act_p").cast("decimal(38,12)").alias("prior")),
+                _metric("active_customers", F.col("act_c"), F.col("act_p")),
             )
         ).alias("m")
     ).select("m.*")

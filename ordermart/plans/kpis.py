@@ -399,32 +399,28 @@ TOP_CATEGORIES_SQL = _top_categories_sql(DEFAULT_YEAR, 5)
 HEADLINE_KPIS = ("revenue", "orders", "aov", "churn_rate", "active_customers")
 
 
+def _kpi_row(df: DataFrame, kpi: str, value, prior=None, yoy=None) -> DataFrame:
+    none = F.lit(None).cast("double")
+    return df.select(
+        F.lit(kpi).alias("kpi"),
+        F.col(value).cast("double").alias("value"),
+        (F.col(prior).cast("double") if prior else none).alias("prior_value"),
+        (F.col(yoy).cast("double") if yoy else none).alias("yoy_pct"),
+    )
+
+
 def headline_kpis(
     t: RetailTables, year: int = DEFAULT_YEAR, fact: DataFrame | None = None, orders: DataFrame | None = None
 ) -> DataFrame:
     """The five headline KPIs of ``year`` as rows: kpi, value, prior_value, yoy_pct."""
-    rev = kpi_revenue(t, year, fact, orders).select(
-        F.lit("revenue").alias("kpi"),
-        F.col("revenue").alias("value"),
-        F.col("prior_revenue").alias("prior_value"),
-        "yoy_pct",
-    )
-    order_counts = kpi_orders(t, year, fact, orders).select(
-        F.lit("orders").alias("kpi"),
-        F.col("orders").cast("double").alias("value"),
-        F.col("prior_orders").cast("double").alias("prior_value"),
-        "yoy_pct",
-    )
-    none = F.lit(None).cast("double")
-    aov = kpi_aov(t, year, fact, orders).select(F.lit("aov").alias("kpi"), F.col("aov").alias("value"), none.alias("prior_value"), none.alias("yoy_pct"))
-    churn = kpi_churn(t).select(
-        F.lit("churn_rate").alias("kpi"), F.col("churn_rate_pct").alias("value"), none.alias("prior_value"), none.alias("yoy_pct")
-    )
-    active = kpi_active(t).select(
-        F.lit("active_customers").alias("kpi"),
-        F.col("active_customers").cast("double").alias("value"),
-        none.alias("prior_value"),
-        none.alias("yoy_pct"),
-    )
-    return rev.unionByName(order_counts).unionByName(aov).unionByName(churn).unionByName(active)
-
+    rows = [
+        _kpi_row(kpi_revenue(t, year, fact, orders), "revenue", "revenue", "prior_revenue", "yoy_pct"),
+        _kpi_row(kpi_orders(t, year, fact, orders), "orders", "orders", "prior_orders", "yoy_pct"),
+        _kpi_row(kpi_aov(t, year, fact, orders), "aov", "aov"),
+        _kpi_row(kpi_churn(t), "churn_rate", "churn_rate_pct"),
+        _kpi_row(kpi_active(t), "active_customers", "active_customers"),
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

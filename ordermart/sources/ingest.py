@@ -151,6 +151,12 @@ def flag_table(df: DataFrame, table: str, loaded: dict[str, DataFrame]) -> DataF
     return flagged.select(*data_cols, F.array_compact(F.array(*rules)).alias(RULES_COLUMN))
 
 
+def _count_row(df: DataFrame, table: str, what: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(table).alias("table_name"), F.lit(what).alias("what"), "n"
+    )
+
+
 def ingest_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Check, load and quarantine the four tables; one summary row per table.
 
@@ -172,11 +178,11 @@ def ingest_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
         loaded[table] = spark.read.parquet(f"{out}/loaded/{table}")
         quarantined = spark.read.parquet(f"{out}/quarantine/{table}")
         read_rows = spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet")
-        summaries.append(
-            read_rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit("read").alias("what"), "n")
-            .unionByName(loaded[table].agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit("loaded").alias("what"), "n"))
-            .unionByName(quarantined.agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table_name"), F.lit("quarantined").alias("what"), "n"))
-        )
+        summaries += [
+            _count_row(read_rows, table, "read"),
+            _count_row(loaded[table], table, "loaded"),
+            _count_row(quarantined, table, "quarantined"),
+        ]
     parts = summaries[0]
     for s in summaries[1:]:
         parts = parts.unionByName(s)
