@@ -1,6 +1,6 @@
 """Plan checks and invariants on the stored sf0.01 tables."""
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +139,19 @@ def test_cleaning_twice_changes_nothing(tables):
     assert once.exceptAll(dedup_orders(once)).count() == 0
     lines = valid_price_lines(tables.order_items)
     assert lines.count() == valid_price_lines(lines).count()
+
+
+def test_quarter_slice_zeroes_other_months_and_quarters(tables):
+    s = D.Slice(fiscal_quarter=2)
+    trend = {r.fiscal_month: r for r in D.fiscal_trend(tables, 2024, s).collect()}
+    assert all(trend[m].rev_current_k == 0 and trend[m].rev_prior_k == 0 for m in trend if m not in (4, 5, 6))
+    assert all(trend[m].rev_current_k > 0 for m in (4, 5, 6))
+    assert [trend[m].month for m in (4, 5, 6)] == [7, 8, 9]
+    churn = {r.fiscal_quarter: r for r in D.fiscal_churn(tables, 2024, s).collect()}
+    assert all(churn[q].churned == 0 for q in (1, 3, 4))
+    full = {r.fiscal_quarter: r.churned for r in D.fiscal_churn(tables, 2024).collect()}
+    assert churn[2].churned == full[2]
+    cards = {r.metric: r for r in D.kpi_cards(tables, 2024, s).collect()}
+    base = D.fiscal_churn(tables, 2024).first().base
+    expected = (Decimal(full[2]) * 100 / base).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert cards["churn_rate"].current == expected
