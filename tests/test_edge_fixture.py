@@ -145,3 +145,25 @@ def test_top_k_tie_at_cut_keeps_k_rows(spark):
     assert got == [("Electronics", 1, 2, D("1800.00"), D("720.00"), D("40.00"))] or got[0][0] == "Lighting"
     assert len(got) == 1
     assert diff_rows(rows(R.category_profitability(t, 2024, k=10))[:2], rows(R.category_profitability(t, 2024, k=2))) == []
+
+
+def test_double_submit_removal_happens_before_the_status_filter(spark):
+    import datetime as dt
+
+    from ordermart.plans import dashboard as Dash
+    from tests.fixtures import ITEMS, ORDERS, ts
+
+    # A cancelled order and a later completed double submit on the same day:
+    # cleaning keeps the cancelled one, so the completed copy never counts.
+    orders = ORDERS + [
+        (201, 3, dt.date(2023, 9, 1), "cancelled", ts),
+        (202, 3, dt.date(2023, 9, 1), "completed", ts),
+    ]
+    items = ITEMS + [(30, 201, 10, 1, D("1000.00"), D("0")), (31, 202, 10, 1, D("1000.00"), D("0"))]
+    t = edge_tables(spark, orders=orders, items=items)
+    base = edge_tables(spark)
+    cards = {r.metric: r.current for r in Dash.kpi_cards(t, 2024).collect()}
+    expected = {r.metric: r.current for r in Dash.kpi_cards(base, 2024).collect()}
+    assert cards == expected
+    kept = {r.order_id for r in K.sales_fact(t).collect()}
+    assert 201 in kept and 202 not in kept
