@@ -369,3 +369,8 @@ def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, path: str) -> DataFrame:
     """Orders per arrival-delay band after the order day."""
     return R.late_arrivals(load_tables(spark, path))
+
+
+def order_status_by_region(spark: SparkSession, path: str) -> DataFrame:
+    """Cancellation and return rates per region and year."""
+    return R.order_status_by_region(load_tables(spark, path))

@@ -942,3 +942,53 @@ FROM j ORDER BY band_order
 
 
 LATE_ARRIVALS_SQL = _late_arrivals_sql()
+
+
+def order_status_by_region(t: RetailTables) -> DataFrame:
+    """Cancellation and return rates per stored region and calendar year.
+
+    Orders are joined to their customer's region (orders of unknown
+    customers drop out; a null region is a group). Status counts are reduced
+    to one row per customer and year before the join, so a heavy account
+    meets the customer table as a few rows.
+    """
+    status = F.col("status")
+    per_customer = t.orders.groupBy("customer_id", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count_if(status == "cancelled").alias("_cancelled"),
+        F.count_if(status == "returned").alias("_returned"),
+    )
+    g = (
+        per_customer.join(t.customers.select("customer_id", "region"), "customer_id")
+        .groupBy("region", "year")
+        .agg(
+            F.sum("_orders").cast("long").alias("orders"),
+            F.sum("_cancelled").cast("long").alias("cancelled"),
+            F.sum("_returned").cast("long").alias("returned"),
+        )
+    )
+    return g.select(
+        "region",
+        F.col("year").cast("int").alias("year"),
+        "orders",
+        "cancelled",
+        "returned",
+        E.percent("cancelled", "orders").alias("cancel_rate_pct"),
+        E.percent("returned", "orders").alias("return_rate_pct"),
+    )
+
+
+ORDER_STATUS_BY_REGION_SQL = f"""
+WITH g AS (
+  SELECT c.region, year(o.order_date) AS year, count(*) AS orders,
+         count(*) FILTER (WHERE o.status = 'cancelled') AS cancelled,
+         count(*) FILTER (WHERE o.status = 'returned') AS returned
+  FROM store_orders o JOIN customers c ON c.customer_id = o.customer_id
+  GROUP BY 1, 2
+)
+SELECT region, CAST(year AS INTEGER) AS year, CAST(orders AS BIGINT) AS orders,
+       CAST(cancelled AS BIGINT) AS cancelled, CAST(returned AS BIGINT) AS returned,
+       {round_ratio('cancelled', 'orders', 2)} AS cancel_rate_pct,
+       {round_ratio('returned', 'orders', 2)} AS return_rate_pct
+FROM g
+"""

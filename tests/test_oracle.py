@@ -28,6 +28,7 @@ CASES = [
     ("discount_impact", lambda t: R.discount_impact(t), R.DISCOUNT_IMPACT_SQL),
     ("customer_cohort_retention", lambda t: R.customer_cohort_retention(t), R.CUSTOMER_COHORT_RETENTION_SQL),
     ("late_arrivals", lambda t: R.late_arrivals(t), R.LATE_ARRIVALS_SQL),
+    ("order_status_by_region", lambda t: R.order_status_by_region(t), R.ORDER_STATUS_BY_REGION_SQL),
     ("sales_fact", lambda t: K.sales_fact(t), K.SALES_FACT_SQL),
     ("order_totals", lambda t: K.order_totals(t), K.ORDER_TOTALS_SQL),
     ("kpi_revenue", lambda t: K.kpi_revenue(t), K.KPI_REVENUE_SQL),
