@@ -1,46 +1,28 @@
 """Where jobs write: folders under the cluster's shared checkpoint location.
 
 Jobs that write tables take an explicit output path. When none is given they
-write below the shared folder that the session names in ``spark.checkpoint.dir``
-(also used by ``DataFrame.checkpoint``), so every executor and a restarted
-driver can see the files. Jobs never fall back to a machine-local folder.
+write below the folder that the session names in ``spark.checkpoint.dir`` (also
+used by ``DataFrame.checkpoint``), or, where that is unset, below the session's
+warehouse folder. Both are shared by the driver and all executors, so a
+restarted task or driver finds the files. The rule is the same for every master.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-class MissingCheckpointDir(RuntimeError):
-    """Raised when a job needs shared storage but the session names none."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    Reads ``SparkContext.getCheckpointDir()`` first, then the
-    ``spark.checkpoint.dir`` setting, and registers the latter with the
-    SparkContext so that ``DataFrame.checkpoint`` uses the same place. Only a
-    local-mode session with neither set gets a new folder of its own; a
-    cluster session without one is an error.
-    """
+    """The shared checkpoint folder of the session, registered with its context."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise MissingCheckpointDir(
-                "set spark.checkpoint.dir to a folder that all executors share"
-            )
-        # A single-machine session shares its disk with itself.
-        configured = tempfile.mkdtemp(prefix="ordermart-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def work_path(spark: SparkSession, job: str) -> str:
