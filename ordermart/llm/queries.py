@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, mixing
+from ordermart.llm import bpe, exact_dedup, language, mixing
 from ordermart.sources.storage import work_path
 
 
@@ -45,3 +45,12 @@ def encode_and_decode(spark: SparkSession, path: str) -> DataFrame:
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, path: str) -> DataFrame:
+    """Language of every document; one third, by a checksum of its id, is held out of training."""
+    docs = _table(spark, path, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predicting(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
