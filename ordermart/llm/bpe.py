@@ -23,10 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.text import parts
+
 # The split pattern published with the vocabulary: pieces are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words (and pairs of tokens) that a Python worker remembers, and the longest such word.
-REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 250_000, 64
 NEVER = 1 << 62
 
 
@@ -40,13 +42,13 @@ def read_ranks(path: str) -> dict[str, int]:
         return {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in pairs}
 
 
-def merge(text: str, ranks: dict[str, int], parts: int = 1) -> list[str]:
+def merge(text: str, ranks: dict[str, int], least: int = 1) -> list[str]:
     """Byte-pair merges as defined: join the neighbours of least rank, leftmost first.
 
-    Ends when no neighbours can be joined or only ``parts`` tokens are left.
+    Ends when no neighbours can be joined or only ``least`` tokens are left.
     """
     tokens = list(text)
-    while len(tokens) > parts:
+    while len(tokens) > least:
         rank, i = min((ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(tokens, tokens[1:])))
         if rank == NEVER:
             break
@@ -204,7 +206,8 @@ def encoding(spark: SparkSession, text: str | Column, path: str | None = None) -
     ranks = _share(spark, path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(ranks).encode(texts)
+        encoder = _encoder(ranks)
+        return pa.concat_arrays([encoder.encode(part) for part in parts(texts)])
 
     return F.arrow_udf(encode, "array<int>")(text)
 

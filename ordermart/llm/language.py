@@ -25,29 +25,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.llm.text import parts
+
 UNKNOWN = "und"
 # Weights are kept in a table of this many hashed features.
 FEATURES = 1 << 18
-MOST_FEATURES = 40
-REMEMBERED = 500_000
+MOST_FEATURES = 24
+REMEMBERED = 400_000
+# Words are runs of letters; digits, marks and signs say little about a language.
+NO_LETTERS = r"[^\p{L}]+"
 
 
 def features(word: str) -> list[int]:
-    """Hashed features of one word: itself, its prefixes and suffixes, and its 2- and 3-grams.
-
-    Long words are described by their first and last letters' features up to a fixed number.
-    """
-    word = word.lower()
-    marked = f"<{word}>"
-    found = {f"w{word}"}
-    found.update(f"p{word[:n]}" for n in range(1, 5))
-    found.update(f"s{word[-n:]}" for n in range(1, 5))
-    found.update(marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1))
-    return sorted(zlib.crc32(f.encode("utf-8", "surrogatepass")) % FEATURES for f in found)[:MOST_FEATURES]
-
-
-def has_letter(word: str) -> bool:
-    return any(map(str.isalpha, word))
+    """Hashed features of one word: itself, its prefixes and suffixes, and its first 3-grams."""
+    found = [f"w{word}", f"p{word[:1]}", f"p{word[:2]}", f"p{word[:4]}", f"s{word[-1:]}", f"s{word[-2:]}", f"s{word[-4:]}"]
+    found += [word[i : i + 3] for i in range(min(len(word) - 2, MOST_FEATURES - len(found)))]
+    return [zlib.crc32(f.encode()) % FEATURES for f in found]
 
 
 @dataclass
@@ -63,9 +56,8 @@ class Model:
 def _padded_features(words: list[str]) -> np.ndarray:
     table = np.full((len(words), MOST_FEATURES), FEATURES, np.int32)
     for row, word in zip(table, words):
-        if has_letter(word):
-            found = features(word)
-            row[: len(found)] = found
+        found = features(word)
+        row[: len(found)] = found
     return table
 
 
@@ -155,28 +147,26 @@ class Labeller:
         self.model = model
         self.known: dict[str, bytes] = {}
 
-    def _scores(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of distinct words, and which have a letter."""
+    def _scores(self, words: list[str]) -> np.ndarray:
+        """Scores of distinct words per language."""
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, words
         for i in range(0, len(new), 50_000):
             part = new[i : i + 50_000]
-            scores = self.model.weights[_padded_features(part)].sum(axis=1)
-            scores = np.column_stack([scores, [has_letter(w) for w in part]]).astype(np.float32)
-            self.known.update(zip(part, map(bytes, scores)))
-        count = len(self.model.languages)
-        found = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.float32).reshape(-1, count + 1)
-        return found[:, :count], found[:, count] > 0
+            self.known.update(zip(part, map(bytes, self.model.weights[_padded_features(part)].sum(axis=1))))
+        found = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.float32)
+        return found.reshape(-1, len(self.model.languages))
 
     def label(self, texts: pa.Array) -> pa.StructArray:
         """Language of each text and the share of its words, in (0, 1], that has it."""
         languages = np.array([*self.model.languages, UNKNOWN], object)
-        split = pc.split_pattern_regex(pc.fill_null(texts, ""), r"[ \t\n\v\f\r]+")
+        split = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), NO_LETTERS)
         coded = split.flatten().dictionary_encode()
         best, share = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
         if len(languages) > 1 and len(coded):
-            scores, letters = self._scores(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+            words = coded.dictionary.to_numpy(zero_copy_only=False)
+            scores, letters = self._scores(words.tolist()), words != ""
             codes = coded.indices.to_numpy()
             text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
             codes, text_of = codes[letters[codes]], text_of[letters[codes]]
@@ -214,7 +204,7 @@ def train(docs: DataFrame, per_language: int = 400, words: int = 72) -> Model:
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
     first = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
     chosen = labelled.withColumn("_nth", first).where(F.col("_nth") <= per_language).select("doc_id").distinct()
-    split = F.split(F.trim("text"), r"[\x20\x09-\x0D]+")
+    split = F.filter(F.split(F.lower("text"), NO_LETTERS), lambda word: word != "")
     start = F.pmod(draw, F.greatest(F.size("all") - words, F.lit(0)) + 1).cast("int") + 1
     rows = (
         docs.where("lang IS NOT NULL AND text IS NOT NULL")
@@ -225,9 +215,8 @@ def train(docs: DataFrame, per_language: int = 400, words: int = 72) -> Model:
         .sort_by("doc_id")
         .to_pydict()
     )
-    texts = [[w for w in text if has_letter(w)] for text in rows["words"]]
-    kept = [i for i, text in enumerate(texts) if text]
-    return fit([texts[i] for i in kept], [rows["lang"][i] for i in kept])
+    kept = [i for i, words in enumerate(rows["words"]) if words]
+    return fit([rows["words"][i] for i in kept], [rows["lang"][i] for i in kept])
 
 
 def predicting(docs: DataFrame, model: Model, text: str = "text") -> Column:
@@ -235,7 +224,8 @@ def predicting(docs: DataFrame, model: Model, text: str = "text") -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(texts: pa.Array) -> pa.Array:
-        return _labeller(shared).label(texts)
+        labeller = _labeller(shared)
+        return pa.concat_arrays([labeller.label(part) for part in parts(texts)])
 
     return F.arrow_udf(label, "struct<lang: string, score: double>")(text)
 

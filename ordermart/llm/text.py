@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +24,14 @@ def word_count(text: str | Column) -> Column:
     """Number of words; 0 for a null text."""
     text = F.col(text) if isinstance(text, str) else text
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def parts(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+    """Consecutive slices of a batch of texts with about ``most_bytes`` each, to bound a task's memory.
+
+    A longer text is a slice of its own. An empty batch is one empty slice.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // most_bytes)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts.slice(start, end - start)
