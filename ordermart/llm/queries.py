@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, language, mixing
+from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup
 from ordermart.sources.storage import work_path
 
 
@@ -54,3 +54,8 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predicting(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_copies(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their 4-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, path, "documents"), words=4, percent=80)
