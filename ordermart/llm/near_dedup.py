@@ -21,12 +21,11 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import components
-from ordermart.llm.text import parts
+from ordermart.llm.text import parts, split_words
 from ordermart.sources.storage import work_path
 
 BANDS, ROWS = 24, 5
@@ -45,13 +44,10 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
     A text with fewer words is one shingle as a whole; one without words has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    coded = split.flatten().dictionary_encode()
+    all_words, text_of = split_words(texts)
+    coded = all_words.dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    codes = coded.indices.to_numpy()
-    full = (distinct != "")[codes]
-    of_word = pd.util.hash_array(distinct, categorize=False)[codes[full]]
-    text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[full]
+    of_word = pd.util.hash_array(distinct, categorize=False)[coded.indices.to_numpy()]
     lengths = np.bincount(text_of, minlength=len(texts))
     count = max(len(of_word) - words + 1, 0)
     shingles = np.zeros(count, np.uint64)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup
+from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup, ppm
 from ordermart.sources.storage import work_path
 
 
@@ -59,3 +59,12 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
 def near_copies(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents that share at least 80% of their 4-word shingles."""
     return near_dedup.near_duplicates(_table(spark, path, "documents"), words=4, percent=80)
+
+
+def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
+    """PPM and unigram scores of all documents; one fifth, by a checksum of the id, is held out of training."""
+    docs = _table(spark, path, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return ppm.score_documents(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -35,3 +35,12 @@ def parts(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // most_bytes)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts.slice(start, end - start)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of a batch of texts on end, in lower case (A-Z), and the number of each word's text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    text_of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    full = pc.not_equal(words, "")
+    return words.filter(full), text_of[full.to_numpy(zero_copy_only=False)]
