@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup, ppm
+from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup, ppm, repeats
 from ordermart.sources.storage import work_path
 
 
@@ -68,3 +68,15 @@ def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
     return ppm.score_documents(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier in the corpus."""
+    cut = repeats.remove_repeats(_table(spark, path, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
