@@ -72,3 +72,9 @@ def deduplicate(docs: DataFrame, index_path: str, buckets: int | None = None) ->
     return rows.join(groups, "digest").select(
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     )
+
+
+def drop_copies(docs: DataFrame, index_path: str, buckets: int | None = None) -> DataFrame:
+    """``docs`` without the documents that are copies of one that stays; a doc_id names one document."""
+    found = deduplicate(docs, index_path, buckets)
+    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

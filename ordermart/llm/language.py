@@ -230,8 +230,8 @@ def predicting(docs: DataFrame, model: Model, text: str = "text") -> Column:
     return F.arrow_udf(label, "struct<lang: string, score: double>")(text)
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The documents mostly written in one known language; the rest are rejected.
+def keep_identified(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
+    """The documents of which at least ``min_score`` of the words are in one known language; the rest are rejected.
 
     The model is learnt from the labelled documents of ``docs``.
     """

@@ -194,3 +194,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates; a doc_id names one document."""
+    found = near_duplicates(docs, words, percent)
+    return docs.join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

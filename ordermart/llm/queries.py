@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup, ppm, repeats
+from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup, ppm, repeats, url_filter, vector_dedup
 from ordermart.sources.storage import work_path
 
 
@@ -80,3 +80,13 @@ def repeated_passages(spark: SparkSession, path: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by the trees that learnt from the rules."""
+    return url_filter.judge(_table(spark, path, "pages"))
+
+
+def near_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return vector_dedup.near_vectors(_table(spark, path, "embeddings"))
