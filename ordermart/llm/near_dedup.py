@@ -17,6 +17,7 @@ search: a pair within one component adds nothing to the result.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,10 +29,11 @@ from ordermart.llm.components import components
 from ordermart.llm.text import parts, split_words
 from ordermart.sources.storage import work_path
 
-BANDS, ROWS = 24, 5
-SKETCH_BITS = 256
+# MinHash samples: all go into the sketch, the first BANDS x ROWS also into bands.
+SAMPLES, BANDS, ROWS = 480, 24, 5
+SKETCH_BITS = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
-FACTORS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
+FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) | np.uint64(1)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -71,8 +73,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 def _signature(hashes: np.ndarray) -> np.ndarray:
     """MinHash samples of a non-empty set, one per factor."""
     least = np.full(len(FACTORS), np.iinfo(np.uint64).max)
-    for i in range(0, len(hashes), 2048):
-        np.minimum(least, (hashes[i : i + 2048, None] * FACTORS).min(axis=0), out=least)
+    for i in range(0, len(hashes), 128):
+        np.minimum(least, (hashes[i : i + 128, None] * FACTORS).min(axis=0), out=least)
     return least
 
 
@@ -86,7 +88,7 @@ def _describe(texts: pa.Array, words: int) -> pa.StructArray:
         samples = _signature(hashes)
         same_set = np.array([_mixed(hashes).sum(), _mixed(hashes ^ MIX).sum()])
         bands = np.arange(BANDS, dtype=np.uint64)
-        for column in samples.reshape(BANDS, ROWS).T:
+        for column in samples[: BANDS * ROWS].reshape(BANDS, ROWS).T:
             bands = _mixed(bands + column)
         flips = np.bincount((_mixed(samples + order * MIX) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
         sketch = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
@@ -98,13 +100,14 @@ def _describe(texts: pa.Array, words: int) -> pa.StructArray:
     )
 
 
-def most_differing_bits(similarity: float) -> int:
-    """Sketch bits in which two sets of that similarity differ at most, but for one pair in about 100,000."""
-    samples = len(FACTORS)
-    differing = samples * (1 - similarity)
-    differing += 4.3 * math.sqrt(differing * similarity) + 1
-    bits = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing))
-    return math.ceil(bits + 2 * math.sqrt(bits / 2))
+@lru_cache(maxsize=8)
+def most_differing_bits(similarity: float, trials: int = 4000) -> int:
+    """Sketch bits in which two sets of that similarity differ at most, but for one pair in some thousands."""
+    random = np.random.default_rng(3)
+    differing = random.binomial(SAMPLES, 1 - similarity, trials)
+    flips = [np.bincount(random.integers(0, SKETCH_BITS, 2 * n), minlength=SKETCH_BITS) & 1 for n in differing]
+    bits = np.sum(flips, axis=1)
+    return math.ceil(bits.mean() + 3.5 * bits.std())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
