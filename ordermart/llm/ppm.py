@@ -144,7 +144,7 @@ def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch.column(0), 16 << 20):
+            for part in parts(batch.column(0), 4 << 20):
                 codes, keys = pd.factorize(grams([_words(t) for t in part.to_pylist()], order)[0])
                 yield pa.record_batch({"gram": keys, "n": np.bincount(codes, minlength=len(keys))})
 
@@ -159,7 +159,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch.column(0), 16 << 20):
+            for part in parts(batch.column(0), 4 << 20):
                 words, _ = split_words(part)
                 found = words.value_counts()
                 yield pa.record_batch({"word": found.field("values"), "n": found.field("counts")})
@@ -241,7 +241,7 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mo
 
     def score(texts: pa.Array) -> pa.Array:
         scorer = _scorer(model)
-        return pa.concat_arrays([scorer.score(part) for part in parts(texts)])
+        return pa.concat_arrays([scorer.score(part) for part in parts(texts, 3 << 20)])
 
     shape = (
         "struct<score: double, words: long, frequent: long, frequent_logs: double, others: array<struct<word: string, n: long>>>"
