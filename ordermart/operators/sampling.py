@@ -134,30 +134,27 @@ def sample_per_key(
     pool: DataFrame,
     pool_key: str,
     k: Column,
-    extra_draws: int = 8,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """For each row, k distinct pool members (k a Column, at most 4 here).
+    """For each row, k distinct pool members, or the whole pool where it has fewer.
 
-    Candidates are ``extra_draws`` hashed positions followed by a hashed run
-    of consecutive positions, so at least min(k, P) distinct positions always
-    exist without redrawing; ``array_distinct`` and ``slice`` keep the first k.
-    The positions then equi-join the numbered pool. The pool count enters as a
-    scalar subquery, not as a joined row.
+    Line j draws a hashed position inside the j-th of k equal parts of the
+    pool, and all lines of a row are shifted by one hashed start, modulo the
+    pool size. Positions are therefore distinct and even for any k. They
+    equi-join the numbered pool, whose size enters as a scalar subquery.
     """
     numbered = number_pool(pool, pool_key)
     size = pool.select(F.count(F.lit(1))).scalar()
-    draws = [
-        F.floor(unit_hash(key, f"pick:{j}", seed) * size).cast("long") for j in range(extra_draws)
-    ]
-    start = F.floor(unit_hash(key, "pick:start", seed) * size).cast("long")
-    run = [F.when(size > 0, F.pmod(start + F.lit(j), size)) for j in range(4)]
-    picks = F.slice(F.array_distinct(F.array(*draws, *run)), 1, F.least(k, size.cast("int")))
-    exploded = df.withColumn("_k", k).select(
-        *df.columns, F.posexplode(picks).alias("_line0", "_pos")
+    lines = df.withColumn("_k", F.least(k.cast("long"), size)).where("_k >= 1").select(
+        "*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_k"))).alias("_line")
     )
-    return exploded.join(numbered, "_pos").select(
-        *df.columns, (F.col("_line0") + 1).cast("int").alias("line_no"), F.col(pool_key)
+    low = F.floor((F.col("_line") - 1) * size / F.col("_k"))
+    high = F.floor(F.col("_line") * size / F.col("_k"))
+    draw = unit_hash(F.concat_ws(":", F.col(key), F.col("_line")), "pick", seed)
+    start = F.floor(unit_hash(key, "pick:start", seed) * size)
+    position = F.pmod(start + low + F.floor(draw * (high - low)), size).cast("long")
+    return lines.withColumn("_pos", position).join(numbered, "_pos").select(
+        *df.columns, F.col("_line").cast("int").alias("line_no"), F.col(pool_key)
     )
 
 

@@ -67,7 +67,7 @@ def sql_report_suite(spark: SparkSession, path: str, year: int = R.DEFAULT_YEAR,
     """The monthly view and the six SQL reports for ``year``, each in its folder.
 
     The monthly view is written once and its table registered as the SQL view
-    ``monthly_revenue``; the year-over-year report reads it by name.
+    ``monthly_revenue_view``; the year-over-year report reads it by name.
     """
     root = _out(spark, out, "sql_report_suite")
     t = load_tables(spark, path)
@@ -76,8 +76,8 @@ def sql_report_suite(spark: SparkSession, path: str, year: int = R.DEFAULT_YEAR,
     # cache manager reuses these cached totals wherever that plan appears.
     totals = order_line_totals(t.order_items).persist()
     write_result(R.monthly_revenue_view(t), f"{root}/monthly_revenue_view")
-    spark.read.parquet(f"{root}/monthly_revenue_view").createOrReplaceTempView("monthly_revenue")
-    yoy = R.yoy_revenue(t, year, view=spark.sql("SELECT * FROM monthly_revenue"))
+    spark.read.parquet(f"{root}/monthly_revenue_view").createOrReplaceTempView("monthly_revenue_view")
+    yoy = R.yoy_revenue(t, year, view=spark.sql("SELECT * FROM monthly_revenue_view"))
     reports = {
         "yoy_revenue": (yoy, True),
         "region_performance": (R.region_performance(t, year), True),

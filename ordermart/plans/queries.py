@@ -23,8 +23,13 @@ from ordermart.sources.tables import load_tables
 
 
 def monthly_revenue_view(spark: SparkSession, path: str) -> DataFrame:
-    """Revenue, orders and buyers per month, region and segment (completed orders)."""
-    return R.monthly_revenue_view(load_tables(spark, path))
+    """Revenue, orders and buyers per month, region and segment (completed orders).
+
+    Also makes them queryable in SQL under the name ``monthly_revenue_view``.
+    """
+    view = R.monthly_revenue_view(load_tables(spark, path))
+    view.createOrReplaceTempView("monthly_revenue_view")
+    return view
 
 
 def yoy_revenue(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:

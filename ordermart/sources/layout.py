@@ -70,9 +70,18 @@ def write_customers_by_region_segment(customers: DataFrame, path: str) -> None:
     )
 
 
-def read_customers_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Customers as written, without the folder keys."""
-    return spark.read.parquet(path).drop("region_key", "segment_key")
+ANY = object()
+
+
+def read_customers_layout(
+    spark: SparkSession, path: str, region: str | None | object = ANY, segment: str | None | object = ANY
+) -> DataFrame:
+    """Customers as written; a region or segment (null included) opens only its own folders."""
+    rows = spark.read.parquet(path)
+    for key, value in (("region_key", region), ("segment_key", segment)):
+        if value is not ANY:
+            rows = rows.where(F.col(key) == F.lit(partition_key_value(value)))
+    return rows.drop("region_key", "segment_key")
 
 
 def customer_partition_filter(region: str | None, segment: str | None = None) -> Column:

@@ -93,11 +93,15 @@ class RetailTables:
         }
 
 
+# Columns that no measure or rule of the sales reports depends on.
+OPTIONAL_COLUMNS = {"name", "email", "loaded_at"}
+
+
 def conformed_columns(df: DataFrame, table: str) -> list[Column]:
     """Columns of ``df`` cast to the declared schema of ``table``.
 
-    Known aliases are read under their canonical names and missing columns
-    become typed nulls.
+    Known aliases are read under their canonical names. A missing column is an
+    error, except for descriptive ones (``OPTIONAL_COLUMNS``), which become nulls.
     """
     schema = TABLE_SCHEMAS[table]
     aliases = {new: old for old, new in COLUMN_ALIASES.get(table, {}).items()}
@@ -106,6 +110,8 @@ def conformed_columns(df: DataFrame, table: str) -> list[Column]:
         source = field.name if field.name in df.columns else aliases.get(field.name)
         if source in df.columns:
             cols.append(F.col(source).cast(field.dataType).alias(field.name))
+        elif field.name not in OPTIONAL_COLUMNS:
+            raise ValueError(f"table {table} has no column {field.name}")
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return cols
@@ -152,4 +158,4 @@ def register_views(t: RetailTables, monthly_view: bool = True) -> None:
     if monthly_view:
         from ordermart.plans.reports import monthly_revenue_view
 
-        monthly_revenue_view(t).createOrReplaceTempView("monthly_revenue")
+        monthly_revenue_view(t).createOrReplaceTempView("monthly_revenue_view")

@@ -74,8 +74,12 @@ def start_live_revenue(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    width: int = ORDER_BUCKET_WIDTH,
 ) -> StreamingQuery:
-    """Start the stream from ``landing``; every batch rewrites ``output``."""
+    """Start the stream from ``landing``; every batch rewrites ``output``.
+
+    ``width`` is the bucket width with which ``line_totals`` was written.
+    """
     reader = spark.readStream.schema(ORDERS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -87,7 +91,7 @@ def start_live_revenue(
         ).parquet(output)
 
     writer = (
-        monthly_revenue_stream(orders, line_totals)
+        monthly_revenue_stream(orders, line_totals, width)
         .writeStream.outputMode("complete")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)

@@ -39,7 +39,7 @@ def test_report_suite_folders_hold_the_reports_in_order(spark, sf001, tables, ou
     assert back.collect() == R.region_performance(tables).collect()
     months = [r.month_num for r in spark.read.parquet(f"{root}/yoy_revenue").collect()]
     assert months == sorted(months)
-    spark.sql("SELECT count(*) FROM monthly_revenue").first()
+    spark.sql("SELECT count(*) FROM monthly_revenue_view").first()
 
 
 def test_rerun_replaces_output(spark, sf001, out):

@@ -99,3 +99,13 @@ def test_assign_ids_dense_and_partition_independent(spark):
     for parts in (1, 5, 16):
         got = {r[0]: r[2] for r in assign_ids(df.repartition(parts), ["order_date", "order_id"], partitions=parts).collect()}
         assert got == expected
+
+
+def test_sample_per_key_takes_most_of_a_pool(spark):
+    rows = spark.range(300).toDF("order_id")
+    pool = spark.range(100, 112).toDF("product_id")
+    got = G.sample_per_key(rows, "order_id", pool, "product_id", F.lit(10)).collect()
+    by_row = {}
+    for r in got:
+        by_row.setdefault(r.order_id, set()).add(r.product_id)
+    assert len(got) == 3000 and len(by_row) == 300 and all(len(v) == 10 for v in by_row.values())

@@ -25,10 +25,27 @@ def test_cut_lineage_keeps_rows(spark, tables):
 def test_views_answer_sql(spark, tables):
     register_views(tables)
     via_sql = spark.sql(
-        "SELECT month_num, sum(net_revenue) AS r FROM monthly_revenue WHERE fiscal_year = 2024 GROUP BY month_num"
+        "SELECT month_num, sum(net_revenue) AS r FROM monthly_revenue_view WHERE fiscal_year = 2024 GROUP BY month_num"
     )
     via_df = R.yoy_revenue(tables).select("month_num", "rev_current")
     got = {r.month_num: r.r for r in via_sql.collect()}
     expected = {r.month_num: r.rev_current for r in via_df.collect() if r.rev_current != 0}
     assert got == expected
     assert spark.sql("SELECT count(*) FROM store_orders").first()[0] == tables.orders.count()
+
+
+def test_missing_column_is_an_error(spark, tables):
+    import pytest
+
+    from ordermart.sources.tables import conform
+
+    with pytest.raises(ValueError, match="store_orders has no column status"):
+        conform(tables.orders.drop("status"), "store_orders")
+    assert "loaded_at" in conform(tables.orders.drop("loaded_at"), "store_orders").columns
+
+
+def test_monthly_view_is_queryable_by_name(spark, sf001):
+    from ordermart.plans import queries as Q
+
+    rows = Q.monthly_revenue_view(spark, sf001).count()
+    assert spark.sql("SELECT count(*) FROM monthly_revenue_view").first()[0] == rows
