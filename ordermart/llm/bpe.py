@@ -28,7 +28,7 @@ from ordermart.llm.text import parts
 # The split pattern published with the vocabulary: pieces are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words (and pairs of tokens) that a Python worker remembers, and the longest such word.
-REMEMBERED, REMEMBERED_LENGTH = 250_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 64
 NEVER = 1 << 62
 
 
