@@ -197,17 +197,18 @@ def email_key(email: str | Column = "email") -> Column:
 def duplicate_emails(customers: DataFrame) -> DataFrame:
     """Email addresses shared by two or more customer rows, ignoring case and outer spaces.
 
-    The id list is the output itself; partial aggregation builds it per task
-    before the final merge.
+    Addresses are counted first, and ids are listed for the shared ones only.
     """
     keyed = customers.where(F.col("email").isNotNull()).select(
         email_key().alias("email_key"), "customer_id"
     )
-    return (
-        keyed.groupBy("email_key")
-        .agg(F.count(F.lit(1)).alias("customers"), F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
-        .where(F.col("customers") >= 2)
+    shared = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= 2)
+    ids = (
+        keyed.join(shared.select("email_key"), "email_key", "left_semi")
+        .groupBy("email_key")
+        .agg(F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
     )
+    return shared.join(ids, "email_key").select("email_key", "customers", "customer_ids")
 
 
 def check_foreign_keys(t: RetailTables) -> DataFrame:

@@ -395,12 +395,14 @@ def segment_drilldown(
 # ------------------------------------------------------------ cube
 
 
-def _order_rows(
+def _buyer_quarters(
     t: RetailTables, fy: int, sales: DataFrame | None = None, orders: DataFrame | None = None
 ) -> DataFrame:
-    """Completed sales of ``fy``, one row per order."""
-    return order_sales(t, fy, sales=sales, orders=orders).select(
-        "order_id", "customer_id", "region", "segment", "fiscal_quarter", F.col("net_revenue").alias("_rev")
+    """Completed sales of ``fy``, one row per customer and fiscal quarter."""
+    return (
+        order_sales(t, fy, sales=sales, orders=orders)
+        .groupBy("region", "segment", "fiscal_quarter", "customer_id")
+        .agg(F.sum("net_revenue").alias("_rev"), F.count(F.lit(1)).alias("_orders"))
     )
 
 
@@ -419,20 +421,19 @@ def slice_cube(
 ) -> DataFrame:
     """Revenue, orders and buyers for every region x segment x quarter subset.
 
-    Lines are first reduced to one row per order, so the cube's expansion
-    works on orders, not lines. Each order row is one distinct order, so
-    ``orders`` counts the order rows inside each combination; buyers are a
-    distinct count inside each combination, never a sum of finer rows.
+    Orders are first reduced to one row per customer and quarter, so the cube's
+    expansion works on these. An order lies in one of them, so ``orders`` adds
+    up; buyers are a distinct count inside each combination.
     """
     g = (
-        _order_rows(t, fy, sales, orders)
+        _buyer_quarters(t, fy, sales, orders)
         .cube("region", "segment", "fiscal_quarter")
         .agg(
             F.grouping("region").alias("_g_region"),
             F.grouping("segment").alias("_g_segment"),
             F.grouping("fiscal_quarter").alias("_g_quarter"),
             F.sum("_rev").alias("_rev"),
-            F.count(F.lit(1)).alias("orders"),
+            F.sum("_orders").alias("orders"),
             F.count_distinct("customer_id").alias("buyers"),
         )
     )
@@ -448,21 +449,21 @@ def approx_slice_cube(
 ) -> DataFrame:
     """``slice_cube`` with HyperLogLog++ estimates of buyers.
 
-    The cube works on one row per order, so the order count of a combination
-    is a plain row count, exact and cheaper than any sketch. Buyers repeat
-    across orders and quarters, so each combination's buyer estimate comes
+    The cube works on one row per customer and quarter with its order count, so
+    the orders of a combination are a plain sum, exact and cheaper than any
+    sketch. Buyers repeat across quarters, so each combination's estimate comes
     from its own HyperLogLog++ sketch; a 1% relative standard error keeps
     every estimate well inside 5% of the exact count.
     """
     g = (
-        _order_rows(t, fy, sales, orders)
+        _buyer_quarters(t, fy, sales, orders)
         .cube("region", "segment", "fiscal_quarter")
         .agg(
             F.grouping("region").alias("_g_region"),
             F.grouping("segment").alias("_g_segment"),
             F.grouping("fiscal_quarter").alias("_g_quarter"),
             F.sum("_rev").alias("_rev"),
-            F.count(F.lit(1)).cast("double").alias("orders_approx"),
+            F.sum("_orders").cast("double").alias("orders_approx"),
             F.approx_count_distinct("customer_id", relative_error).cast("double").alias("buyers_approx"),
         )
     )

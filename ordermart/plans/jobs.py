@@ -13,8 +13,6 @@ so a lost executor re-runs only the last step.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from ordermart.plans import kpis as K
 from ordermart.plans import reports as R
 from ordermart.sources import layout as L
 from ordermart.sources.ingest import ingest_tables
-from ordermart.sources.storage import work_path
+from ordermart.sources.storage import result_path, work_path
 from ordermart.sources.tables import load_tables, register_views, tables_from_frames
 
 
@@ -57,8 +55,11 @@ def write_result(df: DataFrame, path: str, ordered: bool = False) -> str:
 
 
 def ingest_retail_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Load the four tables typed, quarantining rows that break the schema."""
-    return ingest_tables(spark, path, _out(spark, out, "ingest"))
+    """Load the four tables typed, quarantining rows that break the schema.
+
+    Without ``out``, a rerun on the same input replaces the output of the last run.
+    """
+    return ingest_tables(spark, path, out or result_path(spark, "ingest", path))
 
 
 # ------------------------------------------------------------ report suite
@@ -204,18 +205,19 @@ def dashboard_refresh(
 # ------------------------------------------------------------ layouts
 
 
-def layout_write(spark: SparkSession, path: str, out: str | None = None, buckets: int = 64) -> DataFrame:
+def layout_write(spark: SparkSession, path: str, out: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write orders by year, customers by region and segment, lines by order_id.
 
     Returns table_name, rows_written, rows_read_back and partitions.
     """
     root = _out(spark, out, "layout_write")
     t = load_tables(spark, path)
-    table_name = f"ordermart_order_items_{uuid.uuid4().hex[:12]}"
+    table_name = "ordermart_order_items"
     folders = L.write_layout(t, root, table_name, buckets)
 
     orders_back = spark.read.parquet(folders["store_orders"])
-    customers_back = spark.read.parquet(folders["customers"])
+    customers_back = L.read_customers_layout(spark, folders["customers"])
+    customer_folders = spark.read.parquet(folders["customers"]).select("region_key", "segment_key").distinct()
     lines_back = spark.table(table_name)
 
     def summary(name: str, written: DataFrame, back: DataFrame, parts) -> DataFrame:
@@ -231,7 +233,7 @@ def layout_write(spark: SparkSession, path: str, out: str | None = None, buckets
                 "customers",
                 t.customers,
                 customers_back,
-                customers_back.select("region_key", "segment_key").distinct().agg(F.count(F.lit(1)).alias("n")),
+                customer_folders.agg(F.count(F.lit(1)).alias("n")),
             )
         )
         .unionByName(

@@ -3,7 +3,8 @@
 Jobs never change session settings themselves; this helper is for command-line
 use, benchmarks and tests. On a cluster, pass the same settings to
 ``spark-submit`` and size ``shuffle_partitions`` to the data (about 128-256 MB
-of shuffle data per partition), or leave it to adaptive query execution.
+of shuffle data per partition). Adaptive execution merges small partitions but
+never adds any, so without a number shuffles start with many.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ SESSION_DEFAULTS = {
     # turns out to be small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     # Broadcast only sides whose measured size is under this bound.
@@ -25,6 +27,10 @@ SESSION_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Stream state on local disk with changes saved to the checkpoint, not in the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -44,6 +50,7 @@ def build_session(
     settings = dict(SESSION_DEFAULTS)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -11,10 +11,9 @@ read back before the next one is checked.
 
 A key shared by exact copies loads one copy (the first stored one, by file
 and row position) and quarantines the rest; a key shared by differing rows
-quarantines all of them. Keys are counted first and only repeated keys are
-compared as whole rows, so the common case of unique keys costs one hash
-aggregation; a key with many copies is combined map-side and split by
-adaptive execution's skew handling instead of landing in one task.
+quarantines all of them. Keys are counted first, and what is found about the
+repeated ones is written before the rows meet it. Its size is then known: while
+it is small it is broadcast, and whole rows are shuffled for their references only.
 """
 
 from __future__ import annotations
@@ -23,9 +22,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.operators.quality import MAX_LENGTHS, PRIMARY_KEYS, REQUIRED_COLUMNS
-from ordermart.sources.tables import conformed_columns
+from ordermart.sources.tables import TABLE_SCHEMAS, conformed_columns
 
 RULES_COLUMN = "rules"
 
@@ -73,38 +73,29 @@ def row_rules(df: DataFrame, table: str) -> list[Column]:
     return rules
 
 
-def key_rules(df: DataFrame, table: str) -> DataFrame:
+def key_rules(df: DataFrame, table: str, work: str) -> DataFrame:
     """Adds ``_dup_copy`` and ``_key_conflict`` flags for repeated keys.
 
-    Rows per key are counted first with a hash aggregation of the key alone;
-    only keys stored more than once are then compared as whole rows (their
-    smallest and largest row, and their first stored position). Both joins
-    back meet tables of repeated keys only, which the planner broadcasts
-    while they are small and sort-merge joins (with skew splitting) beyond.
+    Writes the repeated keys, and whether their rows are all equal and which
+    is stored first, below ``work``. A null key breaks a rule of its own and
+    repeats nothing.
     """
-    key = PRIMARY_KEYS[table]
-    data_cols = [c for c in df.columns if c != "_pos"]
-    repeated = (
-        df.groupBy(F.col(key).alias("_k"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-    )
-    counted = df.join(repeated, df[key].eqNullSafe(repeated["_k"]), "left")
-    row = F.struct(*[F.col(c) for c in data_cols])
-    details = (
-        counted.where(F.col("_n").isNotNull())
-        .groupBy(F.col("_k").alias("_k2"))
-        .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.min("_pos").alias("_first"))
-        .select("_k2", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"), "_first")
+    spark, key = df.sparkSession, PRIMARY_KEYS[table]
+    keys, details = f"{work}/{table}_keys", f"{work}/{table}_details"
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    repeated.write.mode("overwrite").parquet(keys)
+    row = F.struct(*[c for c in df.columns if c != "_pos"])
+    (
+        df.join(spark.read.parquet(keys), key, "left_semi")
+        .groupBy(F.col(key).alias("_k"))
+        .agg(F.min(row).eqNullSafe(F.max(row)).alias("_same"), F.min("_pos").alias("_first"))
+        .write.mode("overwrite")
+        .parquet(details)
     )
-    joined = counted.join(details, counted["_k"].eqNullSafe(details["_k2"]), "left")
-    repeated_key = F.col("_n").isNotNull()
-    return joined.withColumns(
-        {
-            "_dup_copy": repeated_key & F.col("_same") & (F.col("_pos") != F.col("_first")),
-            "_key_conflict": repeated_key & ~F.col("_same"),
-        }
-    ).drop("_k", "_n", "_k2", "_same", "_first")
+    found = df.join(spark.read.parquet(details), F.col(key) == F.col("_k"), "left")
+    return found.withColumns(
+        {"_dup_copy": F.col("_same") & (F.col("_pos") != F.col("_first")), "_key_conflict": ~F.col("_same")}
+    ).drop("_k", "_same", "_first")
 
 
 def shared_email_flag(df: DataFrame) -> DataFrame:
@@ -137,11 +128,11 @@ def reference_flags(df: DataFrame, table: str, loaded: dict[str, DataFrame]) ->
     return df, rules
 
 
-def flag_table(df: DataFrame, table: str, loaded: dict[str, DataFrame]) -> DataFrame:
+def flag_table(df: DataFrame, table: str, loaded: dict[str, DataFrame], work: str) -> DataFrame:
     """The table's rows with ``rules``: every rule each row broke (empty if none)."""
     data_cols = [c for c in df.columns if c != "_pos"]
     rules = row_rules(df, table)
-    flagged = key_rules(df, table)
+    flagged = key_rules(df, table, work)
     rules += [_rule(F.col("_dup_copy"), "duplicate_key"), _rule(F.col("_key_conflict"), "key_conflict")]
     if table == "customers":
         flagged = shared_email_flag(flagged)
@@ -157,40 +148,44 @@ def _count_row(df: DataFrame, table: str, what: str) -> DataFrame:
     )
 
 
+def read_ingested(spark: SparkSession, out: str, table: str, outcome: str = "loaded") -> DataFrame:
+    """A table's rows with that outcome: ``loaded``, or ``quarantined`` with the rules that each broke."""
+    schema = T.StructType([*TABLE_SCHEMAS[table].fields, T.StructField(RULES_COLUMN, T.ArrayType(T.StringType()))])
+    rows = spark.read.schema(schema.add("outcome", "string")).parquet(f"{out.rstrip('/')}/{table}")
+    return rows.where(F.col("outcome") == outcome).drop("outcome", *[RULES_COLUMN] * (outcome == "loaded"))
+
+
 def ingest_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Check, load and quarantine the four tables; one summary row per table.
 
-    Writes ``<out>/loaded/<table>`` and ``<out>/quarantine/<table>``,
-    replacing any earlier output. Returns table_name, rows_read,
-    rows_loaded and rows_quarantined, counted from the written tables.
+    Writes each table once below ``out``, its loaded and its quarantined rows in
+    folders of their own (see ``read_ingested``), replacing any earlier output.
+    Returns the written summary: table_name, rows_read, rows_loaded and
+    rows_quarantined, counted from the written tables.
     """
     out = out.rstrip("/")
     loaded: dict[str, DataFrame] = {}
     summaries = []
     for table in LOAD_ORDER:
-        raw = read_with_position(spark, path, table)
-        flagged = flag_table(raw, table, loaded).persist()
-        data_cols = [c for c in flagged.columns if c != RULES_COLUMN]
-        good = F.size(RULES_COLUMN) == 0
-        flagged.where(good).select(*data_cols).write.mode("overwrite").parquet(f"{out}/loaded/{table}")
-        flagged.where(~good).write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
-        flagged.unpersist()
-        loaded[table] = spark.read.parquet(f"{out}/loaded/{table}")
-        quarantined = spark.read.parquet(f"{out}/quarantine/{table}")
-        read_rows = spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet")
+        flagged = flag_table(read_with_position(spark, path, table), table, loaded, f"{out}/_repeated")
+        outcome = F.when(F.size(RULES_COLUMN) == 0, "loaded").otherwise("quarantined")
+        flagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/{table}")
+        loaded[table] = read_ingested(spark, out, table)
         summaries += [
-            _count_row(read_rows, table, "read"),
+            _count_row(spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet"), table, "read"),
             _count_row(loaded[table], table, "loaded"),
-            _count_row(quarantined, table, "quarantined"),
+            _count_row(read_ingested(spark, out, table, "quarantined"), table, "quarantined"),
         ]
     parts = summaries[0]
     for s in summaries[1:]:
         parts = parts.unionByName(s)
-    return parts.groupBy("table_name").agg(
+    summary = parts.groupBy("table_name").agg(
         F.sum(F.when(F.col("what") == "read", F.col("n"))).cast("long").alias("rows_read"),
         F.sum(F.when(F.col("what") == "loaded", F.col("n"))).cast("long").alias("rows_loaded"),
         F.sum(F.when(F.col("what") == "quarantined", F.col("n"))).cast("long").alias("rows_quarantined"),
     )
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{out}/_summary")
+    return spark.read.parquet(f"{out}/_summary")
 
 
 # ------------------------------------------------------------ SQL restatements

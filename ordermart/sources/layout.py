@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +94,12 @@ def customer_partition_filter(region: str | None, segment: str | None = None) ->
     return cond
 
 
+# About 128 MB of lines in Parquet.
+LINES_PER_BUCKET = 8_000_000
+
+
 def write_lines_bucketed(
-    items: DataFrame, path: str, table_name: str, buckets: int = 64
+    items: DataFrame, path: str, table_name: str, buckets: int | None = None
 ) -> None:
     """Lines bucketed and sorted by order_id, as an external catalog table.
 
@@ -101,7 +107,9 @@ def write_lines_bucketed(
     as bucketing) makes each task write exactly one bucket file instead of a
     file per bucket per task. All lines of one order share a bucket, which is
     the point of the layout: joins to orders on order_id need no shuffle.
+    Unless given, the bucket count follows the number of lines.
     """
+    buckets = buckets or max(8, math.ceil(items.count() / LINES_PER_BUCKET))
     (
         items.repartition(buckets, "order_id")
         .write.mode("overwrite")
@@ -150,7 +158,7 @@ def read_report(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_layout(t, path: str, lines_table: str, buckets: int = 64) -> dict[str, str]:
+def write_layout(t, path: str, lines_table: str, buckets: int | None = None) -> dict[str, str]:
     """Write all three layouts below ``path``; returns the folder of each table.
 
     ``t`` is a ``RetailTables`` bundle; ``lines_table`` names the bucketed

@@ -9,6 +9,7 @@ restarted task or driver finds the files. The rule is the same for every master.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,13 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ordermart/{job}/{uuid.uuid4().hex}"
 
 
+def result_path(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job``'s results for the tables below ``source``: the same in every run."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints").rstrip("/")
+    return f"{root}/ordermart/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and forget its plan.
 

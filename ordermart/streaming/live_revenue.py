@@ -2,17 +2,19 @@
 
 Orders arrive as files in a landing folder (in arrival order); order lines
 are a static table. The lines are first reduced to one row per order
-(line rows and exact revenue) and written once, so each micro-batch joins its
-new orders to one row per order instead of to every line. The stream then
-keeps a per-month running aggregate in Spark's checkpointed state store.
-
-* No watermark: an order arriving late by any amount still updates its own
-  month. The state holds one row per calendar month, so it stays small.
-* Output mode ``complete``: every micro-batch rewrites the (small) monthly
-  table in full, so the written table after each batch is exact and a
-  re-run batch simply rewrites it.
-* Offsets and state live in the checkpoint folder: after a stop, the query
-  resumes from the last committed batch without loss or double counting.
+(line rows and exact revenue) and written once, in a folder per range of
+order ids.
+
+* Each micro-batch writes its own orders and reads them back before the join.
+  Spark then knows how few they are and opens only the folders of line totals
+  in which they fall (dynamic partition pruning, which a streaming side does
+  not get).
+* The batch's monthly sums go to a folder of their own, and readers add the
+  folders up. Nothing that other batches wrote is touched, a repeated batch
+  replaces its own sums, and an order arriving late by any amount still counts
+  in its own month.
+* Offsets live in the checkpoint folder: after a stop, the query resumes from
+  the last committed batch without loss or double counting.
 """
 
 from __future__ import annotations
@@ -47,15 +49,11 @@ def write_line_totals(items: DataFrame, path: str, width: int = ORDER_BUCKET_WID
     return items.sparkSession.read.parquet(path)
 
 
-def monthly_revenue_stream(
-    orders: DataFrame, line_totals: DataFrame, width: int = ORDER_BUCKET_WIDTH
-) -> DataFrame:
-    """The streaming aggregate: completed orders joined to their line totals, per month."""
-    completed = completed_orders(orders).select(
-        order_bucket(width=width).alias("order_bucket"), "order_id", E.month_label("order_date").alias("month")
-    )
+def monthly_revenue(orders: DataFrame, line_totals: DataFrame) -> DataFrame:
+    """Completed orders (order_bucket, order_id, status, month) with their line totals, per month."""
     return (
-        completed.join(line_totals, ["order_bucket", "order_id"])
+        completed_orders(orders)
+        .join(line_totals, ["order_bucket", "order_id"])
         .groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -65,6 +63,13 @@ def monthly_revenue_stream(
     )
 
 
+def order_keys(orders: DataFrame, width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+    """What the monthly revenue needs to know of each order."""
+    return orders.select(
+        order_bucket(width=width).alias("order_bucket"), "order_id", "status", E.month_label("order_date").alias("month")
+    )
+
+
 def start_live_revenue(
     spark: SparkSession,
     landing: str,
@@ -76,7 +81,7 @@ def start_live_revenue(
     processing_time: str | None = None,
     width: int = ORDER_BUCKET_WIDTH,
 ) -> StreamingQuery:
-    """Start the stream from ``landing``; every batch rewrites ``output``.
+    """Start the stream from ``landing``; every batch adds its sums below ``output``.
 
     ``width`` is the bucket width with which ``line_totals`` was written.
     """
@@ -86,16 +91,12 @@ def start_live_revenue(
     orders = reader.parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("month", "orders", "lines", "net_revenue").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(output)
-
-    writer = (
-        monthly_revenue_stream(orders, line_totals, width)
-        .writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+        arrived = f"{output}/_arrived"
+        order_keys(batch, width).write.mode("overwrite").parquet(arrived)
+        sums = monthly_revenue(batch.sparkSession.read.parquet(arrived), line_totals)
+        sums.coalesce(1).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = orders.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -104,8 +105,16 @@ def start_live_revenue(
 
 
 def read_live_revenue(spark: SparkSession, output: str) -> DataFrame:
-    """The monthly table as last written by the stream."""
-    return spark.read.parquet(output)
+    """The monthly table of all batches so far."""
+    return (
+        spark.read.parquet(output)
+        .groupBy("month")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("lines").alias("lines"),
+            F.sum("net_revenue").cast(E.MONEY).alias("net_revenue"),
+        )
+    )
 
 
 def monthly_revenue_batch(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -116,4 +125,4 @@ def monthly_revenue_batch(orders: DataFrame, items: DataFrame) -> DataFrame:
         "line_rows",
         F.coalesce("revenue_sum", F.lit(0)).cast(E.MONEY).alias("revenue"),
     )
-    return monthly_revenue_stream(orders, totals)
+    return monthly_revenue(order_keys(orders), totals)

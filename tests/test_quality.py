@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators import quality as Q
-from ordermart.sources.tables import CUSTOMERS_SCHEMA
 from tests.fixtures import CUSTOMERS, ITEMS, ORDERS, edge_tables, ts
 
 
@@ -97,7 +96,7 @@ def test_apply_defaults_fills_only_nulls_and_is_idempotent(spark):
 
 
 def test_ingest_quarantines_and_cascades(spark, faulty, tmp_path):
-    from ordermart.sources.ingest import ingest_tables
+    from ordermart.sources.ingest import ingest_tables, read_ingested
 
     src = tmp_path / "src"
     for name, df in faulty.as_dict().items():
@@ -107,7 +106,7 @@ def test_ingest_quarantines_and_cascades(spark, faulty, tmp_path):
     for read, loaded, quarantined in summary.values():
         assert read == loaded + quarantined
     quarantine = {
-        name: {r["_key"]: sorted(r["rules"]) for r in spark.read.parquet(f"{out}/quarantine/{name}")
+        name: {r["_key"]: sorted(r["rules"]) for r in read_ingested(spark, out, name, "quarantined")
                .withColumn("_key", F.col({"customers": "customer_id", "store_orders": "order_id", "order_items": "item_id", "products": "product_id"}[name])).collect()}
         for name in ("customers", "store_orders", "order_items", "products")
     }
@@ -119,16 +118,16 @@ def test_ingest_quarantines_and_cascades(spark, faulty, tmp_path):
     assert quarantine["order_items"][21] == ["missing_order"]
     assert quarantine["order_items"][22] == ["missing_product"]
     assert summary["order_items"] == (14, 9, 5)
-    loaded_items = spark.read.parquet(f"{out}/loaded/order_items")
+    loaded_items = read_ingested(spark, out, "order_items")
     assert loaded_items.where("item_id = 1").count() == 1
     # A rerun replaces the output instead of appending.
     again = {r[0]: r[2] for r in ingest_tables(spark, str(src), out).collect()}
     assert again["order_items"] == 9
-    assert spark.read.parquet(f"{out}/loaded/order_items").count() == 9
+    assert read_ingested(spark, out, "order_items").count() == 9
 
 
 def test_shared_exact_email_quarantines_all_holders(spark, tmp_path):
-    from ordermart.sources.ingest import ingest_tables
+    from ordermart.sources.ingest import ingest_tables, read_ingested
 
     customers = CUSTOMERS + [(8, "Hal", "ben@example.com", "west", "basic", dt.date(2023, 1, 1), True, None)]
     t = edge_tables(spark, customers=customers)
@@ -137,9 +136,21 @@ def test_shared_exact_email_quarantines_all_holders(spark, tmp_path):
         df.write.parquet(str(src / f"{name}.parquet"))
     out = str(tmp_path / "out")
     ingest_tables(spark, str(src), out).collect()
-    q = {r["customer_id"]: list(r["rules"]) for r in spark.read.parquet(f"{out}/quarantine/customers").collect()}
+    q = {r["customer_id"]: list(r["rules"]) for r in read_ingested(spark, out, "customers", "quarantined").collect()}
     assert q == {2: ["shared_email"], 8: ["shared_email"]}
     # Orders of customer 2 cascade into quarantine.
-    qo = {r["order_id"] for r in spark.read.parquet(f"{out}/quarantine/store_orders").collect()}
+    qo = {r["order_id"] for r in read_ingested(spark, out, "store_orders", "quarantined").collect()}
     assert qo == {103, 107}
-    assert spark.createDataFrame([], CUSTOMERS_SCHEMA).count() == 0
+
+
+def test_ingest_reruns_share_one_folder(spark, tmp_path):
+    from ordermart.plans.jobs import ingest_retail_tables
+    from ordermart.sources.ingest import read_ingested
+    from ordermart.sources.storage import result_path
+
+    for name, df in edge_tables(spark).as_dict().items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    first = rows(ingest_retail_tables(spark, str(tmp_path)))
+    assert rows(ingest_retail_tables(spark, str(tmp_path))) == first
+    folder = result_path(spark, "ingest", str(tmp_path))
+    assert read_ingested(spark, folder, "products").count() == {r[0]: r[2] for r in first}["products"]

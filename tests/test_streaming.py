@@ -6,7 +6,7 @@ from decimal import Decimal as D
 from ordermart.sources.tables import ORDERS_SCHEMA
 from ordermart.streaming import live_revenue as LR
 from ordermart.streaming import order_dedup as OD
-from tests.fixtures import ITEMS, ORDERS, edge_tables
+from tests.fixtures import ORDERS, edge_tables
 from tests.helpers import diff_rows
 
 
@@ -78,4 +78,18 @@ def test_order_dedup_equals_batch_dedup(spark, tmp_path):
     _run(OD.start_order_dedup(spark, f"{landing}/*", out, ckpt, max_files_per_trigger=2))
     expected = dedup_orders(spark.createDataFrame(rows, ORDERS_SCHEMA))
     assert diff_rows(OD.read_kept_orders(spark, out).collect(), expected.collect()) == []
-    assert ITEMS
+
+
+def test_a_batch_reads_only_the_line_totals_of_its_orders(spark, tmp_path):
+    t = edge_tables(spark)
+    root = str(tmp_path)
+    totals = LR.write_line_totals(t.order_items, f"{root}/totals", width=2)
+    assert totals.select("order_bucket").distinct().count() > 2
+    LR.order_keys(t.orders.where("order_id = 100"), width=2).write.parquet(f"{root}/arrived")
+    sums = LR.monthly_revenue(spark.read.parquet(f"{root}/arrived"), totals)
+    assert "dynamicpruning" in sums._jdf.queryExecution().executedPlan().toString()
+    # The whole stream with that bucket width equals the batch result.
+    _arrive(spark, ORDERS, f"{root}/landing", "a")
+    _run(LR.start_live_revenue(spark, f"{root}/landing/*", totals, f"{root}/monthly", f"{root}/ckpt", width=2))
+    expected = LR.monthly_revenue_batch(t.orders, t.order_items)
+    assert diff_rows(LR.read_live_revenue(spark, f"{root}/monthly").collect(), expected.collect()) == []
