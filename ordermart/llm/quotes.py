@@ -1,11 +1,13 @@
 """Conversations from messages that quote each other.
 
 Mail and forum messages repeat what they answer as quoted lines, one ``>`` per
-level. Stripped of one level, a full quotation is the text of the message that
-was answered, quotations and all; a shortened one still has that message's own
-words. Hashes of both, over normalised text, are joined to the hashes of all
-messages. Replies are then followed up to the message that began it all, and
-every message keeps only its own words.
+level. A reply may quote a message in full, only some of its lines, or several
+messages, with lines of its own in between or a line that names the author. So
+each run of quoted lines, its paragraphs and its lines are hashed separately,
+over normalised text and with one level taken off, and joined to the hashes of
+the same passages of all messages. A passage that few messages hold tells best
+which one was quoted. Replies are then followed up to the message that began it
+all, and every message keeps only its own words.
 """
 
 from __future__ import annotations
@@ -17,32 +19,48 @@ from ordermart.llm.text import lower_ascii
 from ordermart.sources.storage import work_path
 
 
-def _passage(lines: Column) -> Column:
-    """Digest of the lines in lower case with white space evened out; null if nothing is left."""
-    text = F.trim(F.regexp_replace(lower_ascii(F.array_join(lines, " ")), r"\s+", " "))
-    return F.when(text != "", F.sha2(text, 256))
+def _digests(texts: Column) -> Column:
+    """Distinct digests of texts in lower case with white space evened out, without empty ones."""
+    even = F.transform(texts, lambda text: F.trim(F.regexp_replace(lower_ascii(text), r"\s+", " ")))
+    filled = F.array_distinct(F.filter(even, lambda text: text != ""))
+    return F.transform(filled, lambda text: F.unhex(F.substring(F.sha2(text, 256), 1, 32)))
+
+
+def _passages(text: Column) -> Column:
+    """Digests of what a reply to this text may quote.
+
+    These are the text with its quotations, its own words, and each run of own
+    lines, paragraph and line.
+    """
+    own = F.regexp_replace(text, "(?dm)^>.*$", ">")
+    runs = F.split(own, r"(?:^|\n)>(?:\n>)*+(?:\n|\z)")
+    paragraphs = F.flatten(F.transform(runs, lambda run: F.split(run, r"\n\s*\n")))
+    lines = F.flatten(F.transform(runs, lambda run: F.split(run, "\n")))
+    return _digests(F.concat(F.array(text, F.array_join(runs, "\n")), runs, paragraphs, lines))
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
     """Splits messages by quote level.
 
     Returns message_id, own_text (the unquoted lines), quote_depth (the deepest
-    level) and the digests whole, own, answered (the quotation less one level)
-    and answered_own (its first level only).
+    level) and the digests of passages: said (its own) and answered (those of
+    the quotations less one level, together and run by run).
     """
-    lines = F.split(F.coalesce("text", F.lit("")), "\r?\n")
-    quoted = F.filter("lines", lambda line: line.startswith(">"))
-    less = F.transform(quoted, lambda line: F.regexp_replace(line, "^> ?", ""))
-    own = F.filter("lines", lambda line: ~line.startswith(">"))
-    marks = F.transform("lines", lambda line: F.char_length(F.replace(F.regexp_extract(line, "^(> ?)*", 0), F.lit(" "), F.lit(""))))
-    return messages.select("message_id", lines.alias("lines")).select(
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n", "\n")
+    lines = F.split("text", "\n")
+    own = F.filter(lines, lambda line: ~line.startswith(">"))
+    marks = F.transform(lines, lambda line: F.char_length(F.replace(F.regexp_extract(line, "^(> ?)*", 0), F.lit(" "), F.lit(""))))
+    less = lambda quotation: F.regexp_replace(quotation, "(?dm)^> ?", "")
+    quoted = F.array_join(F.filter(lines, lambda line: line.startswith(">")), "\n")
+    runs = F.regexp_extract_all("text", F.lit(r"(?dm)(^>.*(?:\n>.*)*+)"), 1)
+    return messages.select("message_id", text.alias("text")).select(
         "message_id",
         F.trim(F.array_join(own, "\n")).alias("own_text"),
         F.array_max(marks).alias("quote_depth"),
-        _passage(F.col("lines")).alias("whole"),
-        _passage(own).alias("own"),
-        _passage(less).alias("answered"),
-        _passage(F.filter(less, lambda line: ~line.startswith(">"))).alias("answered_own"),
+        _passages(F.col("text")).alias("said"),
+        F.array_distinct(
+            F.flatten(F.transform(F.array_distinct(F.concat(F.array(quoted), runs)), lambda run: _passages(less(run))))
+        ).alias("answered"),
     )
 
 
@@ -51,8 +69,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     message_id grows with time. Returns one row per message, sorted by
     conversation_id (its first message), depth (replies since then) and
-    message_id, with parent_id, quote_depth and own_text. A message answers the
-    earliest one with the quoted text; without an earlier one it begins a
+    message_id, with parent_id, quote_depth and own_text. Each quoted passage
+    stands for the earliest message that holds it. A message answers the one
+    whose passage is held by the fewest messages; among equals, the one with the
+    most passages, then the latest. Without an earlier one it begins a
     conversation. A null text quotes nothing. Rows that repeat a message_id
     count once. Other columns are ignored.
     """
@@ -64,19 +84,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{run}/{name}")
 
     parsed = written(parse_quotes(messages).dropDuplicates(["message_id"]), "parsed")
-    originals = {
-        by: written(parsed.where(F.col(by).isNotNull()).groupBy(by).agg(F.min("message_id").alias(f"by_{by}")), f"by_{by}")
-        for by in ("whole", "own")
-    }
-    linked = (
-        parsed.select("message_id", "answered", "answered_own")
-        .join(originals["whole"], F.col("answered") == F.col("whole"), "left")
-        .join(originals["own"], F.col("answered_own") == F.col("own"), "left")
-    )
-    earlier = lambda by: F.when(F.col(by) < F.col("message_id"), F.col(by))
-    links = written(
-        linked.select("message_id", F.coalesce(earlier("by_whole"), earlier("by_own")).alias("parent_id")), "links"
+    said = parsed.select("message_id", F.explode("said").alias("passage"))
+    holders = said.groupBy("passage").agg(F.min("message_id").alias("first"), F.count("*").alias("holders"))
+    answers = parsed.select("message_id", F.explode("answered").alias("passage")).join(holders, "passage")
+    quoted = answers.where("first < message_id").groupBy("message_id", "first").agg(
+        F.min("holders").alias("holders"), F.count("*").alias("passages")
     )
+    best = F.min_by("first", F.struct("holders", -F.col("passages"), -F.col("first")))
+    parents = quoted.groupBy("message_id").agg(best.alias("parent_id"))
+    links = written(parsed.select("message_id").join(parents, "message_id", "left"), "links")
     # Each round doubles the distance to the ancestor that a message knows.
     known = links.select("message_id", F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
     known, turn = written(known, "top0"), 0

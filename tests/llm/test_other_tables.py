@@ -34,6 +34,19 @@ def test_conversations_from_quotes(spark):
     assert quotes.link_quotes(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def test_conversations_from_partial_quotes(spark):
+    """Made-up messages: replies to one paragraph, to two messages, and with the author's name in the quotation."""
+    rows = [
+        (1, "Hello,\n\nThe red boat\nleaks.\n\nThe blue one sank."), (2, "Hello,\n\nWho has the keys?\n\nAnn"),
+        (3, "> The red  boat leaks.\nSince when?"), (4, "> Hello,\n>\n> Who has the keys?\nNot me."),
+        (5, "> The blue one sank.\nOh no.\n> Who has the keys?\n> Ann\nBob."), (6, "> Ben wrote:\n> Not me.\nNor me."),
+        (7, "> The red boat\nWhich?\n> leaks.\nMuch?"), (8, "\n".join(["> never said"] * 20_000)),
+    ]
+    found = {r.message_id: r for r in quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {i: r.parent_id for i, r in found.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: 4, 7: 1, 8: None}
+    assert {i for i, r in found.items() if r.conversation_id == 2} == {2, 4, 5, 6}
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 16))
