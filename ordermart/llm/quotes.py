@@ -26,17 +26,25 @@ def _digests(texts: Column) -> Column:
     return F.transform(filled, lambda text: F.unhex(F.substring(F.sha2(text, 256), 1, 32)))
 
 
+def _marks(line: Column) -> Column:
+    """The quote level of a line."""
+    return F.char_length(F.replace(F.regexp_extract(line, "^(> ?)*+", 0), F.lit(" "), F.lit("")))
+
+
 def _passages(text: Column) -> Column:
     """Digests of what a reply to this text may quote.
 
-    These are the text with its quotations, its own words, and each run of own
-    lines, paragraph and line.
+    These are the text down to each of its quote levels, as replies may leave out
+    the deeper ones, and each run of own lines, paragraph and line.
     """
+    marked = F.transform(F.split(text, "\n"), lambda line: F.struct(_marks(line).alias("marks"), line.alias("line")))
+    down_to = lambda level: F.array_join(F.filter(marked, lambda line: line.marks <= level).line, "\n")
+    levels = F.transform(F.array_distinct(marked.marks), down_to)
     own = F.regexp_replace(text, "(?dm)^>.*$", ">")
     runs = F.split(own, r"(?:^|\n)>(?:\n>)*+(?:\n|\z)")
     paragraphs = F.flatten(F.transform(runs, lambda run: F.split(run, r"\n\s*\n")))
     lines = F.flatten(F.transform(runs, lambda run: F.split(run, "\n")))
-    return _digests(F.concat(F.array(text, F.array_join(runs, "\n")), runs, paragraphs, lines))
+    return _digests(F.concat(levels, F.array(F.array_join(runs, "\n")), runs, paragraphs, lines))
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
@@ -49,14 +57,13 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n", "\n")
     lines = F.split("text", "\n")
     own = F.filter(lines, lambda line: ~line.startswith(">"))
-    marks = F.transform(lines, lambda line: F.char_length(F.replace(F.regexp_extract(line, "^(> ?)*", 0), F.lit(" "), F.lit(""))))
     less = lambda quotation: F.regexp_replace(quotation, "(?dm)^> ?", "")
     quoted = F.array_join(F.filter(lines, lambda line: line.startswith(">")), "\n")
     runs = F.regexp_extract_all("text", F.lit(r"(?dm)(^>.*(?:\n>.*)*+)"), 1)
     return messages.select("message_id", text.alias("text")).select(
         "message_id",
         F.trim(F.array_join(own, "\n")).alias("own_text"),
-        F.array_max(marks).alias("quote_depth"),
+        F.array_max(F.transform(lines, _marks)).alias("quote_depth"),
         _passages(F.col("text")).alias("said"),
         F.array_distinct(
             F.flatten(F.transform(F.array_distinct(F.concat(F.array(quoted), runs)), lambda run: _passages(less(run))))

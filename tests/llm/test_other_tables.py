@@ -47,6 +47,18 @@ def test_conversations_from_partial_quotes(spark):
     assert {i for i, r in found.items() if r.conversation_id == 2} == {2, 4, 5, 6}
 
 
+def test_short_replies_are_told_apart_by_what_they_quote(spark):
+    """Made-up conversations of the same short replies, which quote no more than two levels."""
+    said = [[f"Can you come to {c}?", f"Yes, at {c}.", "Thanks.", "Sure."] for c in range(3)]
+    quote = lambda text, level: "> " * level + text + "\n"
+    rows = [
+        (10 * c + i, "".join(quote(texts[i - back], back) for back in (2, 1) if i >= back) + text)
+        for c, texts in enumerate(said) for i, text in enumerate(texts)
+    ]
+    found = quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {i: i - 1 if i % 10 else None for i, _ in rows}
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 16))
