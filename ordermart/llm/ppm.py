@@ -7,9 +7,10 @@ shorter context, leaving out the bytes that the longer one has already ruled
 out (symbol exclusion), down to all remaining bytes being equally likely.
 
 Counting runs over all training texts: tasks count the grams of their texts and
-Spark adds them up. Scoring needs the trie in every task, so its size has a
-bound: if there are more grams, the rarest are left out, at all orders alike,
-and their bytes are predicted from shorter contexts.
+Spark adds them up. As long as all grams fit, every task gets the whole trie. If
+there are more, tasks get the probabilities of the most frequent grams only, and
+the other grams of the texts are joined to the full table of counts, so that
+scores are the same either way.
 
 Texts are taken as their words in lower case (A-Z), with one space between
 them and one end mark after the last.
@@ -17,7 +18,7 @@ them and one end mark after the last.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -81,6 +82,25 @@ def _found(table: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> list[np.
     return [np.where(there, v[at], 0) for v in values]
 
 
+def code_lengths(size: int, orders: int, counts: Callable[[int, np.ndarray], list[np.ndarray]]) -> np.ndarray:
+    """log10 of the probabilities of ``size`` grams.
+
+    ``counts`` gives, for a context length and the numbers of some grams, each
+    one's count and its context's total, distinct and shorter (see Order).
+    """
+    result, open_ = np.zeros(size), np.arange(size)
+    ruled_out, their_count = np.zeros(size), np.zeros(size)
+    for length in range(orders - 1, -1, -1):
+        count, total, distinct, shorter = counts(length, open_)
+        left, new = total - their_count, distinct - ruled_out
+        seen, escapes = count > 0, (count == 0) & (left > 0)
+        result[open_[seen]] += np.log10((count[seen] - 0.5) / left[seen])
+        result[open_[escapes]] += np.log10(new[escapes] / (2 * left[escapes]))
+        open_, ruled_out, their_count = open_[~seen], distinct[~seen], shorter[~seen]
+    result[open_] -= np.log10(SYMBOLS - ruled_out)
+    return result
+
+
 class Trie:
     """Counts by context length, and the code lengths that follow from them."""
 
@@ -101,26 +121,30 @@ class Trie:
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's last byte after the bytes before it."""
-        result, open_ = np.zeros(len(keys)), np.arange(len(keys))
-        ruled_out, their_count = np.zeros(len(keys)), np.zeros(len(keys))
-        for length in range(len(self.orders) - 1, -1, -1):
+
+        def counts(length: int, rows: np.ndarray) -> list[np.ndarray]:
             order = self.orders[length]
-            gram = keys[open_] & ((1 << 8 * (length + 1)) - 1)
-            (count,) = _found(order.grams, gram, order.counts)
-            total, distinct, shorter = _found(order.contexts, gram >> 8, order.total, order.distinct, order.shorter)
-            left, new = total - their_count, distinct - ruled_out
-            seen, escapes = count > 0, (count == 0) & (left > 0)
-            result[open_[seen]] += np.log10((count[seen] - 0.5) / left[seen])
-            result[open_[escapes]] += np.log10(new[escapes] / (2 * left[escapes]))
-            open_, ruled_out, their_count = open_[~seen], distinct[~seen], shorter[~seen]
-        result[open_] -= np.log10(SYMBOLS - ruled_out)
-        return result
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each whole text and its end."""
-        keys, starts = grams(texts, len(self.orders) - 1)
-        codes, distinct = pd.factorize(keys, sort=True)
-        return np.add.reduceat(self.log10(distinct)[codes], starts) if len(texts) else np.zeros(0)
+            gram = keys[rows] & ((1 << 8 * (length + 1)) - 1)
+            of_context = _found(order.contexts, gram >> 8, order.total, order.distinct, order.shorter)
+            return _found(order.grams, gram, order.counts) + of_context
+
+        return code_lengths(len(keys), len(self.orders), counts)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What log10 gives, and which grams the model leaves open: none."""
+        return self.log10(keys), np.zeros(len(keys), bool)
+
+
+@dataclass
+class Known:
+    """Sorted grams of the greatest length and the log10 of their probabilities; all other grams are left open."""
+
+    grams: np.ndarray
+    logs: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (logs,) = _found(self.grams, keys, self.logs)
+        return logs, ~np.isin(keys, self.grams)
 
 
 def _words(text: str | None) -> bytes:
@@ -154,6 +178,37 @@ def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
     return each.groupBy("length", last_bytes.alias("gram")).agg(F.sum("n").alias("n"))
 
 
+def context_counts(counts: DataFrame) -> DataFrame:
+    """(length, context, total, distinct, shorter) of every context in a table of count_grams; see Order."""
+    last_bytes = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1"))
+    less = counts.select((F.col("length") + 1).alias("length"), F.col("gram").alias("_less"), F.col("n").alias("_n"))
+    return (
+        counts.withColumn("_less", F.when(F.col("length") > 0, last_bytes))
+        .join(less, ["length", "_less"], "left")
+        .groupBy("length", F.shiftright("gram", 8).alias("context"))
+        .agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.coalesce(F.sum("_n"), F.lit(0)).alias("shorter"))
+    )
+
+
+def joined_logs(grams: DataFrame, counts: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
+    """(gram, log): log10 of the probability of distinct grams of the greatest length, from the full tables."""
+    fields = ["n", "total", "distinct", "shorter"]
+    each = grams.select(F.col("gram").alias("whole"), F.explode(F.sequence(F.lit(0), F.lit(order))).alias("length"))
+    each = each.withColumn("gram", F.col("whole").bitwiseAND(F.expr("shiftleft(1L, 8 * (length + 1)) - 1")))
+    each = each.withColumn("context", F.shiftright("gram", 8))
+    found = each.join(counts, ["length", "gram"], "left").join(contexts, ["length", "context"], "left")
+    at = lambda field, length: F.coalesce(F.max(F.when(F.col("length") == length, F.col(field))), F.lit(0)).cast("double")
+    table = found.groupBy("whole").agg(*[at(f, i).alias(f"{f}{i}") for i in range(order + 1) for f in fields])
+
+    def logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]]
+            counts_at = lambda length, rows: [v[rows] for v in values[4 * length : 4 * length + 4]]
+            yield pa.record_batch({"gram": batch.column(0), "log": code_lengths(batch.num_rows, order + 1, counts_at)})
+
+    return table.mapInArrow(logs, "gram long, log double")
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word occurs in the texts."""
 
@@ -176,8 +231,22 @@ class Frequent:
 
 
 class Scorer:
-    def __init__(self, trie: Trie, frequent: Frequent):
-        self.trie, self.frequent = trie, frequent
+    def __init__(self, model: Trie | Known, order: int, frequent: Frequent):
+        self.model, self.order, self.frequent = model, order, frequent
+
+    def _ppm(self, texts: list[bytes]) -> tuple[np.ndarray, pa.ListArray]:
+        """The sum of log10 of the probabilities of each text's grams, and the grams that the model leaves open."""
+        keys, starts = grams(texts, self.order)
+        codes, distinct = pd.factorize(keys, sort=True)
+        logs, left = self.model.look_up(distinct)
+        text_of = np.repeat(np.arange(len(texts)), np.diff([*starts, len(keys)]))
+        open_ = left[codes]
+        pairs, times = np.unique(text_of[open_] * max(len(distinct), 1) + codes[open_], return_counts=True)
+        owner, gram = np.divmod(pairs, max(len(distinct), 1))
+        others = pa.StructArray.from_arrays([pa.array(distinct[gram]), pa.array(times)], ["gram", "n"])
+        ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+        scores = np.add.reduceat(logs[codes], starts) if len(texts) else np.zeros(0)
+        return scores, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others)
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """Each text's PPM score, and the parts of its unigram score: what frequent words add, and the other words."""
@@ -192,15 +261,17 @@ class Scorer:
         others = pa.StructArray.from_arrays([coded.dictionary.take(pa.array(word)), pa.array(times)], ["word", "n"])
         ends = np.searchsorted(owner, np.arange(len(texts) + 1))
         count = lambda of: pa.array(np.bincount(of, minlength=len(texts)))
+        scores, open_grams = self._ppm([_words(t) for t in texts.to_pylist()])
         return pa.StructArray.from_arrays(
             [
-                pa.array(self.trie.score([_words(t) for t in texts.to_pylist()])),
+                pa.array(scores),
+                open_grams,
                 count(text_of),
                 count(text_of[~rare]),
                 pa.array(np.bincount(text_of[~rare], logs, len(texts))),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), others),
             ],
-            ["score", "words", "frequent", "frequent_logs", "others"],
+            ["score", "grams", "words", "frequent", "frequent_logs", "others"],
         )
 
 
@@ -209,7 +280,9 @@ def _scorer(model: Broadcast) -> Scorer:
     return Scorer(*model.value)
 
 
-def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, most_words: int = 300_000) -> DataFrame:
+def score_documents(
+    docs: DataFrame, training: DataFrame, order: int = ORDER, most_words: int = 300_000, most_grams: int = MOST_GRAMS
+) -> DataFrame:
     """Scores every text of ``docs`` by models learnt from all texts of ``training``.
 
     Returns one row per row of ``docs``: doc_id, n_tokens (words and one end),
@@ -218,7 +291,8 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mo
     A null text counts as empty. Other columns are ignored.
 
     The ``most_words`` most frequent words are looked up in each task; all other
-    words, none of which is frequent, are joined to the table of counts.
+    words, none of which is frequent, are joined to the table of counts. So are
+    grams if there are more than ``most_grams``; neither bound changes a score.
     """
     spark = docs.sparkSession
     run = work_path(spark, "ppm")
@@ -227,9 +301,17 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mo
         frame.write.parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
-    learnt = _most_frequent(written(count_grams(training, order), "grams"), MOST_GRAMS).toArrow()
-    length, gram, n = (learnt.column(i).to_numpy() for i in range(3))
-    trie = Trie([(gram[length == i], n[length == i]) for i in range(order + 1)])
+    counts = written(count_grams(training, order), "grams")
+    complete = counts.count() <= most_grams
+    if complete:
+        learnt = counts.toArrow()
+        length, gram, n = (learnt.column(i).to_numpy() for i in range(3))
+        known = Trie([(gram[length == i], n[length == i]) for i in range(order + 1)])
+    else:
+        contexts = written(context_counts(counts), "contexts")
+        frequent = _most_frequent(counts.where(F.col("length") == order), most_grams).select("gram")
+        learnt = joined_logs(frequent, counts, contexts, order).toArrow().sort_by("gram")
+        known = Known(*(learnt.column(i).to_numpy() for i in range(2)))
 
     words = written(count_words(training), "words")
     ends = training.count()
@@ -237,17 +319,23 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mo
     total, distinct = total + ends, distinct + (ends > 0)
     top = _most_frequent(words, most_words).toArrow().combine_chunks()
     top_words = top.column("word").combine_chunks() if top.num_rows else pa.array([], pa.string())
-    model = spark.sparkContext.broadcast((trie, Frequent(top_words, top.column("n").to_numpy())))
+    model = spark.sparkContext.broadcast((known, order, Frequent(top_words, top.column("n").to_numpy())))
 
     def score(texts: pa.Array) -> pa.Array:
         scorer = _scorer(model)
         return pa.concat_arrays([scorer.score(part) for part in parts(texts, 3 << 20)])
 
     shape = (
-        "struct<score: double, words: long, frequent: long, frequent_logs: double, others: array<struct<word: string, n: long>>>"
+        "struct<score: double, grams: array<struct<gram: long, n: long>>, words: long, frequent: long, "
+        "frequent_logs: double, others: array<struct<word: string, n: long>>>"
     )
     scored = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.arrow_udf(score, shape)("text").alias("s"))
     scored = written(scored.select("doc_id", "row", "s.*"), "scored")
+    if not complete:
+        left = scored.select("row", F.explode("grams").alias("g")).select("row", "g.gram", F.col("g.n").alias("times"))
+        logs = written(joined_logs(left.select("gram").distinct(), counts, contexts, order), "logs")
+        more = left.join(logs, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("more"))
+        scored = scored.join(more, "row", "left").withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0)))
     others = scored.select("row", F.explode("others").alias("o")).select("row", "o.word", F.col("o.n").alias("times"))
     others = (
         others.join(words, "word", "left")
@@ -259,7 +347,7 @@ def score_documents(docs: DataFrame, training: DataFrame, order: int = ORDER, mo
     )
     tokens = F.col("words") + 1
     logs = F.col("frequent_logs") + F.coalesce("logs", F.lit(0.0)) + F.log10(F.lit(ends + 0.5))
-    return scored.drop("others").join(others, "row", "left").select(
+    return scored.drop("others", "grams").join(others, "row", "left").select(
         "doc_id",
         tokens.alias("n_tokens"),
         (F.col("frequent") + F.coalesce("known", F.lit(0)) + int(ends > 0)).alias("n_known"),

@@ -151,6 +151,14 @@ def test_ppm_probabilities_add_up_and_scores_cover_all_rows(docs, texts, empty):
     assert ppm.score_documents(docs, empty).count() == len(texts)
 
 
+def test_ppm_scores_do_not_depend_on_what_fits_into_a_task(docs):
+    training = docs.where("doc_id % 5 > 0")
+    whole = {r.doc_id: r.score for r in ppm.score_documents(docs, training).collect()}
+    for most in (0, 500):
+        part = {r.doc_id: r.score for r in ppm.score_documents(docs, training, most_grams=most).collect()}
+        assert part == pytest.approx(whole)
+
+
 def test_forward_backward_matches_all_paths():
     import itertools
 
