@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, language, mixing, near_dedup, ppm, repeats, url_filter, vector_dedup
+from ordermart.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    ppm,
+    repeats,
+    url_filter,
+    vector_dedup,
+    whitening,
+)
 from ordermart.sources.storage import work_path
 
 
@@ -90,3 +102,15 @@ def url_verdicts(spark: SparkSession, path: str) -> DataFrame:
 def near_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more."""
     return vector_dedup.near_vectors(_table(spark, path, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The four leading whitened components of every usable embedding."""
+    found = whitening.whiten(_table(spark, path, "embeddings"), components=4)
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def repeated_lines(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier document holds."""
+    found = line_dedup.drop_repeated_lines(_table(spark, path, "documents"), least=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
