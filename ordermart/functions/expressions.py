@@ -27,6 +27,11 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def money(col: str | Column) -> Column:
+    """An exact amount; null counts as 0."""
+    return F.coalesce(_c(col), F.lit(0)).cast(MONEY)
+
+
 def discount_factor(discount: str | Column = "discount_pct") -> Column:
     """1 - discount / 100 as an exact decimal; null when the discount is null."""
     return F.lit(Decimal("1")) - _c(discount) * F.lit(Decimal("0.01"))

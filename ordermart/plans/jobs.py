@@ -20,6 +20,7 @@ from ordermart.operators import quality as Q
 from ordermart.operators.joins import order_fact_from_lines, order_line_totals
 from ordermart.operators.joins import sales_fact as build_sales_fact
 from ordermart.operators.measures import merge_single_rows
+from ordermart.plans import customers as C
 from ordermart.plans import dashboard as D
 from ordermart.plans import kpis as K
 from ordermart.plans import reports as R
@@ -247,6 +248,13 @@ def layout_write(spark: SparkSession, path: str, out: str | None = None, buckets
     )
 
 
+def customer_order_history(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Every customer's orders in sequence, written so that one customer's lie together; returns them read back."""
+    root = _out(spark, out, "customer_order_history")
+    C.write_customer_history(C.customer_order_history(load_tables(spark, path)), root)
+    return C.read_customer_history(spark, root)
+
+
 # ------------------------------------------------------------ exports
 
 

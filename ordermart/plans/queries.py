@@ -8,15 +8,21 @@ return their summary). Parameters keep the documented defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import quality as Q
 from ordermart.operators import sampling as G
 from ordermart.operators.ids import assign_ids as _assign_ids
+from ordermart.plans import baskets as B
+from ordermart.plans import customers as C
 from ordermart.plans import dashboard as D
 from ordermart.plans import jobs
 from ordermart.plans import kpis as K
+from ordermart.plans import masterdata as M
 from ordermart.plans import reports as R
+from ordermart.plans import revenue as V
 from ordermart.sources.tables import load_tables
 
 # ------------------------------------------------------------ SQL reports
@@ -379,3 +385,56 @@ def late_arrivals(spark: SparkSession, path: str) -> DataFrame:
 def order_status_by_region(spark: SparkSession, path: str) -> DataFrame:
     """Cancellation and return rates per region and year."""
     return R.order_status_by_region(load_tables(spark, path))
+
+
+# ------------------------------------------------------------ customers and baskets
+
+
+def products_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """Every pair of products that share an order, with how much more often than chance."""
+    return B.products_bought_together(load_tables(spark, path))
+
+
+def customer_order_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every customer's orders in sequence with running revenue, written for lookup by customer."""
+    return jobs.customer_order_history(spark, path)
+
+
+def customer_value_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Buyers scored from 1 to 5 on recency, frequency and spending."""
+    return C.customer_value_scores(load_tables(spark, path))
+
+
+def churn_forecast(spark: SparkSession, path: str, cutoff: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """Each active customer's probability to churn in the year after a cutoff day."""
+    return C.churn_forecast(load_tables(spark, path), cutoff)
+
+
+def rolling_year_measures(spark: SparkSession, path: str) -> DataFrame:
+    """Per month: revenue to date in the fiscal year, and revenue, orders and buyers of twelve months."""
+    return V.rolling_year_measures(load_tables(spark, path))
+
+
+def revenue_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """How each month's revenue grew as late orders arrived."""
+    return V.revenue_revisions(load_tables(spark, path))
+
+
+def revenue_reconciliation(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    """From the SQL reports' revenue of a year to that of the KPIs, rule by rule."""
+    return V.revenue_reconciliation(load_tables(spark, path), year)
+
+
+def merge_duplicate_customers(spark: SparkSession, path: str) -> DataFrame:
+    """Accounts that share an email merged into one customer, with their orders."""
+    return M.merge_duplicate_customers(spark, path)
+
+
+def conform_labels(spark: SparkSession, path: str) -> DataFrame:
+    """One spelling per region, segment, category and order status."""
+    return M.conform_labels(spark, path)
+
+
+def derive_active_flag(spark: SparkSession, path: str) -> DataFrame:
+    """Active flags set from churn dates; lists the customers whose flag was wrong."""
+    return M.derive_active_flag(spark, path)

@@ -3,9 +3,12 @@
 import pytest
 
 from ordermart.operators import quality as QS
+from ordermart.plans import baskets as B
+from ordermart.plans import customers as C
 from ordermart.plans import dashboard as D
 from ordermart.plans import kpis as K
 from ordermart.plans import reports as R
+from ordermart.plans import revenue as V
 from tests.helpers import diff_rows
 
 CASES = [
@@ -29,6 +32,12 @@ CASES = [
     ("customer_cohort_retention", lambda t: R.customer_cohort_retention(t), R.CUSTOMER_COHORT_RETENTION_SQL),
     ("late_arrivals", lambda t: R.late_arrivals(t), R.LATE_ARRIVALS_SQL),
     ("order_status_by_region", lambda t: R.order_status_by_region(t), R.ORDER_STATUS_BY_REGION_SQL),
+    ("products_bought_together", lambda t: B.products_bought_together(t), B.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("customer_order_history", lambda t: C.customer_order_history(t), C.CUSTOMER_ORDER_HISTORY_SQL),
+    ("customer_value_scores", lambda t: C.customer_value_scores(t), C.CUSTOMER_VALUE_SCORES_SQL),
+    ("rolling_year_measures", lambda t: V.rolling_year_measures(t), V.ROLLING_YEAR_MEASURES_SQL),
+    ("revenue_revisions", lambda t: V.revenue_revisions(t), V.REVENUE_REVISIONS_SQL),
+    ("revenue_reconciliation", lambda t: V.revenue_reconciliation(t), V.REVENUE_RECONCILIATION_SQL),
     ("sales_fact", lambda t: K.sales_fact(t), K.SALES_FACT_SQL),
     ("order_totals", lambda t: K.order_totals(t), K.ORDER_TOTALS_SQL),
     ("kpi_revenue", lambda t: K.kpi_revenue(t), K.KPI_REVENUE_SQL),
