@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import parts
+from ordermart.llm.workers import kept_model
 
 # The split pattern published with the vocabulary: pieces are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,12 +192,6 @@ def _lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
 
 
-@lru_cache(maxsize=2)
-def _encoder(ranks: Broadcast) -> Encoder:
-    """A Python worker's encoder: it keeps what it has learnt from one task to the next."""
-    return Encoder(ranks.value)
-
-
 def encoding(spark: SparkSession, text: str | Column, path: str | None = None) -> Column:
     """Token ids (array<int>) of each text by the rank file ``path``; a null text has none.
 
@@ -206,7 +201,7 @@ def encoding(spark: SparkSession, text: str | Column, path: str | None = None) -
     ranks = _share(spark, path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks)
+        encoder = kept_model(ranks, Encoder)
         return pa.concat_arrays([encoder.encode(part) for part in parts(texts)])
 
     return F.arrow_udf(encode, "array<int>")(text)
@@ -217,7 +212,7 @@ def decoding(spark: SparkSession, ids: str | Column, path: str | None = None) ->
     ranks = _share(spark, path)
 
     def decode(tokens: pa.Array) -> pa.Array:
-        return _encoder(ranks).decode(tokens)
+        return kept_model(ranks, Encoder).decode(tokens)
 
     return F.arrow_udf(decode, "binary")(ids)
 

@@ -20,17 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import parts, split_words
+from ordermart.llm.workers import kept_model
 from ordermart.sources.storage import work_path
 
 ORDER = 5
@@ -275,11 +274,6 @@ class Scorer:
         )
 
 
-@lru_cache(maxsize=2)
-def _scorer(model: Broadcast) -> Scorer:
-    return Scorer(*model.value)
-
-
 def score_documents(
     docs: DataFrame, training: DataFrame, order: int = ORDER, most_words: int = 300_000, most_grams: int = MOST_GRAMS
 ) -> DataFrame:
@@ -322,7 +316,7 @@ def score_documents(
     model = spark.sparkContext.broadcast((known, order, Frequent(top_words, top.column("n").to_numpy())))
 
     def score(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(model)
+        scorer = kept_model(model, lambda parts: Scorer(*parts))
         return pa.concat_arrays([scorer.score(part) for part in parts(texts, 3 << 20)])
 
     shape = (

@@ -165,7 +165,7 @@ def test_forward_backward_matches_all_paths():
     import numpy as np
 
     draw = np.random.default_rng(2)
-    model = language.Model(["a", "b"], np.zeros((1, 2)), draw.normal(size=(2, 2)), draw.normal(size=2))
+    model = language.Model(["a", "b"], np.zeros((1, 2)), draw.normal(size=(2, 2)), draw.normal(size=2), np.zeros((1, 2)), {})
     scores = draw.normal(size=(4, 2))
     found, _, likelihood = language.forward_backward(model, scores, np.array([4]))
     weight = np.zeros((4, 2))
@@ -187,5 +187,14 @@ def test_language_of_held_out_texts(spark, empty):
     model = language.train(docs.where("doc_id < 80"))
     found = {r.doc_id: r.p for r in docs.select("doc_id", language.predicting(docs, model).alias("p")).collect()}
     assert all(found[i].lang == ("ab" if i % 2 else "mn") and 0.5 < found[i].score <= 1 for i in range(80, 120))
-    assert found[900] == found[901] == ("und", 0.0)
+    assert found[900] == found[901] == ("und", 0.0, 0.0)
     assert language.keep_identified(docs).count() == 120 and language.keep_identified(empty).count() == 0
+
+
+@pytest.mark.parametrize("hidden", ["de", "fr"])
+def test_texts_in_an_unlabelled_language_are_rejected(spark, sf001, hidden):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL AND text RLIKE '[a-z]'")
+    unlabelled = docs.withColumn("truth", F.col("lang")).withColumn("lang", F.expr(f"nullif(lang, '{hidden}')"))
+    total, kept = (dict(rows.groupBy("truth").count().collect()) for rows in (unlabelled, language.keep_identified(unlabelled)))
+    assert kept.pop(hidden, 0) <= 0.1 * total.pop(hidden)
+    assert all(kept[truth] >= 0.99 * n for truth, n in total.items())
