@@ -11,7 +11,8 @@ No group is ever expanded into all its pairs. Equal sets first become one
 document. In each band's group, everyone is then compared with the smallest
 document only. What is still not connected to that one's component afterwards
 is compared with the group's members in other components, which completes the
-search: a pair within one component adds nothing to the result.
+search: a pair within one component adds nothing to the result. Similar documents
+share several bands and are compared in the first of them only.
 """
 
 from __future__ import annotations
@@ -152,18 +153,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     first = written(sets.groupBy("same_set").agg(F.min("doc_id").alias("first")), "first")
     single = sets.join(first, (F.col("doc_id") == F.col("first")) & (sets.same_set == first.same_set), "left_semi")
     single = single.dropDuplicates(["doc_id"])
-    keys = single.select("doc_id", F.explode("bands").alias("band"))
+    keys = single.select("doc_id", F.posexplode("bands").alias("nth", "band"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     members = written(keys.join(shared.select("band", "least"), "band"), "members")
     ids = members.select("doc_id").distinct()
     texts = written(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-    sketches = written(single.select("doc_id", "sketch").join(ids, "doc_id", "left_semi"), "sketches")
+    sketches = written(single.select("doc_id", "sketch", "bands").join(ids, "doc_id", "left_semi"), "sketches")
 
     limit = most_differing_bits(percent / 100)
     differing = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
 
     def likely(pairs: DataFrame) -> DataFrame:
-        a, b = (sketches.toDF(side, f"sketch_{side}") for side in "ab")
+        a, b = (sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
         return pairs.join(a, "a").join(b, "b").where(differing <= limit).select("a", "b")
 
     to_least = members.where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
@@ -172,15 +173,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Members of a band's group outside the component of its smallest document.
     part = found.toDF("doc_id", "part")
-    placed = members.join(part, "doc_id", "left").select("band", "doc_id", F.coalesce("part", "doc_id").alias("part"))
+    placed = members.join(part, "doc_id", "left").select("band", "nth", "doc_id", F.coalesce("part", "doc_id").alias("part"))
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     placed = written(placed.join(mixed.select("band", "low"), "band").join(sketches, "doc_id"), "placed")
-    outside = placed.where("part <> low").select("band", F.col("doc_id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"))
-    others = placed.select("band", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("sketch").alias("sketch_b"))
+    side = lambda rows, n: rows.select("band", *[F.col(c).alias(f"{c}_{n}") for c in ("nth", "doc_id", "part", "sketch", "bands")])
+    earlier = [F.slice(f"bands_{n}", F.lit(1), F.col("nth_a")) for n in "ab"]
     across = (
-        outside.join(others, "band")
-        .where((F.col("part_b") < F.col("part_a")) & (differing <= limit))
-        .select("a", "b")
+        side(placed.where("part <> low"), "a")
+        .join(side(placed, "b"), "band")
+        .where((F.col("part_b") < F.col("part_a")) & (differing <= limit) & ~F.arrays_overlap(*earlier))
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
         .join(to_least, ["a", "b"], "left_anti")
     )
