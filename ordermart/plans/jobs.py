@@ -13,6 +13,8 @@ so a lost executor re-runs only the last step.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,11 +211,14 @@ def dashboard_refresh(
 def layout_write(spark: SparkSession, path: str, out: str | None = None, buckets: int | None = None) -> DataFrame:
     """Write orders by year, customers by region and segment, lines by order_id.
 
-    Returns table_name, rows_written, rows_read_back and partitions.
+    The lines' catalog table is named after the output folder, so that layouts in
+    different folders stand side by side. Without ``out``, a rerun on the same
+    input replaces the output of the last run. Returns table_name, rows_written,
+    rows_read_back and partitions.
     """
-    root = _out(spark, out, "layout_write")
+    root = (out or result_path(spark, "layout_write", path)).rstrip("/")
     t = load_tables(spark, path)
-    table_name = "ordermart_order_items"
+    table_name = f"ordermart_order_items_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
     folders = L.write_layout(t, root, table_name, buckets)
 
     orders_back = spark.read.parquet(folders["store_orders"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +67,8 @@ TABLE_SCHEMAS = {
     "order_items": ORDER_ITEMS_SCHEMA,
 }
 
-# Other spellings of the same columns in older exports.
+# Other names of the same tables and columns in older exports.
+TABLE_ALIASES = {"order_items": "items"}
 COLUMN_ALIASES = {"customers": {"reg_date": "registration_dt"}}
 
 
@@ -127,8 +129,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one stored table ``<path>/<table>.parquet`` with declared types."""
-    return conform(spark.read.parquet(f"{path.rstrip('/')}/{table}.parquet"), table)
+    """Read one stored table ``<path>/<table>.parquet``, or its alias if there is none, with declared types."""
+    root = path.rstrip("/")
+    try:
+        stored = spark.read.parquet(f"{root}/{table}.parquet")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND" or table not in TABLE_ALIASES:
+            raise
+        stored = spark.read.parquet(f"{root}/{TABLE_ALIASES[table]}.parquet")
+    return conform(stored, table)
 
 
 def load_tables(spark: SparkSession, path: str) -> RetailTables:

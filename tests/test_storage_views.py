@@ -49,3 +49,13 @@ def test_monthly_view_is_queryable_by_name(spark, sf001):
 
     rows = Q.monthly_revenue_view(spark, sf001).count()
     assert spark.sql("SELECT count(*) FROM monthly_revenue_view").first()[0] == rows
+
+
+def test_lines_may_be_stored_under_their_other_name(spark, tables):
+    from ordermart.sources.storage import work_path
+    from ordermart.sources.tables import load_tables
+
+    root = work_path(spark, "test_alias")
+    for name, frame in tables.as_dict().items():
+        frame.limit(20).write.parquet(f"{root}/{'items' if name == 'order_items' else name}.parquet")
+    assert load_tables(spark, root).order_items.count() == 20
