@@ -7,10 +7,11 @@ shorter context, leaving out the bytes that the longer one has already ruled
 out (symbol exclusion), down to all remaining bytes being equally likely.
 
 Counting runs over all training texts: tasks count the grams of their texts and
-Spark adds them up. As long as all grams fit, every task gets the whole trie. If
-there are more, tasks get the probabilities of the most frequent grams only, and
-the other grams of the texts are joined to the full table of counts, so that
-scores are the same either way.
+Spark adds them up. The trie is split by the last ``SHARED`` bytes of a context:
+all longer contexts that end in them lie in one partition, and the shorter ones,
+of which there are few, are given to every task. So each gram finds its
+probability in a single pass over its partition. The most frequent grams are
+looked up where texts are read; the others are joined to their probabilities.
 
 Texts are taken as their words in lower case (A-Z), with one space between
 them and one end mark after the last.
@@ -25,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,9 @@ from ordermart.llm.workers import kept_model
 from ordermart.sources.storage import work_path
 
 ORDER = 5
-MOST_GRAMS = 2_000_000
+SHARED = 3
+MOST_GRAMS = 1 << 19
+BLOCK = 1 << 19
 END = b"\n"
 SYMBOLS = 256
 
@@ -103,9 +107,9 @@ def code_lengths(size: int, orders: int, counts: Callable[[int, np.ndarray], lis
 class Trie:
     """Counts by context length, and the code lengths that follow from them."""
 
-    def __init__(self, by_length: list[tuple[np.ndarray, np.ndarray]]):
-        """Takes, for contexts of 0, 1, ... bytes, the grams and their counts."""
-        self.orders: list[Order] = []
+    def __init__(self, by_length: list[tuple[np.ndarray, np.ndarray]], orders: list[Order] | None = None):
+        """Takes, for contexts of 0, 1, ... bytes, the grams and their counts; or for those longer than ``orders``."""
+        self.orders: list[Order] = list(orders or [])
         for keys, counts in by_length:
             sort = np.argsort(keys)
             keys, counts = keys[sort], counts[sort].astype(np.float64)
@@ -129,21 +133,27 @@ class Trie:
 
         return code_lengths(len(keys), len(self.orders), counts)
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What log10 gives, and which grams the model leaves open: none."""
-        return self.log10(keys), np.zeros(len(keys), bool)
+
+def by_length(keys: np.ndarray, counts: np.ndarray, lengths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct grams with contexts of the given lengths in which longer ones end, and their counts."""
+    found = []
+    for length in lengths:
+        codes, ends = pd.factorize(keys & ((1 << 8 * (length + 1)) - 1))
+        found.append((ends, np.bincount(codes, counts, len(ends))))
+    return found
 
 
 @dataclass
 class Known:
-    """Sorted grams of the greatest length and the log10 of their probabilities; all other grams are left open."""
+    """Sorted grams and the log10 of their probabilities; all other grams are left open."""
 
     grams: np.ndarray
     logs: np.ndarray
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 of the probability of each gram, and which grams are left open."""
         (logs,) = _found(self.grams, keys, self.logs)
-        return logs, ~np.isin(keys, self.grams)
+        return logs, logs == 0  # no byte is certain
 
 
 def _words(text: str | None) -> bytes:
@@ -163,7 +173,7 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """(length, gram, n): how often each gram occurs in the texts, for contexts of 0 to ``order`` bytes."""
+    """(gram, n): how often each byte follows each context of ``order`` bytes in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,41 +181,50 @@ def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 codes, keys = pd.factorize(grams([_words(t) for t in part.to_pylist()], order)[0])
                 yield pa.record_batch({"gram": keys, "n": np.bincount(codes, minlength=len(keys))})
 
-    longest = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    each = longest.select("n", "gram", F.explode(F.sequence(F.lit(0), F.lit(order))).alias("length"))
-    last_bytes = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * (length + 1)) - 1"))
-    return each.groupBy("length", last_bytes.alias("gram")).agg(F.sum("n").alias("n"))
-
-
-def context_counts(counts: DataFrame) -> DataFrame:
-    """(length, context, total, distinct, shorter) of every context in a table of count_grams; see Order."""
-    last_bytes = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1"))
-    less = counts.select((F.col("length") + 1).alias("length"), F.col("gram").alias("_less"), F.col("n").alias("_n"))
-    return (
-        counts.withColumn("_less", F.when(F.col("length") > 0, last_bytes))
-        .join(less, ["length", "_less"], "left")
-        .groupBy("length", F.shiftright("gram", 8).alias("context"))
-        .agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.coalesce(F.sum("_n"), F.lit(0)).alias("shorter"))
-    )
+    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def joined_logs(grams: DataFrame, counts: DataFrame, contexts: DataFrame, order: int) -> DataFrame:
-    """(gram, log): log10 of the probability of distinct grams of the greatest length, from the full tables."""
-    fields = ["n", "total", "distinct", "shorter"]
-    each = grams.select(F.col("gram").alias("whole"), F.explode(F.sequence(F.lit(0), F.lit(order))).alias("length"))
-    each = each.withColumn("gram", F.col("whole").bitwiseAND(F.expr("shiftleft(1L, 8 * (length + 1)) - 1")))
-    each = each.withColumn("context", F.shiftright("gram", 8))
-    found = each.join(counts, ["length", "gram"], "left").join(contexts, ["length", "context"], "left")
-    at = lambda field, length: F.coalesce(F.max(F.when(F.col("length") == length, F.col(field))), F.lit(0)).cast("double")
-    table = found.groupBy("whole").agg(*[at(f, i).alias(f"{f}{i}") for i in range(order + 1) for f in fields])
+def shared_orders(counts: DataFrame, order: int = ORDER) -> list[Order]:
+    """The trie's part with contexts shorter than ``SHARED`` bytes: 256 ** SHARED grams at most."""
+    lengths = range(min(SHARED, order + 1))
+    last_bytes = F.col("gram").bitwiseAND(F.lit((1 << 8 * len(lengths)) - 1))
+    short = counts.groupBy(last_bytes.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    return Trie(by_length(short.column("gram").to_numpy(), short.column("n").to_numpy(), lengths)).orders
 
-    def logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns[1:]]
-            counts_at = lambda length, rows: [v[rows] for v in values[4 * length : 4 * length + 4]]
-            yield pa.record_batch({"gram": batch.column(0), "log": code_lengths(batch.num_rows, order + 1, counts_at)})
 
-    return table.mapInArrow(logs, "gram long, log double")
+def gram_logs(asked: DataFrame, counts: DataFrame, shared: Broadcast, order: int = ORDER) -> DataFrame:
+    """(gram, log): log10 of the probability of distinct grams.
+
+    Asked and counted grams meet in the partition of their last ``SHARED`` bytes
+    of context. These are distinct grams, so even the most frequent such bytes
+    have no more of them than there are contexts around them.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def logs(rows: np.ndarray) -> pa.RecordBatch:
+            learnt = rows[1] > 0
+            trie = Trie(by_length(rows[0, learnt], rows[1, learnt], range(len(shared.value), order + 1)), shared.value)
+            wanted = rows[0, ~learnt]
+            return pa.record_batch({"gram": wanted, "log": trie.log10(wanted)})
+
+        held, size = [], 0
+        for batch in batches:
+            held.append(np.stack([batch.column(name).to_numpy() for name in ("gram", "n")]))
+            size += batch.num_rows
+            if size >= BLOCK:
+                rows = np.concatenate(held, axis=1)
+                context = (rows[0] >> 8) & ((1 << 8 * SHARED) - 1)
+                whole = np.searchsorted(context, context[-1])  # the last context may go on in the next batch
+                if whole:
+                    yield logs(rows[:, :whole])
+                held = [rows[:, whole:]]
+                size = len(rows[0]) - whole
+        if held:
+            yield logs(np.concatenate(held, axis=1))
+
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    rows = counts.select("gram", "n").union(asked.select("gram", F.lit(0).cast("long"))).withColumn("context", context)
+    return rows.repartition("context").sortWithinPartitions("context").mapInArrow(find, "gram long, log double")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -230,7 +249,7 @@ class Frequent:
 
 
 class Scorer:
-    def __init__(self, model: Trie | Known, order: int, frequent: Frequent):
+    def __init__(self, model: Known, order: int, frequent: Frequent):
         self.model, self.order, self.frequent = model, order, frequent
 
     def _ppm(self, texts: list[bytes]) -> tuple[np.ndarray, pa.ListArray]:
@@ -284,9 +303,9 @@ def score_documents(
     (log10 probability by the tokens' smoothed frequencies) and score (by PPM).
     A null text counts as empty. Other columns are ignored.
 
-    The ``most_words`` most frequent words are looked up in each task; all other
-    words, none of which is frequent, are joined to the table of counts. So are
-    grams if there are more than ``most_grams``; neither bound changes a score.
+    The ``most_words`` most frequent words and the ``most_grams`` most frequent
+    grams are looked up in each task; all others, none of which is frequent, are
+    joined to their counts or probabilities. Neither bound changes a score.
     """
     spark = docs.sparkSession
     run = work_path(spark, "ppm")
@@ -296,16 +315,9 @@ def score_documents(
         return spark.read.parquet(f"{run}/{name}")
 
     counts = written(count_grams(training, order), "grams")
-    complete = counts.count() <= most_grams
-    if complete:
-        learnt = counts.toArrow()
-        length, gram, n = (learnt.column(i).to_numpy() for i in range(3))
-        known = Trie([(gram[length == i], n[length == i]) for i in range(order + 1)])
-    else:
-        contexts = written(context_counts(counts), "contexts")
-        frequent = _most_frequent(counts.where(F.col("length") == order), most_grams).select("gram")
-        learnt = joined_logs(frequent, counts, contexts, order).toArrow().sort_by("gram")
-        known = Known(*(learnt.column(i).to_numpy() for i in range(2)))
+    shared = spark.sparkContext.broadcast(shared_orders(counts, order))
+    learnt = gram_logs(_most_frequent(counts, most_grams), counts, shared, order).toArrow().sort_by("gram")
+    known = Known(*(learnt.column(i).to_numpy() for i in range(2)))
 
     words = written(count_words(training), "words")
     ends = training.count()
@@ -325,11 +337,10 @@ def score_documents(
     )
     scored = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.arrow_udf(score, shape)("text").alias("s"))
     scored = written(scored.select("doc_id", "row", "s.*"), "scored")
-    if not complete:
-        left = scored.select("row", F.explode("grams").alias("g")).select("row", "g.gram", F.col("g.n").alias("times"))
-        logs = written(joined_logs(left.select("gram").distinct(), counts, contexts, order), "logs")
-        more = left.join(logs, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("more"))
-        scored = scored.join(more, "row", "left").withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0)))
+    left = scored.select("row", F.explode("grams").alias("g")).select("row", "g.gram", F.col("g.n").alias("times"))
+    logs = written(gram_logs(left.select("gram").distinct(), counts, shared, order), "logs")
+    more = left.join(logs, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("more"))
+    scored = scored.join(more, "row", "left").withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0)))
     others = scored.select("row", F.explode("others").alias("o")).select("row", "o.word", F.col("o.n").alias("times"))
     others = (
         others.join(words, "word", "left")

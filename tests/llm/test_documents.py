@@ -1,8 +1,10 @@
 """Document operators against plain restatements, on small rows made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,27 +138,53 @@ def test_ppm_probabilities_add_up_and_scores_cover_all_rows(docs, texts, empty):
 
     learnt = [lower(t) for t in texts.values()][:50]
     keys, times = np.unique(ppm.grams(learnt, 2)[0], return_counts=True)
-    by_length = []
-    for length in range(3):
-        short, place = np.unique(keys & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
-        by_length.append((short, np.bincount(place, times)))
-    trie = ppm.Trie(by_length)
+    trie = ppm.Trie(ppm.by_length(keys, times, range(3)))
     for context in (b"ab", b"\n\n", b"zz", b" a"):
         every = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
         assert (10 ** trie.log10(every)).sum() == pytest.approx(1)
     rows = {r.doc_id: r for r in ppm.score_documents(docs, docs.where("doc_id % 5 > 0"), most_words=50).collect()}
     known = {w for i, t in texts.items() if i % 5 for w in lower(t).split()}
     assert all(r.n_known == 1 + sum(w in known for w in lower(texts[i]).split()) for i, r in rows.items())
-    assert len(rows) == len(texts) and all(r.score < 0 and r.base_score < 0 for r in rows.values())
+    assert len(rows) == len(texts)
+    counts = Counter(w for i, t in texts.items() if i % 5 for w in [*lower(t).split(), None])
+    total = sum(counts.values())
+    for i, row in rows.items():
+        tokens = [*lower(texts[i]).split(), None]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in tokens)
+        assert (row.n_tokens, row.train_tokens) == (len(tokens), total) and row.base_score == pytest.approx(base)
     assert ppm.score_documents(docs, empty).count() == len(texts)
 
 
-def test_ppm_scores_do_not_depend_on_what_fits_into_a_task(docs):
-    training = docs.where("doc_id % 5 > 0")
-    whole = {r.doc_id: r.score for r in ppm.score_documents(docs, training).collect()}
-    for most in (0, 500):
-        part = {r.doc_id: r.score for r in ppm.score_documents(docs, training, most_grams=most).collect()}
-        assert part == pytest.approx(whole)
+def plain_ppm(text, follows, order):
+    """log10 of a text's probability, byte by byte from nested counts."""
+    text, score = b"\n" * order + text + b"\n", 0.0
+    for at in range(order, len(text)):
+        ruled_out = set()
+        for length in range(order, -1, -1):
+            seen = follows.get(text[at - length : at], {})
+            left = {byte: n for byte, n in seen.items() if byte not in ruled_out}
+            if text[at] in left:
+                score += math.log10((left[text[at]] - 0.5) / sum(left.values()))
+                break
+            if left:
+                score += math.log10(len(left) / (2 * sum(left.values())))
+            ruled_out |= set(seen)
+        else:
+            score -= math.log10(256 - len(ruled_out))
+    return score
+
+
+@pytest.mark.parametrize("most", [0, 500, 1 << 19])
+def test_ppm_scores_match_nested_counts_whatever_fits_into_a_task(docs, texts, most):
+    words = {i: b" ".join(lower(t).split()) for i, t in texts.items()}
+    follows = {}
+    for i, text in words.items():
+        text = b"\n" * 5 + text + b"\n"
+        for at in range(5, len(text) if i % 5 else 0):
+            for length in range(6):
+                follows.setdefault(text[at - length : at], Counter())[text[at]] += 1
+    for row in ppm.score_documents(docs, docs.where("doc_id % 5 > 0"), most_grams=most).collect():
+        assert row.score == pytest.approx(plain_ppm(words[row.doc_id], follows, 5))
 
 
 def test_forward_backward_matches_all_paths():
