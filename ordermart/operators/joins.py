@@ -96,14 +96,19 @@ def price_lookup(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def line_totals(t: RetailTables) -> DataFrame:
+    """``order_line_totals`` of the tables' lines: as written before, if they were."""
+    return order_line_totals(t.order_items) if t.line_totals is None else t.line_totals
+
+
 def customer_period_totals(
-    orders: DataFrame, items: DataFrame, period_cols: list[str] | None = None,
+    orders: DataFrame, totals: DataFrame, period_cols: list[str] | None = None,
     keep_orders_without_lines: bool = False,
 ) -> DataFrame:
     """Per (customer_id, *period_cols): orders, revenue sum and line counts.
 
-    Lines are first reduced to one row per order, joined to the orders, and
-    then reduced to one row per customer and period. Distinct orders become a
+    ``totals`` holds the lines reduced to one row per order (``line_totals``). It
+    is joined to the orders, and the result reduced to one row per customer and period. Distinct orders become a
     plain count (every order belongs to one customer and one period), so no
     distinct aggregation is needed later, and the join to customers sees at
     most one row per customer and period.
@@ -113,7 +118,7 @@ def customer_period_totals(
     """
     period_cols = period_cols or []
     how = "left" if keep_orders_without_lines else "inner"
-    joined = orders.join(order_line_totals(items), "order_id", how)
+    joined = orders.join(totals, "order_id", how)
     return joined.groupBy("customer_id", *period_cols).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("revenue_sum").alias("revenue_sum"),
@@ -197,7 +202,7 @@ def sales_fact(t: RetailTables, orders_filter=None, cleaned: bool = False) -> Da
     )
 
 
-def order_fact(t: RetailTables, orders_filter=None) -> DataFrame:
+def order_fact(t: RetailTables, orders_filter=None, by_category: bool = False) -> DataFrame:
     """The cleaned sales fact reduced to one row per order.
 
     Same cleaning and joins as ``sales_fact`` (lowest order_id per customer
@@ -207,15 +212,19 @@ def order_fact(t: RetailTables, orders_filter=None) -> DataFrame:
     its customer. ``lines`` counts the order's fact rows; ``net_revenue`` and
     ``revenue_2dp`` are exact decimal sums of the exact and the per-line
     rounded revenue. Use it for every measure that needs no product detail.
+    With ``by_category`` there is one row per order and product category, which
+    ``orders_of_categories`` adds up to the rows per order.
     """
     orders = t.orders
     if orders_filter is not None:
         orders = orders.where(orders_filter)
     kept = dedup_orders(orders.select("order_id", "customer_id", "order_date", "status"))
-    lines = valid_price_lines(t.order_items).join(t.products.select("product_id"), "product_id", "left_semi")
+    category = ["category"] if by_category else []
+    products = t.products.select("product_id", *category)
+    lines = valid_price_lines(t.order_items).join(products, "product_id", "inner" if by_category else "left_semi")
     per_order = (
         lines.join(kept, "order_id")
-        .groupBy("order_id", "customer_id", "order_date", "status")
+        .groupBy("order_id", "customer_id", "order_date", "status", *category)
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(E.net_revenue()).cast(E.MONEY).alias("net_revenue"),
@@ -230,6 +239,7 @@ def order_fact(t: RetailTables, orders_filter=None) -> DataFrame:
         "status",
         "region",
         "segment",
+        *category,
         "lines",
         "net_revenue",
         "revenue_2dp",
@@ -240,12 +250,23 @@ def order_fact(t: RetailTables, orders_filter=None) -> DataFrame:
     )
 
 
+ORDER_COLUMNS = [
+    "order_id", "customer_id", "order_date", "status", "region", "segment", "year", "month", "fiscal_year", "fiscal_quarter",
+]
+
+
+def orders_of_categories(parts: DataFrame) -> DataFrame:
+    """``order_fact`` from its rows per order and category."""
+    return parts.groupBy(*ORDER_COLUMNS).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("net_revenue").cast(E.MONEY).alias("net_revenue"),
+        F.sum("revenue_2dp").cast("decimal(30,2)").alias("revenue_2dp"),
+    )
+
+
 def order_fact_from_lines(fact: DataFrame) -> DataFrame:
     """``order_fact`` computed from an already built line-level sales fact."""
-    return fact.groupBy(
-        "order_id", "customer_id", "order_date", "status", "region", "segment",
-        "year", "month", "fiscal_year", "fiscal_quarter",
-    ).agg(
+    return fact.groupBy(*ORDER_COLUMNS).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("net_revenue").cast(E.MONEY).alias("net_revenue"),
         F.sum(F.col("net_revenue_2dp").cast("decimal(20,2)")).alias("revenue_2dp"),

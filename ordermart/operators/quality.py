@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import dedup_orders, valid_price_lines
 from ordermart.operators.measures import merge_single_rows
+from ordermart.sources.storage import work_path
 from ordermart.sources.tables import RetailTables
 
 # ------------------------------------------------------------ source schema rules
@@ -160,11 +161,13 @@ def check_columns(t: RetailTables) -> DataFrame:
 def check_unique(t: RetailTables) -> DataFrame:
     """Primary-key values stored more than once, and whether the copies are equal.
 
-    Keys are counted first with a hash aggregation of the key alone. Only
-    the rows of repeated keys (a semi join against those keys) are then
+    Keys are counted first with a hash aggregation of the key alone, and the
+    repeated ones written. Their size is then known, so as long as they are few,
+    their rows are picked without a shuffle of the table. Only these are
     compared as whole rows: the copies are identical exactly when the
     smallest and largest row of the key are equal (null-safe).
     """
+    work = work_path(t.spark, "check_unique")
     out = None
     for table, key in PRIMARY_KEYS.items():
         df = t.as_dict()[table]
@@ -173,6 +176,8 @@ def check_unique(t: RetailTables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
         )
+        repeated.write.parquet(f"{work}/{table}")
+        repeated = t.spark.read.parquet(f"{work}/{table}")
         rows = df.join(repeated, df[key].eqNullSafe(repeated["_k"]), "left_semi")
         row = F.struct(*[F.col(c) for c in df.columns])
         compared = rows.groupBy(F.col(key).alias("_k2")).agg(
@@ -244,31 +249,38 @@ def invalid_prices(items: DataFrame) -> DataFrame:
     return items.where(F.col("unit_price") <= 0)
 
 
-def cleaning_audit(t: RetailTables) -> DataFrame:
+def cleaning_audit(t: RetailTables, orders: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """How many rows each KPI cleaning rule removes, in one row.
 
+    ``orders`` and ``lines`` are the cleaned ones where a job has written them, so
+    that they are only counted here.
+
     Double submits are orders sharing (customer_id, order_date) with a lower
     order_id; lines need a positive price, and a null price is dropped but
     not counted as invalid.
     """
-    orders = t.orders.agg(
-        F.count(F.lit(1)).alias("orders_before"),
-        F.count_distinct("customer_id", "order_date").alias("_kept"),
-    )
-    lines = t.order_items.agg(
+    count = lambda df, name: df.agg(F.count(F.lit(1)).alias(name))
+    prices = t.order_items.agg(
         F.count(F.lit(1)).alias("lines_before"),
         F.count_if(F.col("unit_price") <= 0).alias("invalid_price_lines"),
         F.count_if(F.col("unit_price").isNull()).alias("null_price_lines"),
     )
-    one = merge_single_rows([orders, lines])
+    one = merge_single_rows(
+        [
+            count(t.orders, "orders_before"),
+            count(cleaned_orders(t) if orders is None else orders, "orders_after"),
+            count(cleaned_lines(t) if lines is None else lines, "lines_after"),
+            prices,
+        ]
+    )
     return one.select(
         "orders_before",
-        (F.col("orders_before") - F.col("_kept")).alias("duplicate_orders_removed"),
-        F.col("_kept").alias("orders_after"),
+        (F.col("orders_before") - F.col("orders_after")).alias("duplicate_orders_removed"),
+        "orders_after",
         "lines_before",
         "invalid_price_lines",
         "null_price_lines",
-        (F.col("lines_before") - F.col("invalid_price_lines") - F.col("null_price_lines")).alias("lines_after"),
+        "lines_after",
     )
 
 

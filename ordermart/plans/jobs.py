@@ -14,12 +14,15 @@ so a lost executor re-runs only the last step.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions import expressions as E
 from ordermart.operators import quality as Q
-from ordermart.operators.joins import order_fact_from_lines, order_line_totals
+from ordermart.operators.filters import completed_orders
+from ordermart.operators.joins import order_fact, order_fact_from_lines, order_line_totals, orders_of_categories
 from ordermart.operators.joins import sales_fact as build_sales_fact
 from ordermart.operators.measures import merge_single_rows
 from ordermart.plans import customers as C
@@ -76,9 +79,9 @@ def sql_report_suite(spark: SparkSession, path: str, year: int = R.DEFAULT_YEAR,
     root = _out(spark, out, "sql_report_suite")
     t = load_tables(spark, path)
     register_views(t, monthly_view=False)
-    # Several reports reduce the same lines to one row per order; Spark's
-    # cache manager reuses these cached totals wherever that plan appears.
-    totals = order_line_totals(t.order_items).persist()
+    # Several reports need the lines reduced to one row per order.
+    write_result(order_line_totals(t.order_items), f"{root}/_line_totals")
+    t = replace(t, line_totals=spark.read.parquet(f"{root}/_line_totals"))
     write_result(R.monthly_revenue_view(t), f"{root}/monthly_revenue_view")
     spark.read.parquet(f"{root}/monthly_revenue_view").createOrReplaceTempView("monthly_revenue_view")
     yoy = R.yoy_revenue(t, year, view=spark.sql("SELECT * FROM monthly_revenue_view"))
@@ -92,7 +95,6 @@ def sql_report_suite(spark: SparkSession, path: str, year: int = R.DEFAULT_YEAR,
     }
     folders = {"monthly_revenue_view": f"{root}/monthly_revenue_view"}
     folders.update({name: write_result(df, f"{root}/{name}", ordered) for name, (df, ordered) in reports.items()})
-    totals.unpersist()
     return _counts(spark, folders, "report")
 
 
@@ -110,7 +112,8 @@ def cleaning_audit(spark: SparkSession, path: str, out: str | None = None) -> Da
     write_result(Q.null_profile(t.customers, "customers"), f"{root}/customers_null_profile")
     write_result(Q.cleaned_orders(t), f"{root}/cleaned_orders")
     write_result(Q.cleaned_lines(t), f"{root}/cleaned_lines")
-    write_result(Q.cleaning_audit(t), f"{root}/audit")
+    kept = {name: spark.read.parquet(f"{root}/cleaned_{name}") for name in ("orders", "lines")}
+    write_result(Q.cleaning_audit(t, **kept), f"{root}/audit")
     return spark.read.parquet(f"{root}/audit")
 
 
@@ -181,14 +184,16 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Recompute every panel for a fiscal year and slice, and the slice cube.
 
-    The completed sales of FY-1 and FY are written once as one row per
-    order, and every panel but the category one reads them back; the
-    category panel needs line detail and reads the tables. Returns one row
-    per panel with its row count.
+    The completed sales of FY-1 and FY are written once as one row per order
+    and product category, for the category panel, and added up to one row per
+    order for all others. Returns one row per panel with its row count.
     """
     root = _out(spark, out, "dashboard_refresh")
     t = load_tables(spark, path)
-    write_result(D.order_sales(t, fy - 1, fy), f"{root}/_order_rows")
+    years = E.in_fiscal_years("order_date", fy - 1, fy, D.START_MONTH)
+    write_result(completed_orders(order_fact(t, years, by_category=True)), f"{root}/_category_rows")
+    categories = spark.read.parquet(f"{root}/_category_rows")
+    write_result(orders_of_categories(categories), f"{root}/_order_rows")
     orders = spark.read.parquet(f"{root}/_order_rows")
     panels = {
         "kpi_cards": D.kpi_cards(t, fy, s, orders=orders),
@@ -196,7 +201,7 @@ def dashboard_refresh(
         "segment_mix": D.segment_mix(t, fy, s, orders=orders),
         "region_sales": D.region_sales(t, fy, s, orders=orders),
         "fiscal_churn": D.fiscal_churn(t, fy, s),
-        "category_sales": D.category_sales(t, fy, s),
+        "category_sales": D.category_sales(t, fy, s, sales=categories),
         "segment_drilldown": D.segment_drilldown(t, fy, s, orders=orders),
     }
     ordered = {"fiscal_trend", "fiscal_churn", "category_sales"}

@@ -28,7 +28,7 @@ from ordermart.functions.sqltext import (
     round_ratio,
 )
 from ordermart.operators.filters import completed_orders, in_years
-from ordermart.operators.joins import customer_period_totals
+from ordermart.operators.joins import customer_period_totals, line_totals
 from ordermart.operators.measures import customer_orders, share_of_total, top_k
 from ordermart.sources.tables import RetailTables
 
@@ -57,7 +57,7 @@ def monthly_revenue_view(t: RetailTables) -> DataFrame:
         F.month(d).alias("month_num"),
     )
     per_customer = customer_period_totals(
-        orders, t.order_items, ["month", "fiscal_year", "month_num"]
+        orders, line_totals(t), ["month", "fiscal_year", "month_num"]
     )
     joined = per_customer.join(
         t.customers.select("customer_id", "region", "segment"), "customer_id"
@@ -142,7 +142,7 @@ YOY_REVENUE_SQL = _yoy_sql(DEFAULT_YEAR)
 def region_performance(t: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     """Orders, buyers, revenue, line average and share per region for ``year``."""
     orders = _completed_in(t, year).select("order_id", "customer_id")
-    per_customer = customer_period_totals(orders, t.order_items)
+    per_customer = customer_period_totals(orders, line_totals(t))
     grouped = (
         per_customer.join(t.customers.select("customer_id", "region"), "customer_id")
         .groupBy("region")
@@ -204,7 +204,7 @@ def segment_performance(t: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     in the year, while orders without lines still count (with no revenue).
     """
     orders = _completed_in(t, year).select("order_id", "customer_id")
-    per_customer = customer_period_totals(orders, t.order_items, keep_orders_without_lines=True)
+    per_customer = customer_period_totals(orders, line_totals(t), keep_orders_without_lines=True)
     grouped = (
         per_customer.join(t.customers.select("customer_id", "segment"), "customer_id")
         .groupBy("segment")
@@ -496,7 +496,7 @@ def region_yoy_growth(t: RetailTables, year: int = DEFAULT_YEAR) -> DataFrame:
     orders = _completed_in(t, year - 1, year).select(
         "order_id", "customer_id", F.year("order_date").alias("order_year")
     )
-    per_customer = customer_period_totals(orders, t.order_items, ["order_year"])
+    per_customer = customer_period_totals(orders, line_totals(t), ["order_year"])
     cur = F.col("order_year") == year
     pri = F.col("order_year") == year - 1
     grouped = (
@@ -626,7 +626,7 @@ FROM ({PRODUCT_SALES_SQL}) ORDER BY net_revenue DESC NULLS LAST LIMIT 20
 def top_customers(t: RetailTables, k: int = 100) -> DataFrame:
     """The k customers with the most revenue from completed orders, all years."""
     per_customer = customer_period_totals(
-        completed_orders(t.orders).select("order_id", "customer_id"), t.order_items
+        completed_orders(t.orders).select("order_id", "customer_id"), line_totals(t)
     )
     joined = per_customer.join(
         t.customers.select("customer_id", "name", "region", "segment"), "customer_id"

@@ -74,12 +74,17 @@ COLUMN_ALIASES = {"customers": {"reg_date": "registration_dt"}}
 
 @dataclass(frozen=True)
 class RetailTables:
-    """The four input tables as lazy DataFrames with declared types."""
+    """The four input tables as lazy DataFrames with declared types.
+
+    ``line_totals`` may hold the written totals per order of ``order_items``, for
+    jobs in which several reports need them.
+    """
 
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
     order_items: DataFrame
+    line_totals: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
