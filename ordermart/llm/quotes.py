@@ -12,12 +12,14 @@ all, and every message keeps only its own words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.text import lower_ascii
 from ordermart.sources.storage import work_path
 
+BLOCK_BITS = 16
+
 
 def _digests(texts: Column) -> Column:
     """Distinct digests of texts in lower case with white space evened out, without empty ones."""
@@ -71,13 +73,43 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     )
 
 
+def _last_holders(said: DataFrame, answered: DataFrame) -> DataFrame:
+    """(message_id, holder, holders) of each answered passage that an earlier message said.
+
+    holder is the last such message, holders the number of messages that say the
+    passage. A passage may be in very many messages, so it is sorted in blocks of
+    message_id; the last holder of each block is carried on to those after it.
+    """
+    block = F.shiftright("message_id", BLOCK_BITS).alias("block")
+    rows = said.select("passage", block, "message_id", F.col("message_id").alias("says")).unionByName(
+        answered.select("passage", block, "message_id"), allowMissingColumns=True
+    )
+    passage = Window.partitionBy("passage")
+    blocks = (
+        said.groupBy("passage", block)
+        .agg(F.max("message_id").alias("last"), F.count("*").alias("held"))
+        .unionByName(answered.select("passage", block).distinct(), allowMissingColumns=True)
+        .groupBy("passage", "block")
+        .agg(F.max("last").alias("last"), F.sum("held").alias("held"))
+        .select(
+            "passage",
+            "block",
+            F.max("last").over(passage.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+            F.sum("held").over(passage).alias("holders"),
+        )
+    )
+    before = Window.partitionBy("passage", "block").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("near", F.max("says").over(before)).where("says IS NULL").join(blocks, ["passage", "block"])
+    return found.select("message_id", F.coalesce("near", "carried").alias("holder"), "holders").where("holder IS NOT NULL")
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Builds reply-ordered conversations from messages (message_id, text).
 
     message_id grows with time. Returns one row per message, sorted by
     conversation_id (its first message), depth (replies since then) and
     message_id, with parent_id, quote_depth and own_text. Each quoted passage
-    stands for the earliest message that holds it. A message answers the one
+    stands for the last message before the quotation that holds it. A message answers the one
     whose passage is held by the fewest messages; among equals, the one with the
     most passages, then the latest. Without an earlier one it begins a
     conversation. A null text quotes nothing. Rows that repeat a message_id
@@ -91,13 +123,12 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{run}/{name}")
 
     parsed = written(parse_quotes(messages).dropDuplicates(["message_id"]), "parsed")
-    said = parsed.select("message_id", F.explode("said").alias("passage"))
-    holders = said.groupBy("passage").agg(F.min("message_id").alias("first"), F.count("*").alias("holders"))
-    answers = parsed.select("message_id", F.explode("answered").alias("passage")).join(holders, "passage")
-    quoted = answers.where("first < message_id").groupBy("message_id", "first").agg(
-        F.min("holders").alias("holders"), F.count("*").alias("passages")
+    answers = _last_holders(
+        parsed.select("message_id", F.explode("said").alias("passage")),
+        parsed.select("message_id", F.explode("answered").alias("passage")),
     )
-    best = F.min_by("first", F.struct("holders", -F.col("passages"), -F.col("first")))
+    quoted = answers.groupBy("message_id", "holder").agg(F.min("holders").alias("holders"), F.count("*").alias("passages"))
+    best = F.min_by("holder", F.struct("holders", -F.col("passages"), -F.col("holder")))
     parents = quoted.groupBy("message_id").agg(best.alias("parent_id"))
     links = written(parsed.select("message_id").join(parents, "message_id", "left"), "links")
     # Each round doubles the distance to the ancestor that a message knows.

@@ -59,6 +59,18 @@ def test_short_replies_are_told_apart_by_what_they_quote(spark):
     assert {r.message_id: r.parent_id for r in found} == {i: i - 1 if i % 10 else None for i, _ in rows}
 
 
+def test_a_quotation_means_the_last_message_that_said_it(spark):
+    """Made-up short messages whose numbers lie far apart; each quotes one line that many others say too."""
+    draw = np.random.default_rng(6)
+    said, quoted = draw.integers(0, 5, 200), draw.integers(0, 6, 200)
+    rows = [(20_000 * i, f"> Thanks {q}.\nThanks {s}.") for i, (s, q) in enumerate(zip(said, quoted))]
+    expected = {
+        20_000 * i: max((20_000 * j for j in range(i) if said[j] == q), default=None) for i, q in enumerate(quoted)
+    }
+    found = quotes.link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == expected
+
+
 def test_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 16))
