@@ -1,10 +1,12 @@
-"""Which products are bought in the same order, for bundles and recommendations."""
+"""Which products are bought in the same order, and which ones customers come back for."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions import expressions as E
+from ordermart.functions.sqltext import round_ratio
 from ordermart.operators.filters import completed_orders
 from ordermart.sources.storage import cut_lineage
 from ordermart.sources.tables import RetailTables
@@ -76,3 +78,44 @@ SELECT product_a, product_b, together AS baskets_together, a.n AS baskets_a, c.n
        CAST(together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(a.n AS DOUBLE) * c.n) AS lift
 FROM g JOIN n a ON a.p = product_a JOIN n c ON c.p = product_b
 """
+
+
+def product_repurchase(t: RetailTables) -> DataFrame:
+    """How many buyers of each product come back for it, and after how many days.
+
+    Returns product_id, buyers, repeat_buyers (with two purchase days or more),
+    repeat_pct and median_gap_days (from one purchase day of a customer to the
+    next; null without any). Each buyer's days are a set, so an account with very
+    many orders holds no more of them than the calendar does, and a product's gaps
+    are counted by length before the median is taken.
+    """
+    orders = completed_orders(t.orders).select("order_id", "customer_id", "order_date")
+    bought = t.order_items.select("order_id", "product_id").join(orders, "order_id")
+    days = bought.groupBy("product_id", "customer_id").agg(F.array_sort(F.collect_set("order_date")).alias("days"))
+    gaps = F.transform(F.slice("days", 2, F.size("days")), lambda day, i: F.date_diff(day, F.col("days")[i]))
+    each = days.select("product_id", F.posexplode_outer(gaps).alias("at", "gap"))
+    by_length = each.groupBy("product_id", "gap").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("buyers"),
+        F.count_if(F.col("at") == 0).alias("repeat_buyers"),
+    )
+    return by_length.groupBy("product_id").agg(
+        F.sum("buyers").alias("buyers"),
+        F.sum("repeat_buyers").alias("repeat_buyers"),
+        E.percent(F.sum("repeat_buyers"), F.sum("buyers")).cast("decimal(38,2)").alias("repeat_pct"),
+        F.percentile("gap", F.lit(0.5), F.col("n")).alias("median_gap_days"),
+    )
+
+
+PRODUCT_REPURCHASE_SQL = f"""
+WITH d AS (SELECT DISTINCT i.product_id, o.customer_id, o.order_date
+           FROM order_items i JOIN store_orders o USING (order_id) WHERE o.status = 'completed'),
+b AS (SELECT product_id, count(*) AS buyers, count(*) FILTER (WHERE n > 1) AS repeat_buyers
+      FROM (SELECT product_id, customer_id, count(*) AS n FROM d GROUP BY ALL) GROUP BY 1),
+g AS (SELECT product_id, median(gap) AS gap
+      FROM (SELECT product_id, order_date - lag(order_date) OVER (PARTITION BY product_id, customer_id ORDER BY order_date) AS gap
+            FROM d) GROUP BY 1)
+SELECT product_id, buyers, repeat_buyers, {round_ratio('repeat_buyers', 'buyers', 2, 100)} AS repeat_pct,
+       CAST(gap AS DOUBLE) AS median_gap_days
+FROM b JOIN g USING (product_id)
+"""

@@ -224,3 +224,46 @@ def churn_forecast(t: RetailTables, cutoff: dt.date = dt.date(2024, 3, 31)) -> D
     ).fit(cut_lineage(cells))
     found = model.transform(customer_traits(t, cutoff).drop("churn_dt"))
     return found.select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
+
+
+# ------------------------------------------------------------ lifetimes
+
+
+def customer_lifetime_curve(t: RetailTables, as_of: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
+    """Share of each segment's customers still there after each month since registration.
+
+    Returns segment, month_no, at_risk, churned and survival. Customers who have not
+    left by ``as_of`` count until their last known month and then drop out without
+    lowering the share (the product-limit estimate). Only counts per segment and month
+    are sorted. Churn dates before the registration are errors and left out.
+    """
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    known = t.customers.where(F.col("registration_dt") <= F.lit(as_of)).where("churn_dt IS NULL OR churn_dt >= registration_dt")
+    left = F.coalesce(F.col("churn_dt") <= F.lit(as_of), F.lit(False))
+    last = F.when(left, F.col("churn_dt")).otherwise(F.lit(as_of))
+    lives = known.select("segment", (month(last) - month("registration_dt")).alias("month_no"), left.alias("left"))
+    ended = lives.groupBy("segment", "month_no").agg(F.count(F.lit(1)).alias("ended"), F.count_if("left").alias("churned"))
+    ended = cut_lineage(ended)
+    months = ended.groupBy("segment").agg(F.max("month_no").alias("longest")).select(
+        "segment", F.explode(F.sequence(F.lit(0), "longest")).alias("month_no"), F.lit(0).alias("ended"), F.lit(0).alias("churned")
+    )
+    every = ended.unionByName(months).groupBy("segment", "month_no").agg(F.sum("ended").alias("ended"), F.sum("churned").alias("churned"))
+    order = Window.partitionBy("segment").orderBy("month_no")
+    at_risk = F.sum("ended").over(order.rowsBetween(0, Window.unboundedFollowing))
+    return every.select("segment", "month_no", at_risk.alias("at_risk"), "churned").withColumn(
+        "survival", F.product(1 - F.col("churned") / F.col("at_risk")).over(order)
+    )
+
+
+CUSTOMER_LIFETIME_CURVE_SQL = """
+WITH c AS (SELECT segment, registration_dt AS r, coalesce(churn_dt <= DATE '2025-03-31', false) AS gone,
+                  CASE WHEN gone THEN churn_dt ELSE DATE '2025-03-31' END AS l
+           FROM customers WHERE registration_dt <= DATE '2025-03-31' AND (churn_dt IS NULL OR churn_dt >= registration_dt)),
+m AS (SELECT segment, gone, date_diff('month', date_trunc('month', r), date_trunc('month', l)) AS life FROM c),
+n AS (SELECT segment, unnest(range(max(life) + 1)) AS month_no FROM m GROUP BY segment),
+k AS (SELECT n.segment, month_no, count(*) AS at_risk, count(*) FILTER (WHERE gone AND life = month_no) AS churned
+      FROM n JOIN m ON n.segment IS NOT DISTINCT FROM m.segment AND life >= month_no GROUP BY 1, 2)
+SELECT segment, CAST(month_no AS INT) AS month_no, at_risk, churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY segment ORDER BY month_no) AS survival
+FROM k
+"""

@@ -438,3 +438,13 @@ def conform_labels(spark: SparkSession, path: str) -> DataFrame:
 def derive_active_flag(spark: SparkSession, path: str) -> DataFrame:
     """Active flags set from churn dates; lists the customers whose flag was wrong."""
     return M.derive_active_flag(spark, path)
+
+
+def product_repurchase(spark: SparkSession, path: str) -> DataFrame:
+    """How many buyers come back for each product, and after how many days."""
+    return B.product_repurchase(load_tables(spark, path))
+
+
+def customer_lifetime_curve(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each segment's customers still there after each month since registration."""
+    return C.customer_lifetime_curve(load_tables(spark, path))

@@ -30,6 +30,24 @@ def test_pairs_of_large_baskets_match_a_count(spark):
     assert diff_rows(found, expected) == []
 
 
+def test_repurchase_gaps_and_lifetimes_by_hand(spark):
+    """Product 10: gaps of 4, 6 and 10 days by two buyers, and one who never came back; product 20: one buyer."""
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    bought = [(1, 0, 10), (1, 4, 10), (1, 4, 10), (1, 10, 10), (2, 1, 10), (2, 11, 10), (3, 5, 10), (3, 5, 20)]
+    orders = [(n, customer, day(at), "completed", LOADED) for n, (customer, at, _) in enumerate(bought)]
+    items = [(n, n, product, 1, D("1.00"), D("0")) for n, (*_, product) in enumerate(bought)]
+    # Of three customers, one leaves in month 0 and one in month 2; one is still there after month 1.
+    people = [
+        (i, "n", None, None, "s", dt.date(2024, month, 20), True, churned)
+        for i, (month, churned) in enumerate([(1, dt.date(2024, 1, 31)), (2, dt.date(2024, 4, 1)), (3, None), (3, dt.date(2024, 3, 1))])
+    ]
+    t = edge_tables(spark, orders=orders, items=items, customers=people)
+    assert sorted(tuple(r) for r in baskets.product_repurchase(t).collect()) == [(10, 3, 2, D("66.67"), 6.0), (20, 1, 0, D("0.00"), None)]
+    found = customers.customer_lifetime_curve(t, dt.date(2024, 4, 30)).orderBy("month_no").collect()
+    assert [tuple(r)[1:4] for r in found] == [(0, 3, 1), (1, 2, 0), (2, 1, 1)]
+    assert [r.survival for r in found] == pytest.approx([2 / 3, 2 / 3, 0])
+
+
 @pytest.fixture(scope="module")
 def busy(spark):
     """Customer 7 places most of 600 orders, many on one day; one in five is cancelled."""

@@ -33,6 +33,8 @@ CASES = [
     ("late_arrivals", lambda t: R.late_arrivals(t), R.LATE_ARRIVALS_SQL),
     ("order_status_by_region", lambda t: R.order_status_by_region(t), R.ORDER_STATUS_BY_REGION_SQL),
     ("products_bought_together", lambda t: B.products_bought_together(t), B.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("product_repurchase", lambda t: B.product_repurchase(t), B.PRODUCT_REPURCHASE_SQL),
+    ("customer_lifetime_curve", lambda t: C.customer_lifetime_curve(t), C.CUSTOMER_LIFETIME_CURVE_SQL),
     ("customer_order_history", lambda t: C.customer_order_history(t), C.CUSTOMER_ORDER_HISTORY_SQL),
     ("customer_value_scores", lambda t: C.customer_value_scores(t), C.CUSTOMER_VALUE_SCORES_SQL),
     ("rolling_year_measures", lambda t: V.rolling_year_measures(t), V.ROLLING_YEAR_MEASURES_SQL),
