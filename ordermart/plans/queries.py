@@ -18,7 +18,7 @@ from ordermart.operators.ids import assign_ids as _assign_ids
 from ordermart.plans import baskets as B
 from ordermart.plans import customers as C
 from ordermart.plans import dashboard as D
-from ordermart.plans import jobs
+from ordermart.plans import fact_load, jobs
 from ordermart.plans import kpis as K
 from ordermart.plans import masterdata as M
 from ordermart.plans import reports as R
@@ -448,3 +448,13 @@ def product_repurchase(spark: SparkSession, path: str) -> DataFrame:
 def customer_lifetime_curve(spark: SparkSession, path: str) -> DataFrame:
     """Share of each segment's customers still there after each month since registration."""
     return C.customer_lifetime_curve(load_tables(spark, path))
+
+
+def revenue_change_drivers(spark: SparkSession, path: str, fiscal_year: int = 2024) -> DataFrame:
+    """Each product's change of revenue split into volume, price, discount and range effects."""
+    return V.revenue_change_drivers(load_tables(spark, path), fiscal_year)
+
+
+def incremental_fact_load(spark: SparkSession, path: str) -> DataFrame:
+    """The written sales fact kept current quarter by quarter of arrival; counts what each load changed."""
+    return fact_load.incremental_fact_load(spark, path)

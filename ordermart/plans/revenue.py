@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import expressions as E
 from ordermart.functions.sqltext import LINE_REVENUE, LINE_REVENUE_2DP, round_ratio
 from ordermart.operators.filters import completed_orders, in_years
-from ordermart.operators.joins import order_line_totals
+from ordermart.operators.joins import dedup_orders, order_line_totals, valid_price_lines
+from ordermart.plans.kpis import SALES_FACT_SQL
 from ordermart.sources.storage import cut_lineage
 from ordermart.sources.tables import RetailTables
 
@@ -188,3 +191,96 @@ FROM s LEFT JOIN g USING (step_no)
 
 
 REVENUE_RECONCILIATION_SQL = _reconciliation_sql(DEFAULT_YEAR)
+
+
+# ------------------------------------------------------------ change drivers
+
+
+def _share(amount: str, part: str, whole: str) -> str:
+    """amount x part / whole as a whole number and a rest to be divided by ``whole``; no step needs over 38 digits."""
+    rest = f"({amount} % {whole}) * {part}"
+    return f"struct(({amount} div {whole}) * {part} + ({rest}) div {whole} AS units, ({rest}) % {whole} AS rest)"
+
+
+def _rounded(units: str, rest: str, whole: str) -> F.Column:
+    """units + rest / whole millionths, rounded to 2 places from the exact value."""
+    left = f"pmod({rest} * sign({whole})::int, abs({whole}))"
+    below = f"({rest} * sign({whole})::int - {left}) div abs({whole})"
+    # Whatever lies between two millionths rounds as their middle does.
+    halves = F.expr(f"2 * ({units} + {below}) + if({left} > 0, 1, 0)").cast("decimal(30,0)")
+    return F.round(halves * F.lit(Decimal("0.0000005")), 2).cast("decimal(38,2)")
+
+
+def revenue_change_drivers(t: RetailTables, fiscal_year: int = DEFAULT_YEAR) -> DataFrame:
+    """Why each product's revenue differs from the fiscal year before: volume, price, discount and range effects.
+
+    Cleaned sales of completed orders. Volume: more or fewer units at last year's
+    revenue per unit. Price: the change of the average price before discounts.
+    Discount: what is left. A product sold in one of the years only is all range
+    effect. Exact, the effects add up to the change. Lines are summed up per
+    product before they meet the products.
+    """
+    date = F.col("order_date")
+    orders = t.orders.where(E.in_fiscal_years(date, fiscal_year - 1, fiscal_year)).select("order_id", "customer_id", "order_date", "status")
+    orders = completed_orders(dedup_orders(orders)).join(t.customers.select("customer_id"), "customer_id", "left_semi")
+    current = (E.fiscal_year(date) == fiscal_year).alias("current")
+    lines = valid_price_lines(t.order_items).select("order_id", "product_id", "quantity", E.undiscounted_sales().alias("gross"), E.net_revenue().alias("revenue"))
+    # Whole numbers: units, and amounts in millionths and hundredths.
+    whole = lambda column, times: (F.sum(column).cast("decimal(31,6)") * F.lit(Decimal(times))).cast("decimal(38,0)")
+    sums = lambda year, n: [
+        F.coalesce(total, F.lit(0)).cast("decimal(38,0)").alias(f"{name}{n}")
+        for name, total in {
+            "u": F.sum(F.when(year, F.col("quantity"))),
+            "g": whole(F.when(year, F.col("gross")), 100),
+            "r": whole(F.when(year, F.col("revenue")), 1_000_000),
+        }.items()
+    ]
+    sold = lines.where("revenue IS NOT NULL").join(orders.select("order_id", current), "order_id")
+    per_product = sold.groupBy("product_id").agg(*sums(~F.col("current"), 0), *sums(F.col("current"), 1))
+    parts = per_product.select(
+        "*",
+        F.expr("u0 <> 0 AND u1 <> 0 AND g0 <> 0 AND g1 <> 0").alias("both"),
+        F.expr(f"if(u0 <> 0 AND g0 <> 0, {_share('r0', 'u1', 'u0')}, NULL)").alias("p"),
+        F.expr(f"if(u0 <> 0 AND g0 <> 0, {_share('r0', 'g1', 'g0')}, NULL)").alias("q"),
+    ).join(t.products.select("product_id", "category"), "product_id")
+    none = F.lit(0).cast("decimal(38,2)")
+    effect = lambda *value: F.when(F.col("both"), _rounded(*value)).otherwise(none)
+    amount = lambda column: (F.col(column).cast("decimal(31,0)") * F.lit(Decimal("0.000001"))).cast(E.MONEY)
+    return parts.select(
+        "product_id",
+        "category",
+        amount("r0").alias("revenue_prior"),
+        amount("r1").alias("revenue_current"),
+        effect("p.units - r0", "p.rest", "u0").alias("volume_effect"),
+        effect("q.units - p.units", "(q.rest * u0 - p.rest * g0)", "(g0 * u0)").alias("price_effect"),
+        effect("r1 - q.units", "(-q.rest)", "g0").alias("discount_effect"),
+        F.when(F.col("both"), none).otherwise(F.round(amount("r1") - amount("r0"), 2).cast("decimal(38,2)")).alias("range_effect"),
+    )
+
+
+def _change_drivers_sql(fiscal_year: int) -> str:
+    year = lambda value, n: f"CAST(coalesce(sum({value}) FILTER (fiscal_year = {fiscal_year - 1 + n}), 0) AS HUGEINT)"
+    sums = ", ".join(
+        f"{year('quantity', n)} AS u{n}, {year('CAST(quantity * unit_price * 100 AS HUGEINT)', n)} AS g{n}, "
+        f"{year('CAST(net_revenue * 1000000 AS HUGEINT)', n)} AS r{n}"
+        for n in (0, 1)
+    )
+    both = "u0 <> 0 AND u1 <> 0 AND g0 <> 0 AND g1 <> 0"
+    effect = lambda num, den, when: (
+        f"CAST(CASE WHEN {when} THEN sign({num}) * sign({den}) * ((2 * abs({num}) + abs({den}) * 10000) // (2 * abs({den}) * 10000)) ELSE 0 END"
+        " AS DECIMAL(38,2)) / 100"
+    )
+    cents = lambda *value: f"CAST({effect(*value)} AS DECIMAL(38,2))"
+    return f"""
+WITH s AS (SELECT product_id, category, {sums} FROM ({SALES_FACT_SQL})
+           WHERE status = 'completed' AND net_revenue IS NOT NULL AND fiscal_year BETWEEN {fiscal_year - 1} AND {fiscal_year} GROUP BY ALL)
+SELECT product_id, category, CAST(r0 / 1000000 AS DECIMAL(38,6)) AS revenue_prior, CAST(r1 / 1000000 AS DECIMAL(38,6)) AS revenue_current,
+       {cents('((u1 - u0) * r0)', 'u0', both)} AS volume_effect,
+       {cents('((g1 * u0 - g0 * u1) * r0)', '(u0 * g0)', both)} AS price_effect,
+       {cents('(r1 * g0 - g1 * r0)', 'g0', both)} AS discount_effect,
+       {cents('(r1 - r0)', '1', f'NOT ({both})')} AS range_effect
+FROM s
+"""
+
+
+REVENUE_CHANGE_DRIVERS_SQL = _change_drivers_sql(DEFAULT_YEAR)

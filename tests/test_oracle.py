@@ -39,6 +39,7 @@ CASES = [
     ("customer_value_scores", lambda t: C.customer_value_scores(t), C.CUSTOMER_VALUE_SCORES_SQL),
     ("rolling_year_measures", lambda t: V.rolling_year_measures(t), V.ROLLING_YEAR_MEASURES_SQL),
     ("revenue_revisions", lambda t: V.revenue_revisions(t), V.REVENUE_REVISIONS_SQL),
+    ("revenue_change_drivers", lambda t: V.revenue_change_drivers(t), V.REVENUE_CHANGE_DRIVERS_SQL),
     ("revenue_reconciliation", lambda t: V.revenue_reconciliation(t), V.REVENUE_RECONCILIATION_SQL),
     ("sales_fact", lambda t: K.sales_fact(t), K.SALES_FACT_SQL),
     ("order_totals", lambda t: K.order_totals(t), K.ORDER_TOTALS_SQL),
