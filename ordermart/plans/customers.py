@@ -114,6 +114,18 @@ def read_customer_history(
 MEASURES = ("recency", "frequency", "monetary")
 
 
+def buyer_measures(t: RetailTables) -> DataFrame:
+    """Per buyer: recency_days before the latest purchase of all, frequency and monetary of completed orders."""
+    bought = orders_with_revenue(t, completed_orders(t.orders).select("order_id", "customer_id", "order_date"))
+    buyers = cut_lineage(
+        bought.groupBy("customer_id").agg(
+            F.max("order_date").alias("last"), F.count(F.lit(1)).alias("frequency"), F.sum("order_revenue").cast(E.MONEY).alias("monetary")
+        )
+    )
+    (latest,) = buyers.agg(F.max("last")).first()
+    return buyers.select("customer_id", F.datediff(F.lit(latest).cast("date"), "last").alias("recency_days"), "frequency", "monetary")
+
+
 def customer_value_scores(t: RetailTables) -> DataFrame:
     """Every buyer's recency, frequency and spending, each scored from 1 to 5 (best).
 
@@ -122,14 +134,8 @@ def customer_value_scores(t: RetailTables) -> DataFrame:
     partitions; the four values at which a score changes then follow from the
     numbers, and each row is compared with these. No task sorts all buyers.
     """
-    bought = orders_with_revenue(t, completed_orders(t.orders).select("order_id", "customer_id", "order_date"))
-    buyers = cut_lineage(
-        bought.groupBy("customer_id").agg(
-            F.max("order_date").alias("last"), F.count(F.lit(1)).alias("frequency"), F.sum("order_revenue").cast(E.MONEY).alias("monetary")
-        )
-    )
-    count, latest = buyers.agg(F.count(F.lit(1)), F.max("last")).first()
-    buyers = buyers.withColumn("recency_days", F.datediff(F.lit(latest).cast("date"), "last"))
+    buyers = buyer_measures(t)
+    count = buyers.count()
     value = {"recency": -F.col("recency_days"), "frequency": F.col("frequency"), "monetary": F.col("monetary")}
     each = [F.struct(F.lit(i).alias("measure"), (-value[m]).cast(E.MONEY).alias("loss")) for i, m in enumerate(MEASURES)]
     numbered = assign_ids(buyers.select("customer_id", F.inline(F.array(*each))), ["measure", "loss", "customer_id"], "nth")
@@ -160,6 +166,43 @@ FROM s
 """
 
 
+# ------------------------------------------------------------ groups of buyers
+
+
+def customer_clusters(t: RetailTables, k: int = 3, searches: int = 8) -> DataFrame:
+    """Buyers in ``k`` natural groups by recency, frequency and spending; group 1 spends most per buyer.
+
+    The measures are taken as ln(1 + value) and brought to mean 0 and deviation 1.
+    k-means finds a good split, not always the best one, so it starts ``searches``
+    times and the closest split counts. Buyers with equal measures are one point
+    with their number as its weight, and so share a group.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    buyers = buyer_measures(t)
+    measures = ("recency_days", "frequency", "monetary")
+    logs = {m: F.log1p(F.greatest(F.col(m).cast("double"), F.lit(0.0))) for m in measures}
+    fit = buyers.agg(*[f(logs[m]).alias(f"{name}_{m}") for m in measures for name, f in (("mean", F.mean), ("sd", F.stddev_pop))]).first()
+    scaled = [
+        ((logs[m] - F.lit(fit[f"mean_{m}"])) / F.lit(fit[f"sd_{m}"]) if fit[f"sd_{m}"] else F.lit(0.0)).alias(f"x_{m}") for m in measures
+    ]
+    place = [f"x_{m}" for m in measures]
+    points = cut_lineage(buyers.select("*", *scaled).groupBy(*place).agg(F.count(F.lit(1)).cast("double").alias("buyers")))
+    if len(points.take(k + 1)) <= k:
+        grouped = points.withColumn("part", F.xxhash64(*place))
+    else:
+        vectors = VectorAssembler(inputCols=place, outputCol="features").transform(points)
+        start = KMeans(k=k, maxIter=100, tol=1e-6, weightCol="buyers", predictionCol="part")
+        models = [start.copy({start.seed: seed}).fit(vectors) for seed in range(searches)]
+        grouped = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    parted = cut_lineage(buyers.select("*", *scaled).join(grouped.select(*place, "part"), place).select(*buyers.columns, "part"))
+    by_spending = parted.groupBy("part").agg((F.sum("monetary").cast("double") / F.count(F.lit(1))).alias("mean")).orderBy(F.desc("mean"), "part")
+    numbers = [(row.part, i) for i, row in enumerate(by_spending.collect(), start=1)]
+    numbered = t.spark.createDataFrame(numbers, "part long, cluster int")
+    return parted.join(F.broadcast(numbered), "part").select(*buyers.columns, "cluster")
+
+
 # ------------------------------------------------------------ churn forecast
 
 # Upper ends of the bands, in days, into which tenure and time since the last order are cut.

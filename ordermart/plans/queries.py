@@ -18,7 +18,7 @@ from ordermart.operators.ids import assign_ids as _assign_ids
 from ordermart.plans import baskets as B
 from ordermart.plans import customers as C
 from ordermart.plans import dashboard as D
-from ordermart.plans import fact_load, jobs
+from ordermart.plans import fact_load, forecasts, jobs
 from ordermart.plans import kpis as K
 from ordermart.plans import masterdata as M
 from ordermart.plans import reports as R
@@ -458,3 +458,18 @@ def revenue_change_drivers(spark: SparkSession, path: str, fiscal_year: int = 20
 def incremental_fact_load(spark: SparkSession, path: str) -> DataFrame:
     """The written sales fact kept current quarter by quarter of arrival; counts what each load changed."""
     return fact_load.incremental_fact_load(spark, path)
+
+
+def customer_clusters(spark: SparkSession, path: str, k: int = 3) -> DataFrame:
+    """Buyers in natural groups by recency, frequency and spending."""
+    return C.customer_clusters(load_tables(spark, path), k)
+
+
+def sales_forecast(spark: SparkSession, path: str, cutoff: dt.date = forecasts.DEFAULT_CUTOFF) -> DataFrame:
+    """Revenue of each product category in the twelve months after a cutoff day."""
+    return forecasts.sales_forecast(load_tables(spark, path), cutoff)
+
+
+def customer_spend_forecast(spark: SparkSession, path: str, cutoff: dt.date = forecasts.DEFAULT_CUTOFF) -> DataFrame:
+    """What each known buyer will spend in the year after a cutoff day."""
+    return forecasts.customer_spend_forecast(load_tables(spark, path), cutoff)
