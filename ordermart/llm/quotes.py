@@ -33,20 +33,29 @@ def _marks(line: Column) -> Column:
     return F.char_length(F.replace(F.regexp_extract(line, "^(> ?)*+", 0), F.lit(" "), F.lit("")))
 
 
-def _passages(text: Column) -> Column:
-    """Digests of what a reply to this text may quote.
+def _marked(text: Column) -> Column:
+    """The lines of a text with their quote levels."""
+    return F.transform(F.split(text, "\n"), lambda line: F.struct(_marks(line).alias("marks"), line.alias("line")))
+
+
+def _passages(text: Column, marked: Column) -> Column:
+    """Digests of what a reply to this text, with its ``marked`` lines, may quote.
 
     These are the text down to each of its quote levels, as replies may leave out
     the deeper ones, and each run of own lines, paragraph and line.
     """
-    marked = F.transform(F.split(text, "\n"), lambda line: F.struct(_marks(line).alias("marks"), line.alias("line")))
     down_to = lambda level: F.array_join(F.filter(marked, lambda line: line.marks <= level).line, "\n")
     levels = F.transform(F.array_distinct(marked.marks), down_to)
     own = F.regexp_replace(text, "(?dm)^>.*$", ">")
-    runs = F.split(own, r"(?:^|\n)>(?:\n>)*+(?:\n|\z)")
-    paragraphs = F.flatten(F.transform(runs, lambda run: F.split(run, r"\n\s*\n")))
-    lines = F.flatten(F.transform(runs, lambda run: F.split(run, "\n")))
-    return _digests(F.concat(levels, F.array(F.array_join(runs, "\n")), runs, paragraphs, lines))
+    split = F.split(own, r"(?:^|\n)>(?:\n>)*+(?:\n|\z)")
+
+    def said(runs: Column) -> Column:
+        paragraphs = F.flatten(F.transform(runs, lambda run: F.split(run, r"\n\s*\n")))
+        lines = F.flatten(F.transform(runs, lambda run: F.split(run, "\n")))
+        return F.concat(F.array(F.array_join(runs, "\n")), runs, paragraphs, lines)
+
+    # As the one element of an array, the runs are split off once for all their uses.
+    return _digests(F.concat(levels, F.flatten(F.transform(F.array(split), said))))
 
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
@@ -62,14 +71,21 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     less = lambda quotation: F.regexp_replace(quotation, "(?dm)^> ?", "")
     quoted = F.array_join(F.filter(lines, lambda line: line.startswith(">")), "\n")
     runs = F.regexp_extract_all("text", F.lit(r"(?dm)(^>.*(?:\n>.*)*+)"), 1)
-    return messages.select("message_id", text.alias("text")).select(
+    quotations = F.transform(F.array_distinct(F.concat(F.array(quoted), runs)), less)
+    # The level of each line is worked out here, once, and only looked up below.
+    marked = messages.select("message_id", text.alias("text")).select(
         "message_id",
+        "text",
         F.trim(F.array_join(own, "\n")).alias("own_text"),
-        F.array_max(F.transform(lines, _marks)).alias("quote_depth"),
-        _passages(F.col("text")).alias("said"),
-        F.array_distinct(
-            F.flatten(F.transform(F.array_distinct(F.concat(F.array(quoted), runs)), lambda run: _passages(less(run))))
-        ).alias("answered"),
+        _marked(F.col("text")).alias("marked"),
+        F.transform(quotations, lambda q: F.struct(q.alias("text"), _marked(q).alias("marked"))).alias("quotations"),
+    )
+    return marked.select(
+        "message_id",
+        "own_text",
+        F.array_max("marked.marks").alias("quote_depth"),
+        _passages(F.col("text"), F.col("marked")).alias("said"),
+        F.array_distinct(F.flatten(F.transform("quotations", lambda q: _passages(q.text, q.marked)))).alias("answered"),
     )
 
 
