@@ -169,7 +169,7 @@ FROM s
 # ------------------------------------------------------------ groups of buyers
 
 
-def customer_clusters(t: RetailTables, k: int = 3, searches: int = 8) -> DataFrame:
+def customer_clusters(t: RetailTables, k: int = 3, searches: int = 4) -> DataFrame:
     """Buyers in ``k`` natural groups by recency, frequency and spending; group 1 spends most per buyer.
 
     The measures are taken as ln(1 + value) and brought to mean 0 and deviation 1.
@@ -193,7 +193,7 @@ def customer_clusters(t: RetailTables, k: int = 3, searches: int = 8) -> DataFra
         grouped = points.withColumn("part", F.xxhash64(*place))
     else:
         vectors = VectorAssembler(inputCols=place, outputCol="features").transform(points)
-        start = KMeans(k=k, maxIter=100, tol=1e-6, weightCol="buyers", predictionCol="part")
+        start = KMeans(k=k, maxIter=100, weightCol="buyers", predictionCol="part")
         models = [start.copy({start.seed: seed}).fit(vectors) for seed in range(searches)]
         grouped = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     parted = cut_lineage(buyers.select("*", *scaled).join(grouped.select(*place, "part"), place).select(*buyers.columns, "part"))
