@@ -15,7 +15,9 @@ def components(links: DataFrame) -> DataFrame:
     every node's larger neighbours, then its smaller ones, to its smallest
     neighbour; the number of rounds grows with the logarithm of the longest
     chain. Links stay distributed and each round is written to shared storage.
-    Links of an id to itself or to null are ignored.
+    Links of an id to itself or to null are ignored. No join sends links to the
+    driver: few bytes of a file can hold very many of them, which Spark would
+    take for a small table to broadcast.
     """
     spark = links.sparkSession
     run = work_path(spark, "components")
@@ -37,9 +39,9 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("component", "id")).toDF("id", "other")
         least = both.groupBy("id").agg(F.least("id", F.min("other")).alias("component"))
         larger = written(
-            both.where("other > id").join(least, "id").select(F.col("other").alias("id"), "component").distinct(),
+            both.where("other > id").join(least.hint("merge"), "id").select(F.col("other").alias("id"), "component").distinct(),
             f"larger{turn}",
         )
         least = larger.groupBy("id").agg(F.min("component").alias("least"))
-        smaller = larger.join(least, "id").where("component <> least").select("component", "least")
+        smaller = larger.join(least.hint("merge"), "id").where("component <> least").select("component", "least")
         edges = written(smaller.union(least).toDF("id", "component").distinct(), f"smaller{turn}")

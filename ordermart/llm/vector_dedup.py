@@ -20,18 +20,31 @@ from pyspark.sql import functions as F
 from ordermart.llm.components import components
 from ordermart.sources.storage import work_path
 
-PROJECTIONS, TAKES_PART = 4096, 12
+LEAST_PROJECTIONS, TAKES_PART = 4096, 12
+# Vectors for each projection, in a large table: TAKES_PART times as many then meet in one.
+VECTORS_EACH = 16
 BLOCK = 512
+# Projected values that a task holds at a time.
+VALUES = 1000 * LEAST_PROJECTIONS
 
 
-@lru_cache(maxsize=4)
-def directions(size: int) -> np.ndarray:
-    return np.random.default_rng(size).standard_normal((size, PROJECTIONS), dtype=np.float32)
+def projections_for(vectors: int) -> int:
+    """A power of two that grows with the table, so that as many vectors meet in a projection of any table."""
+    return max(LEAST_PROJECTIONS, 1 << (vectors // VECTORS_EACH).bit_length() >> 1)
 
 
-def outermost(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def directions(size: int, projections: int) -> np.ndarray:
+    return np.random.default_rng(size).standard_normal((size, projections), dtype=np.float32)
+
+
+def outermost(vectors: np.ndarray, projections: int) -> tuple[np.ndarray, np.ndarray]:
     """For unit vectors: their TAKES_PART projections with the largest values, and these values."""
-    values = vectors.astype(np.float32) @ directions(vectors.shape[1])
+    most = max(1, VALUES // projections)
+    if len(vectors) > most:
+        slices = [outermost(vectors[at : at + most], projections) for at in range(0, len(vectors), most)]
+        return tuple(map(np.concatenate, zip(*slices)))
+    values = vectors.astype(np.float32) @ directions(vectors.shape[1], projections)
     which = np.sort(np.argpartition(values, -TAKES_PART, axis=1)[:, -TAKES_PART:], axis=1)
     return which, np.take_along_axis(values, which, axis=1)
 
@@ -49,7 +62,7 @@ def collisions(which_a, values_a, which_b, values_b, width: float) -> tuple[np.n
 
 
 @lru_cache(maxsize=8)
-def enough_collisions(size: int, similarity: float, recall: float = 0.995, pairs: int = 2000) -> int:
+def enough_collisions(size: int, similarity: float, projections: int, recall: float = 0.995, pairs: int = 2000) -> int:
     """The largest count that still finds this share of the pairs with exactly that cosine."""
     random = np.random.default_rng(1)
     a, b = random.standard_normal((2, pairs, size))
@@ -57,11 +70,11 @@ def enough_collisions(size: int, similarity: float, recall: float = 0.995, pairs
     b -= (a * b).sum(axis=1, keepdims=True) * a
     b /= np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-12)
     b = similarity * a + np.sqrt(1 - similarity**2) * b
-    found, _ = collisions(*outermost(a), *outermost(b), window(similarity))
+    found, _ = collisions(*outermost(a, projections), *outermost(b, projections), window(similarity))
     return max(1, int(np.quantile(found, 1 - recall, method="lower")))
 
 
-def _linked(similarity: float):
+def _linked(similarity: float, projections: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).sort_by("value")
         projection, low, high = (table.column(c)[0].as_py() for c in ("projection", "low", "high"))
@@ -69,8 +82,8 @@ def _linked(similarity: float):
         column = lambda name: table.column(name).combine_chunks()
         ids, values, block = (column(c).to_numpy() for c in ("vec_id", "value", "block"))
         matrix = lambda name, kind: column(name).flatten().to_numpy().astype(kind).reshape(len(ids), -1)
-        vectors, which, at = matrix("vector", np.float64), matrix("which", np.int16), matrix("at", np.float32)
-        width, least = window(similarity), enough_collisions(size, similarity)
+        vectors, which, at = matrix("vector", np.float64), matrix("which", np.min_scalar_type(projections)), matrix("at", np.float32)
+        width, least = window(similarity), enough_collisions(size, similarity, projections)
         ends = np.searchsorted(values, values + np.float32(width), side="right")
         for start in range(0, len(ids), 64):
             count = ends[start : start + 64] - np.arange(start, min(start + 64, len(ids))) - 1
@@ -116,6 +129,7 @@ def near_vectors(embeddings: DataFrame, similarity: float = 0.95) -> DataFrame:
         ),
         "single",
     )
+    projections = projections_for(single.count())
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +138,7 @@ def near_vectors(embeddings: DataFrame, similarity: float = 0.95) -> DataFrame:
                 part = batch.filter(pa.array(lengths == size))
                 for at in range(0, part.num_rows, 1000):
                     some = part.slice(at, 1000)
-                    which, at_value = outermost(some.column("vector").flatten().to_numpy().reshape(-1, int(size)))
+                    which, at_value = outermost(some.column("vector").flatten().to_numpy().reshape(-1, int(size)), projections)
                     listed = lambda m: pa.array(list(m))
                     yield pa.record_batch(
                         [some.column("vec_id"), some.column("size"), some.column("vector"), listed(which.astype(np.int32)), listed(at_value)],
@@ -146,18 +160,19 @@ def near_vectors(embeddings: DataFrame, similarity: float = 0.95) -> DataFrame:
     entries = entries.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
     entries = entries.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("with", "blocks")
     links = written(
-        entries.groupBy("size", "projection", "low", "high").applyInArrow(_linked(similarity), "a long, b long"), "links"
+        entries.groupBy("size", "projection", "low", "high").applyInArrow(_linked(similarity, projections), "a long, b long"), "links"
     )
 
-    copies = single.select(F.col("vec_id").alias("b"), "copies")
+    # Links and vectors are never broadcast: their files are small for the rows that they hold.
+    copies = single.select(F.col("vec_id").alias("b"), "copies").hint("merge")
     both = links.union(links.select("b", "a"))
     counted = both.join(copies, "b").groupBy("a").agg(F.sum("copies").alias("linked"))
     found = (
-        single.join(counted, F.col("vec_id") == F.col("a"), "left")
-        .join(components(links), F.col("vec_id") == F.col("id"), "left")
+        single.join(counted.hint("merge"), F.col("vec_id") == F.col("a"), "left")
+        .join(components(links).hint("merge"), F.col("vec_id") == F.col("id"), "left")
         .select("same", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
     )
     component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id", "same").join(written(found, "found"), "same", "left").select(
+    return rows.select("vec_id", "same").join(written(found, "found").hint("merge"), "same", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )

@@ -85,3 +85,11 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(200, 205))
     assert found[206].component_id == found[0].component_id
     assert vector_dedup.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_growing_tables_of_vectors_stay_distributed(spark):
+    """Made-up vectors: no join broadcasts them, however small they are, and a projection holds few of any table."""
+    found = vector_dedup.near_vectors(spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.1])], "vec_id long, embedding array<double>"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.vec_id, r.n_links, r.component_id) for r in found.orderBy("vec_id").collect()] == [(1, 1, 1), (2, 1, 1)]
+    assert [vector_dedup.projections_for(n) for n in (0, 50_000, 1 << 20, 1 << 24)] == [4096, 4096, 1 << 16, 1 << 20]
