@@ -11,6 +11,8 @@ account, a best-selling product) never meets the join as millions of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +153,7 @@ def valid_price_lines(items: DataFrame) -> DataFrame:
     return items.where(F.col("unit_price") > 0)
 
 
-def sales_fact(t: RetailTables, orders_filter=None, cleaned: bool = False) -> DataFrame:
+def sales_fact(t: RetailTables, orders_filter=None, cleaned: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned, denormalised sales fact: one row per valid order line.
 
     Cleaning keeps the lowest order_id per customer and day and lines with a
@@ -160,11 +162,13 @@ def sales_fact(t: RetailTables, orders_filter=None, cleaned: bool = False) -> Da
     restricts the order dates before the joins, so a year filter reaches the
     orders scan. With ``cleaned`` the orders and lines of ``t`` are taken as
     already cleaned (for instance the written output of the cleaning step).
+    ``keep`` names further columns of the orders to append. Orders meet their
+    customers before the lines, so that lines are not shuffled for them.
     """
     orders = t.orders
     if orders_filter is not None:
         orders = orders.where(orders_filter)
-    orders = orders.select("order_id", "customer_id", "order_date", "status")
+    orders = orders.select("order_id", "customer_id", "order_date", "status", *keep)
     kept = orders if cleaned else dedup_orders(orders)
     products = t.products.select(
         "product_id", "category", F.col("unit_price").alias("list_price"), "cost_price"
@@ -172,9 +176,8 @@ def sales_fact(t: RetailTables, orders_filter=None, cleaned: bool = False) -> Da
     customers = t.customers.select("customer_id", "region", "segment")
     fact = (
         valid_price_lines(t.order_items)
-        .join(kept, "order_id")
         .join(products, "product_id")
-        .join(customers, "customer_id")
+        .join(kept.join(customers, "customer_id"), "order_id")
     )
     d = F.col("order_date")
     return fact.select(
@@ -199,6 +202,7 @@ def sales_fact(t: RetailTables, orders_filter=None, cleaned: bool = False) -> Da
         F.quarter(d).alias("quarter"),
         E.fiscal_year(d).alias("fiscal_year"),
         E.fiscal_quarter(d).alias("fiscal_quarter"),
+        *keep,
     )
 
 

@@ -1,19 +1,19 @@
 """The written sales fact, kept current load by load.
 
-Orders arrive in loads, one per calendar quarter. A load writes only the order
-months whose rows it changes, as new folders below its own name, and then one
-row that says which months it wrote. The fact is the latest folder of every
-month. So a load that was broken off has changed nothing and is simply run
-again, and readers never meet a half-written month.
+Orders arrive in loads, one per calendar quarter. A load writes the fact rows
+that it adds, by order month, and the ids of the orders that it removes, both in
+new folders below its own name, and then one row that says which months it
+changed. The fact is what the finished loads added without what they removed. So
+a load that was broken off has changed nothing and is simply run again, and what
+an earlier load wrote is never written again, however many late orders arrive.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import expressions as E
@@ -22,20 +22,13 @@ from ordermart.sources.storage import work_path
 from ordermart.sources.tables import RetailTables, load_tables
 
 COUNTS = "load_quarter string, orders_loaded long, rows_added long, rows_removed long, fact_rows long"
-LOADS = f"{COUNTS}, months array<struct<month: string, fact_rows: long>>"
-
-
-def _quarter_bounds(quarter: str) -> tuple[F.Column, F.Column]:
-    """First instant (UTC) of a quarter such as 2024-Q1, and of the next one."""
-    year, number = int(quarter[:4]), int(quarter[-1])
-    starts = dt.date(year, 3 * number - 2, 1), dt.date(year + number // 4, 3 * number % 12 + 1, 1)
-    return tuple(F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86_400)) for day in starts)
+LOADS = f"{COUNTS}, months array<struct<month: string, fact_rows: long, rows_added: long>>"
 
 
 def finished_loads(spark: SparkSession, out: str) -> list[Row]:
     """The rows of all finished loads below ``out``, oldest first."""
     try:
-        return spark.read.schema(LOADS).parquet(f"{out}/loads/*").orderBy("load_quarter").collect()
+        return spark.read.schema(LOADS).parquet(f"{out}/finished/*").orderBy("load_quarter").collect()
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -44,69 +37,93 @@ def finished_loads(spark: SparkSession, out: str) -> list[Row]:
 
 def read_fact(spark: SparkSession, out: str, loads: list[Row] | None = None, months: set[str] | None = None) -> DataFrame | None:
     """The fact after the given loads (all finished ones), or only some of its order months; None without rows."""
-    latest = {m.month: (load.load_quarter, m.fact_rows) for load in loads or finished_loads(spark, out) for m in load.months}
+    loads = loads or finished_loads(spark, out)
+    left = {m.month: m.fact_rows for load in loads for m in load.months}
     folders = [
-        f"{out}/fact/{quarter}/order_month={month}"
-        for month, (quarter, rows) in latest.items()
-        if rows and (months is None or month in months)
+        f"{out}/added/{load.load_quarter}/order_month={m.month}"
+        for load in loads
+        for m in load.months
+        if m.rows_added and left[m.month] and (months is None or m.month in months)
     ]
-    return spark.read.parquet(*folders) if folders else None
+    if not folders:
+        return None
+    added = spark.read.parquet(*folders)
+    removed = [f"{out}/removed/{load.load_quarter}" for load in loads if load.rows_removed]
+    return added.join(spark.read.parquet(*removed).select("order_id"), "order_id", "left_anti").select(added.columns) if removed else added
 
 
-def add_load(t: RetailTables, out: str, quarter: str, loads: list[Row]) -> Row:
-    """Brings the fact below ``out`` up to date with the orders that arrived in ``quarter``.
+def _load_quarter() -> F.Column:
+    """The quarter (UTC) in which an order arrived, such as 2024-Q1."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    return F.concat(F.year(day), F.lit("-Q"), F.quarter(day)).alias("load_quarter")
 
-    An order replaces the kept one of its customer and day if its order_id is
-    lower. Only order days on which something arrived are looked at, and only
-    months that gain or lose rows are written.
+
+def prepare_loads(t: RetailTables, quarters: list[str]) -> tuple[DataFrame, DataFrame]:
+    """What the loads of these quarters change: the orders that enter the fact, and their fact rows.
+
+    An order enters with its load if no order of its customer and day had a lower
+    order_id by then; the one that it replaces, if any, is ``before``. The lines
+    are read and joined once for all the loads, which then read only their own.
     """
     spark = t.orders.sparkSession
-    start, end = _quarter_bounds(quarter)
-    new = F.col("loaded_at") >= start
-    arrived = t.orders.where(new & (F.col("loaded_at") < end)).agg(
-        F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("low"), F.max("order_date").alias("high")
-    ).first()
-
-    month = E.month_label("order_date").alias("order_month")
-    kept = (
-        t.orders.where((F.col("loaded_at") < end) & F.col("order_date").between(arrived.low, arrived.high))
-        .groupBy("customer_id", "order_date")
-        .agg(F.min(F.when(~new, F.col("order_id"))).alias("before"), F.min(F.struct("order_id", "status")).alias("now"))
+    run = work_path(spark, "fact_load_rows")
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.partitionBy("load_quarter").parquet(f"{run}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{run}/{name}")
+
+    earlier = Window.partitionBy("customer_id", "order_date").orderBy("load_quarter").rowsBetween(Window.unboundedPreceding, -1)
+    entering = (
+        t.orders.where("loaded_at IS NOT NULL")
+        .groupBy("customer_id", "order_date", _load_quarter())
+        .agg(F.min(F.struct("order_id", "status")).alias("now"))
+        .withColumn("before", F.min("now.order_id").over(earlier))
         .where("before IS NULL OR now.order_id < before")
+        .where(F.col("load_quarter").isin(quarters))
     )
-    kept.select("customer_id", "order_date", "now.*", "before", month).write.mode("overwrite").parquet(f"{out}/work/{quarter}/orders")
-    changed = spark.read.parquet(f"{out}/work/{quarter}/orders")
-    sales_fact(replace(t, orders=changed), cleaned=True).write.mode("overwrite").parquet(f"{out}/work/{quarter}/added")
-    added = spark.read.parquet(f"{out}/work/{quarter}/added").withColumn("order_month", month)
-    replaced = changed.where("before IS NOT NULL").select(F.col("before").alias("order_id"), "order_month")
+    entering = written(entering.select("customer_id", "order_date", "now.*", "before", "load_quarter"), "orders")
+    return entering, written(sales_fact(replace(t, orders=entering), cleaned=True, keep=["load_quarter"]), "fact")
+
 
-    # One row per order month from here to the writing of the months.
+def add_load(out: str, quarter: str, orders_loaded: int, entering: DataFrame, rows: DataFrame, loads: list[Row]) -> Row:
+    """Brings the fact below ``out`` up to date with the orders that arrived in ``quarter``.
+
+    ``entering`` and ``rows`` are what ``prepare_loads`` found. Only order months
+    that gain or lose rows get new files.
+    """
+    spark = rows.sparkSession
+    month, own = E.month_label("order_date").alias("order_month"), F.col("load_quarter") == quarter
+    added = rows.where(own).drop("load_quarter").select("*", month)
+    added.write.mode("overwrite").partitionBy("order_month").parquet(f"{out}/added/{quarter}")
+    replaced = entering.where(own & F.col("before").isNotNull()).select(F.col("before").alias("order_id"), month)
+    replaced.write.mode("overwrite").parquet(f"{out}/removed/{quarter}")
+    replaced = spark.read.schema(replaced.schema).parquet(f"{out}/removed/{quarter}")
+
+    # One row per order month from here on.
     count = F.count(F.lit(1)).alias("n")
-    gains = {r.order_month: r.n for r in added.groupBy("order_month").agg(count).collect()}
-    losing = {r.order_month for r in replaced.select("order_month").distinct().collect()}
-    old, losses = read_fact(spark, out, loads, losing) if loads and losing else None, {}
+    written = spark.read.schema(added.schema).parquet(f"{out}/added/{quarter}")
+    gains = {r.order_month: r.n for r in written.groupBy("order_month").agg(count).collect()}
+    losing = {r.order_month for r in replaced.select("order_month").distinct().collect()} if loads else set()
+    old, losses = read_fact(spark, out, loads, losing) if losing else None, {}
     if old is not None:
         gone = old.join(replaced.select("order_id"), "order_id", "left_semi")
         losses = {r.order_month: r.n for r in gone.groupBy(month).agg(count).collect()}
-    touched = gains.keys() | losses.keys()
-    old = read_fact(spark, out, loads, touched) if loads and touched else None
-    if old is not None:
-        stays = old.join(replaced.select("order_id"), "order_id", "left_anti").select(*old.columns, month)
-        added = stays.unionByName(added)
-    added.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(f"{out}/fact/{quarter}")
 
     sizes = {m.month: m.fact_rows for load in loads for m in load.months}
-    months = [Row(month=m, fact_rows=sizes.get(m, 0) + gains.get(m, 0) - losses.get(m, 0)) for m in sorted(touched)]
+    months = [
+        Row(month=m, fact_rows=sizes.get(m, 0) + gains.get(m, 0) - losses.get(m, 0), rows_added=gains.get(m, 0))
+        for m in sorted(gains.keys() | losses.keys())
+    ]
     more, less = sum(gains.values()), sum(losses.values())
     load = Row(
         load_quarter=quarter,
-        orders_loaded=arrived.orders,
+        orders_loaded=orders_loaded,
         rows_added=more,
         rows_removed=less,
         fact_rows=(loads[-1].fact_rows if loads else 0) + more - less,
         months=months,
     )
-    spark.createDataFrame([load], LOADS).coalesce(1).write.mode("overwrite").parquet(f"{out}/loads/{quarter}")
+    spark.createDataFrame([load], LOADS).coalesce(1).write.mode("overwrite").parquet(f"{out}/finished/{quarter}")
     return load
 
 
@@ -117,13 +134,14 @@ def incremental_fact_load(spark: SparkSession, path: str, out: str | None = None
     """
     out = (out or work_path(spark, "fact_load")).rstrip("/")
     t = load_tables(spark, path)
-    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
-    label = F.concat(F.year(day), F.lit("-Q"), F.quarter(day)).alias("load_quarter")
     loads = finished_loads(spark, out)
     done = {load.load_quarter for load in loads}
-    for row in t.orders.where("loaded_at IS NOT NULL").select(label).distinct().orderBy("load_quarter").collect():
-        if row.load_quarter not in done:
-            loads.append(add_load(t, out, row.load_quarter, loads))
+    arrived = t.orders.where("loaded_at IS NOT NULL").groupBy(_load_quarter()).count().orderBy("load_quarter").collect()
+    pending = {row.load_quarter: row["count"] for row in arrived if row.load_quarter not in done}
+    if pending:
+        entering, rows = prepare_loads(t, list(pending))
+        for quarter, orders in pending.items():
+            loads.append(add_load(out, quarter, orders, entering, rows, loads))
     return spark.createDataFrame([load[:5] for load in loads], COUNTS)
 
 

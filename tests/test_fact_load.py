@@ -43,6 +43,14 @@ def test_loads_follow_late_orders(spark, sf001, tmp_path):
     assert [m.month for m in L.finished_loads(spark, out)[1].months] == ["2023-01", "2023-04"]
 
 
+def test_late_orders_do_not_rewrite_their_month(spark, sf001, tmp_path):
+    """Each load writes the rows that it adds and no others, though late orders change old months in most loads."""
+    out = str(tmp_path)
+    found = L.incremental_fact_load(spark, sf001, out).collect()
+    rows = {r.load_quarter: spark.read.option("recursiveFileLookup", True).parquet(f"{out}/*/{r.load_quarter}/order_month=*").count() for r in found}
+    assert rows == {r.load_quarter: r.rows_added for r in found}
+
+
 def test_loads_build_the_whole_fact_once(spark, sf001, tables, duck, tmp_path):
     out = str(tmp_path)
     found = L.incremental_fact_load(spark, sf001, out)
