@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from ordermart.llm.text import parts
 from ordermart.llm.workers import kept_model
@@ -103,7 +105,7 @@ class Encoder:
         self.longest = max(map(len, self.left))
         self.pairs: dict[tuple[str, str], bool] = {}
         self.piece = _Words(self._piece).__getitem__
-        self.after_space = _Words(lambda word: self._pieces(" " + word)).__getitem__
+        self.after_space = _Words(self._after_space).__getitem__
 
     def fits(self, before: str, after: str) -> bool:
         """Whether merging the joint bytes of two tokens gives just these two.
@@ -161,6 +163,11 @@ class Encoder:
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.piece, self.split(text)))
 
+    def _after_space(self, word: str) -> bytes:
+        pieces = self.split(" " + word)
+        # A word that is one piece is remembered once, as a word.
+        return self._piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self.piece, pieces))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each whole text; a null text has none.
 
@@ -224,7 +231,22 @@ def _share(spark: SparkSession, path: str | None) -> Broadcast:
 
 
 def round_trip(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Adds ``token_ids`` and ``decoded`` (the bytes that the ids give back) to the documents."""
-    spark = docs.sparkSession
-    encoded = docs.withColumn("token_ids", encoding(spark, "text", path))
-    return encoded.withColumn("decoded", decoding(spark, "token_ids", path))
+    """Adds ``token_ids`` and ``decoded`` (the bytes that the ids give back) to the documents.
+
+    The rows leave a task in slices of some megabytes of text, so that neither
+    the Python worker nor the executor holds the ids of a whole batch.
+    """
+    docs, ranks = docs.drop("token_ids", "decoded"), _share(docs.sparkSession, path)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = kept_model(ranks, Encoder)
+        for batch in batches:
+            at = 0
+            for texts in parts(batch.column("text")):
+                ids = encoder.encode(texts)
+                rows = batch.slice(at, len(texts))
+                at += len(texts)
+                yield pa.record_batch([*rows.columns, ids, encoder.decode(ids)], [*batch.schema.names, "token_ids", "decoded"])
+
+    shape = StructType(docs.schema.fields[:]).add("token_ids", ArrayType(IntegerType())).add("decoded", BinaryType())
+    return docs.mapInArrow(both, shape)

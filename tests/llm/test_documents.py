@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,13 @@ def test_encoding_matches_library_and_decodes(docs, texts, empty):
     assert bpe.round_trip(empty).count() == 0
 
 
+def test_words_are_remembered_once():
+    """Words made up for the test, by a vocabulary of single bytes: only parts of "b," are remembered as pieces."""
+    encoder = bpe.Encoder({chr(i): i for i in range(256)})
+    assert encoder.encode(pa.array(["a c b, c"])).to_pylist() == [list(b"a c b, c")]
+    assert {*encoder.piece.__self__} == {"a", " b", ","} and {*encoder.after_space.__self__} == {"a", "c", "b,"}
+
+
 def test_ppm_probabilities_add_up_and_scores_cover_all_rows(docs, texts, empty):
     import numpy as np
 
