@@ -8,16 +8,21 @@ similar sets, so that unlikely pairs are dropped before any text is read. The
 pairs that remain are confirmed on their full sets.
 
 No group is ever expanded into all its pairs. Equal sets first become one
-document. In each band's group, everyone is then compared with the smallest
-document only. What is still not connected to that one's component afterwards
-is compared with the group's members in other components, which completes the
-search: a pair within one component adds nothing to the result. Similar documents
-share several bands and are compared in the first of them only.
+document. In each band's group, everyone is then compared with its hub only, the
+member that meets most others in all its groups: copies of one text, each changed
+in its own places, resemble that text more than each other. What is still not
+connected to the hub's component afterwards is compared with the group's members
+in other components, which completes the search: a pair within one component adds
+nothing to the result. Most of these documents differ from all others by shingles
+of their own. No two sets have more in common than either shares with any document
+at all, which rules out pairs, and whole documents, before they meet. Similar
+documents share several bands and are compared in the first of them only.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +30,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ordermart.llm.components import components
 from ordermart.llm.text import parts, split_words
@@ -127,6 +133,27 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return joined.where(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
+def _common_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """For each text: the size of its shingle set, and how many of these shingles (common) other texts have too."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in parts(batch["text"], 1 << 20):  # small slices, as a set takes more memory than its text
+                sets = shingle_sets(part, words)
+                of = np.repeat(np.arange(done, done + len(part)), [len(found) for found in sets])
+                hashes = pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(of, pa.int64())), hashes], ["doc_id", "shingle"])
+                done += len(part)
+
+    shape = StructType([texts.schema["doc_id"], StructField("shingle", LongType())])
+    held = texts.select("doc_id", "text").mapInArrow(shingles, shape)
+    own = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    own = own.groupBy("doc_id").agg(F.count("*").alias("own"))
+    sizes = held.groupBy("doc_id").agg(F.count("*").alias("size"))
+    return sizes.join(own, "doc_id", "left").select("doc_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -154,8 +181,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     single = sets.join(first, (F.col("doc_id") == F.col("first")) & (sets.same_set == first.same_set), "left_semi")
     single = single.dropDuplicates(["doc_id"])
     keys = single.select("doc_id", F.posexplode("bands").alias("nth", "band"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    members = written(keys.join(shared.select("band", "least"), "band"), "members")
+    shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(keys.join(shared, "band"), "members")
     ids = members.select("doc_id").distinct()
     texts = written(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     sketches = written(single.select("doc_id", "sketch", "bands").join(ids, "doc_id", "left_semi"), "sketches")
@@ -167,24 +194,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         a, b = (sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
         return pairs.join(a, "a").join(b, "b").where(differing <= limit).select("a", "b")
 
-    to_least = members.where("doc_id <> least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
-    links = written(_confirmed(likely(to_least), texts, words, percent), "links")
+    company = members.groupBy("doc_id").agg((-F.sum("size")).alias("company"))
+    hubs = members.join(company, "doc_id").groupBy("band").agg(F.min(F.struct("company", "doc_id")).doc_id.alias("hub"))
+    members = written(members.join(hubs, "band"), "grouped_members")
+    to_hub = members.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    links = written(_confirmed(likely(to_hub), texts, words, percent), "links")
     found = components(links)
 
-    # Members of a band's group outside the component of its smallest document.
+    # Groups with members outside the component of their hub.
     part = found.toDF("doc_id", "part")
-    placed = members.join(part, "doc_id", "left").select("band", "nth", "doc_id", F.coalesce("part", "doc_id").alias("part"))
-    mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = written(placed.join(mixed.select("band", "low"), "band").join(sketches, "doc_id"), "placed")
-    side = lambda rows, n: rows.select("band", *[F.col(c).alias(f"{c}_{n}") for c in ("nth", "doc_id", "part", "sketch", "bands")])
+    placed = members.join(part, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+    main = F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("part"))).alias("main")
+    mixed = placed.groupBy("band").agg(main, F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    placed = written(placed.join(mixed.select("band", "main"), "band").select("band", "nth", "doc_id", "part", "main"), "placed")
+    common = written(_common_shingles(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), words), "common")
+    placed = placed.join(common.where(100 * F.col("common") >= percent * F.col("size")), "doc_id").join(sketches, "doc_id")
+    placed = written(placed, "linkable")
+
+    columns = ("nth", "doc_id", "part", "size", "common", "sketch", "bands")
+    side = lambda rows, n, *more: rows.select("band", *more, *[F.col(c).alias(f"{c}_{n}") for c in columns])
     earlier = [F.slice(f"bands_{n}", F.lit(1), F.col("nth_a")) for n in "ab"]
+    enough = (100 + percent) * F.least("common_a", "common_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    apart = (F.col("part_b") == F.col("main")) | (F.col("part_b") < F.col("part_a"))
     across = (
-        side(placed.where("part <> low"), "a")
+        side(placed.where("part <> main"), "a", "main")
         .join(side(placed, "b"), "band")
-        .where((F.col("part_b") < F.col("part_a")) & (differing <= limit) & ~F.arrays_overlap(*earlier))
+        .where(apart & enough & (differing <= limit) & ~F.arrays_overlap(*earlier))
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
-        .join(to_least, ["a", "b"], "left_anti")
+        .join(to_hub, ["a", "b"], "left_anti")
     )
     links = links.union(_confirmed(across, texts, words, percent))
     found = written(components(links), "components")

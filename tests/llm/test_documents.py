@@ -106,6 +106,29 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_changed_copies_do_not_meet_in_all_pairs(spark, monkeypatch):
+    """Copies of one made-up text, each with new words of its own: two leave a copy near the text, four do not."""
+    words = [f"word{i}" for i in range(140)]
+    draw, count, compared = random.Random(5), 160, []
+
+    def copy(i, changes):
+        changed = {k * 30 + draw.randrange(6, 24): f"new{i}at{k}" for k in draw.sample(range(4), changes)}
+        return " ".join(changed.get(k, w) for k, w in enumerate(words))
+
+    rows = [(i, copy(i, 4 if i % 4 == 3 else 2)) for i in range(count)] + [(count, " ".join(words))]
+    confirmed = near_dedup._confirmed
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i % 4 == 3 else 0 for i in range(count + 1)}
+    with_hubs, across = compared
+    assert with_hubs <= near_dedup.BANDS * count and across < count
+
+
 def test_repeats_match_all_strings(docs, texts, empty):
     seen, expected = set(), {}
     for i, t in texts.items():
